@@ -30,7 +30,10 @@ def parse_date(text: Column | str) -> Column:
     """A real day written as day/month/year, with or without leading zeros."""
     trimmed = F.trim(text)
     is_shaped = _matches(trimmed, "[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}")
-    return F.when(is_shaped, F.try_to_date(trimmed, "d/M/yyyy"))
+    day, year = F.substring_index(trimmed, "/", 1), F.substring(trimmed, -4, 4)
+    month = F.substring_index(F.substring_index(trimmed, "/", 2), "/", -1)
+    # A cast is faster than a date pattern, and no time zone or parser setting affects it.
+    return F.when(is_shaped, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def _number_or_zero(text: Column | str, number_type: str) -> Column:

@@ -8,13 +8,13 @@ is spread and has no bearing on the result.
 Orders are ascending with nulls first. Input is scanned several times, so materialize it first.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 250_000
-MIN_RANGES = 64
+# There are as many ranges as rows in each, up to this number of bounds for a plan to carry.
 MAX_RANGES = 20_000
 
 # Offsets take one row per group and range. Beyond this many they are shuffled, not broadcast.
@@ -40,16 +40,17 @@ def rows_at_ranks(
     Ranks count from 1, and a row stands for ``weight`` equal rows. Only the ranges that hold one
     of the ranks are shuffled and sorted.
     """
+    wanted = ranks(F.col("overall_weight"))
 
-    def ranks_within(last: Column, length: Column) -> Column:
-        wanted = F.array(*ranks(F.col("overall_copies")))
-        return F.filter(wanted, lambda rank: (rank > last - length) & (rank <= last))
+    def ranks_within(last: str, length: str) -> Column:
+        first = F.col(last) - F.col(length) + 1
+        return sum(rank.between(first, F.col(last)).cast("int") for rank in wanted)
 
-    weighted = rows.withColumn("copies", F.col(weight) if weight else F.lit(1))
-    holds_a_rank = F.size(ranks_within(F.col("_through_copies"), F.col("_range_copies"))) > 0
-    ranked = _running_totals(weighted, order, ["copies"], by, needs_range=holds_a_rank)
-    hits = ranks_within(F.col("running_copies"), F.col("copies"))
-    return ranked.select(*rows.columns, F.explode(hits).alias("rank"))
+    weighted = rows.withColumn("weight", F.col(weight) if weight else F.lit(1))
+    holds_a_rank = ranks_within("_through_weight", "_range_weight") > 0
+    ranked = _running_totals(weighted, order, ["weight"], by, needs_range=holds_a_rank)
+    ranks_held = ranks_within("running_weight", "weight")
+    return ranked.select(F.inline(F.array_repeat(F.struct(*rows.columns), ranks_held)))
 
 
 def with_tiles(
@@ -67,31 +68,30 @@ def with_tiles(
     """
     values = F.array(*orderings.values())
     group = [F.col(by).cast("string")] if by else []
+    rankings = {name: F.concat_ws("/", F.lit(name), *group) for name in orderings}
     keys = {
-        name: (
-            F.concat_ws("/", F.lit(name), *group),
-            F.struct(values[index].alias("value"), F.col(tie_break).alias("tie")),
-        )
+        name: (values[index].alias("value"), F.col(tie_break).alias("tie"))
         for index, name in enumerate(orderings)
     }
-    entries = [F.struct(label.alias("ranking"), key.alias("key")) for label, key in keys.values()]
+    entries = (F.struct(rankings[name].alias("ranking"), *keys[name]) for name in orderings)
     first_rows = rows_at_ranks(
         rows.select(F.inline(F.array(*entries))),
-        order=["key"],
+        order=["value", "tie"],
         ranks=lambda size: _first_ranks_of_tiles(size, tiles),
         by=["ranking"],
     )
     starts = _as_constant(
         first_rows.groupBy("ranking")
-        .agg(F.collect_list("key").alias("keys"))
+        .agg(F.collect_list(F.struct("value", "tie")).alias("keys"))
         .agg(F.map_from_entries(F.collect_list(F.struct("ranking", "keys"))))
     )
 
-    def tile(ranking: Column, key: Column) -> Column:
-        passed = F.filter(F.try_element_at(starts, ranking), lambda start: start <= key)
-        return F.coalesce(F.array_size(passed), F.lit(0)) + 1
+    def tile(name: str) -> Column:
+        own_starts, key = F.try_element_at(starts, rankings[name]), F.struct(*keys[name])
+        reached = ((F.get(own_starts, index) <= key).eqNullSafe(True) for index in range(tiles - 1))
+        return sum((is_reached.cast("int") for is_reached in reached), F.lit(1))
 
-    return rows.withColumns({name: tile(*ranked_key) for name, ranked_key in keys.items()})
+    return rows.withColumns({name: tile(name) for name in orderings})
 
 
 def medians(frequencies: DataFrame, value: str, weight: str, by: Sequence[str]) -> DataFrame:
@@ -123,7 +123,7 @@ def _running_totals(
 ) -> DataFrame:
     sizes = rows.groupBy(*by).count().agg(F.sum("count"), F.count("*")).first()
     row_count, group_count = sizes[0] or 0, sizes[1]
-    range_count = min(MAX_RANGES, max(MIN_RANGES, row_count // ROWS_PER_RANGE))
+    range_count = min(MAX_RANGES, math.isqrt(row_count))
     key = F.struct(*by, *order)
     sample = rows.select(key.alias("key")).sample(min(1.0, range_count / (row_count or 1)), seed=0)
     bounds = _as_constant(sample.agg(F.sort_array(F.collect_list("key"))))
@@ -139,7 +139,7 @@ def _running_totals(
         sums[f"overall_{amount}"] = F.sum(f"_range_{amount}").over(group)
     offsets = (
         ranged.groupBy("_group", "_range")
-        .agg(*(F.sum(amount).alias(f"_range_{amount}") for amount in amounts))
+        .agg(*(F.sum(F.zeroifnull(amount)).alias(f"_range_{amount}") for amount in amounts))
         .withColumns(sums)
         .where(needs_range)
     )
@@ -154,8 +154,8 @@ def _running_totals(
     results = []
     for amount in amounts:
         before = F.col(f"_through_{amount}") - F.col(f"_range_{amount}")
-        results += [(before + F.sum(amount).over(so_far)).alias(f"running_{amount}")]
-        results += [f"overall_{amount}"]
+        within = F.sum(F.zeroifnull(amount)).over(so_far)
+        results += [(before + within).alias(f"running_{amount}"), f"overall_{amount}"]
     return ranged.join(offsets, ["_group", "_range"]).select(*rows.columns, *results)
 
 
@@ -163,10 +163,15 @@ def _bounds_below(key: Column, bounds: Column, expected_bounds: int) -> Column:
     """A binary search in the sorted bounds, with room for a sample that came out large."""
     steps = [2**power for power in range(expected_bounds.bit_length(), -1, -1)]
 
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, below + step - 1) < key, below + step).otherwise(below)
+    def search(sought: Column) -> Column:
+        def advance(below: Column, step: Column) -> Column:
+            return F.when(F.get(bounds, below + step - 1) < sought, below + step).otherwise(below)
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+    # The one-element array builds the key once, not in every step. A result that cannot be null
+    # keeps the join from repeating the search in a null check.
+    return F.coalesce(F.transform(F.array(key), search)[0], F.lit(0))
 
 
 def _first_ranks_of_tiles(size: Column, tiles: int) -> list[Column]:

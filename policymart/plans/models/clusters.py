@@ -25,8 +25,8 @@ def rfm_clusters(scored: DataFrame) -> DataFrame:
 
     by_monetary = sorted(means, key=lambda cluster: means[cluster][::-1])
     cluster_id = F.array_position(F.lit(by_monetary).cast("array<long>"), assignment).cast("int")
-    centres = F.array(*(F.lit(list(means[cluster])) for cluster in by_monetary))
-    centre = F.element_at(centres.cast("array<array<double>>"), F.col("cluster_id"))
+    centres = F.lit([list(means[cluster]) for cluster in by_monetary]).cast("array<array<double>>")
+    centre = F.get(centres, F.col("cluster_id") - 1)
     return points.withColumn("cluster_id", cluster_id).select(
         CUSTOMER,
         "rfm_segment",

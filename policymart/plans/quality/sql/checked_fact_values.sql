@@ -1,5 +1,5 @@
 -- Every value of every distinct fact row, with the rules of its column and whether it breaks them.
--- uses: fact, build_master_dimensions, code_members, build_month_calendar
+-- uses: fact, fact_column_rules, build_master_dimensions, code_members, build_month_calendar
 WITH distinct_rows AS (
     SELECT COLUMNS(*)::VARCHAR, snapshot_month AS fact_month, count(*) AS copies
     FROM fact
@@ -21,16 +21,7 @@ members AS (
     SELECT 'snapshot_month', snapshot_month FROM build_month_calendar
 )
 SELECT
-    row_id, fact_month, copies, column_name, value,
-    column_name <> 'expiry_date' AS is_required,
-    CASE
-        WHEN column_name SIMILAR TO 'age.*_id|age|income.*|total_.*' THEN NULL
-        WHEN column_name SIMILAR TO 'sex|status_code|flag_.*' THEN 1
-        WHEN column_name = 'channel_code' THEN 2
-        WHEN column_name = 'snapshot_month' THEN 6
-        WHEN column_name = 'customer_id' THEN 257
-        ELSE 255
-    END AS max_width,
+    row_id, fact_month, copies, column_name, value, is_required,
     coalesce(length(value) > max_width, false) AS is_too_long,
     value IS NOT NULL AND is_member IS NULL AND column_name IN (SELECT column_name FROM members)
         AS is_orphan
@@ -39,4 +30,5 @@ FROM (
         value FOR column_name IN (COLUMNS(* EXCLUDE (row_id, fact_month, copies)))
     )
 )
+JOIN fact_column_rules USING (column_name)
 LEFT JOIN (SELECT *, true AS is_member FROM members) USING (column_name, value)

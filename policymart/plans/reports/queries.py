@@ -10,8 +10,8 @@ from policymart.plans.rfm.scoring import segments
 from policymart.plans.warehouse.dimensions import create_dimensions
 from policymart.plans.warehouse.queries import warehouse_with_fact
 from policymart.plans.warehouse.star import Star
-from policymart.schemas import POLICY_FEED
-from policymart.sources.scratch import Scratch
+from policymart.schemas import CUSTOMER, POLICY_FEED
+from policymart.sources.scratch import Scratch, materialize
 from policymart.sources.tables import ParquetFolder
 
 
@@ -22,37 +22,40 @@ def report_channel_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_product_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by their share of premium, with the commission that they earn."""
-    return as_doubles(sales.product_share(Star.from_inputs(spark, data_dir)))
+    return as_doubles(sales.product_share(Star.from_inputs(spark, data_dir, dated=False)))
 
 
 def report_channel_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten agencies with most premium in each sales channel."""
-    return as_doubles(sales.top_agencies(Star.from_inputs(spark, data_dir)))
+    return as_doubles(sales.top_agencies(Star.from_inputs(spark, data_dir, dated=False)))
 
 
 def report_geo_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium and customers at every level of the map, from district to country."""
-    return as_doubles(sales.geo_premium(Star.from_inputs(spark, data_dir)))
+    return as_doubles(sales.geo_premium(Star.from_inputs(spark, data_dir, dated=False)))
 
 
 def report_premium_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subtotal of premium, commission and customers by month, channel, product and status."""
-    return as_doubles(sales.premium_cube(Star.from_inputs(spark, data_dir).fact))
+    # The cube scans the fact twice, so the columns that it reads are built once and stored.
+    columns = (CUSTOMER, *sales.CUBE_DIMENSIONS, "currency", "total_premium", "total_commission")
+    fact = materialize(Star.from_inputs(spark, data_dir).fact.select(*columns))
+    return as_doubles(sales.premium_cube(fact))
 
 
 def report_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium and customers per closed month, with each change and the mean change."""
-    return as_doubles(trends.monthly_growth(Star.from_inputs(spark, data_dir).fact))
+    return as_doubles(trends.monthly_growth(Star.from_inputs(spark, data_dir, dated=False).fact))
 
 
 def report_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's monthly premium by linear trend: in total and per product, channel and agency."""
-    return trends.sales_forecast(Star.from_inputs(spark, data_dir).fact)
+    return trends.sales_forecast(Star.from_inputs(spark, data_dir, dated=False).fact)
 
 
 def forecast_premium_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next quarter's premium per agency and product, weighted toward recent months."""
-    return trends.smoothed_forecast(Star.from_inputs(spark, data_dir).fact)
+    return trends.smoothed_forecast(Star.from_inputs(spark, data_dir, dated=False).fact)
 
 
 def report_vip_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +99,5 @@ def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = Star.from_inputs(spark, data_dir)
-    return customer_mart(star, segments(star.fact))
+    scored = segments(Star.from_inputs(spark, data_dir).fact)
+    return customer_mart(Star.from_inputs(spark, data_dir, dated=False), scored)

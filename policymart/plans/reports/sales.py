@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from policymart.config import USD_RATE
 from policymart.functions.money import ratio, total_in_soles
-from policymart.operators.aggregates import subtotals
+from policymart.operators.subtotals import cube, rollup
 from policymart.plans.warehouse.dimensions import AGENCY, CHANNEL, DISTRICT, PRODUCT
 from policymart.plans.warehouse.star import Star
 from policymart.schemas import CUSTOMER, MONTH
@@ -83,7 +83,7 @@ def geo_premium(star: Star, usd_rate: Decimal = USD_RATE) -> DataFrame:
     located = star.decode(star.fact, DISTRICT).fillna("", list(_AREAS))
     premium = {"premium": total_in_soles("total_premium", usd_rate)}
     names = (F.when(F.col("level") == level, name) for level, name in _AREA_LEVELS.items())
-    return subtotals(located, _AREAS, list(_AREA_LEVELS), CUSTOMER, premium).select(
+    return rollup(located, _AREAS, CUSTOMER, premium).select(
         F.coalesce(*names).alias("area_level"),
         *_AREAS,
         "premium",
@@ -98,8 +98,7 @@ def premium_cube(fact: DataFrame, usd_rate: Decimal = USD_RATE) -> DataFrame:
         "premium": total_in_soles("total_premium", usd_rate),
         "commission": total_in_soles("total_commission", usd_rate),
     }
-    levels = range(2 ** len(CUBE_DIMENSIONS))
-    return subtotals(fact, CUBE_DIMENSIONS, levels, CUSTOMER, sums).select(
+    return cube(fact, CUBE_DIMENSIONS, CUSTOMER, sums).select(
         F.col("level").alias("summed_over"),
         *CUBE_DIMENSIONS,
         "fact_rows",

@@ -4,6 +4,8 @@ from datetime import date
 from decimal import Decimal
 
 from policymart.concurrency import for_each
+from policymart.config import CALENDAR
+from policymart.functions.months import Period
 from policymart.plans.rfm.mart import customer_mart
 from policymart.plans.rfm.scoring import STANDARD_CARD, ScoreCard, segments
 from policymart.plans.rfm.summaries import overall_summary, segment_summary
@@ -15,6 +17,7 @@ from policymart.sources.tables import TableSource
 from policymart.sources.warehouse import Warehouse
 
 MART_TABLE = "customer_mart"
+SUMMARY_TABLES = {"segment_summary": segment_summary, "overall_summary": overall_summary}
 
 
 def segment_customers(
@@ -34,8 +37,7 @@ def segment_customers(
         scored = segments(star.fact, as_of, usd_rate, card, scratch)
         tables = {
             MART_TABLE: customer_mart(star, scored, usd_rate),
-            "segment_summary": segment_summary(scored),
-            "overall_summary": overall_summary(scored),
+            **{table: summarise(scored) for table, summarise in SUMMARY_TABLES.items()},
         }
         for_each(spark, tables, lambda table: marts.replace(table, tables[table]))
     return marts
@@ -48,10 +50,11 @@ def daily_run(
     usd_rate: Decimal,
     location: str,
     masters: TableSource,
+    calendar: Period = CALENDAR,
 ) -> Database:
     """Load the feed files into ``<location>/warehouse``, then segment into ``<location>/mart``.
 
     A load that fails raises, so the mart is never rebuilt from half a load.
     """
-    warehouse = load_warehouse(feed_folder, cut_month, f"{location}/warehouse", masters)
+    warehouse = load_warehouse(feed_folder, cut_month, f"{location}/warehouse", masters, calendar)
     return segment_customers(warehouse, as_of, usd_rate, f"{location}/mart")

@@ -89,24 +89,25 @@ def latest_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's demographics, place, generation and product flags in their latest month."""
-    star = Star.from_inputs(spark, data_dir)
+    star = Star.from_inputs(spark, data_dir, dated=False)
     return as_doubles(mart.profiles(mart.latest_rows(star.fact), star))
 
 
 def customer_latest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's premium, sum insured and commission in soles for their latest month."""
-    return as_doubles(mart.latest_totals(mart.latest_rows(Star.from_inputs(spark, data_dir).fact)))
+    star = Star.from_inputs(spark, data_dir, dated=False)
+    return as_doubles(mart.latest_totals(mart.latest_rows(star.fact)))
 
 
 def preferred_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's preferred sales channel in their latest month, favouring policies in soles."""
-    star = Star.from_inputs(spark, data_dir)
+    star = Star.from_inputs(spark, data_dir, dated=False)
     return mart.preferred_channels(mart.latest_rows(star.fact), star)
 
 
 def customer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's latest profile, totals and preferred channel, without any scoring."""
-    star = Star.from_inputs(spark, data_dir)
+    star = Star.from_inputs(spark, data_dir, dated=False)
     return as_doubles(mart.measures(mart.latest_rows(star.fact), star))
 
 

@@ -49,8 +49,9 @@ STANDARD_CARD = ScoreCard()
 
 
 def worst_first() -> dict[str, Column]:
-    """For each score, its metric turned so that it ascends from the worst value to the best."""
-    return dict(zip(SCORES, (-F.col("recency"), F.col("frequency"), F.col("monetary"))))
+    """For each score, its metric as a whole number that ascends from worst to best."""
+    cents = (F.col("monetary") * 100).cast("long")
+    return dict(zip(SCORES, (-F.col("recency"), F.col("frequency"), cents), strict=True))
 
 
 def score(metrics: DataFrame, card: ScoreCard = STANDARD_CARD, by: str | None = None) -> DataFrame:

@@ -87,7 +87,8 @@ def derive_members(
     )
     if not dimension.fixed_members:
         return listed
-    unlisted = _fixed_members(masters.spark, dimension).join(listed, dimension.key, "left_anti")
+    placeholders = _fixed_members(masters.spark, dimension)
+    unlisted = placeholders.join(broadcast_if_small(listed), dimension.key, "left_anti")
     return union_all([listed, unlisted.withColumn("is_placeholder", F.lit(True))])
 
 

@@ -65,20 +65,24 @@ def fact_rows(customers: DataFrame, policies: DataFrame, flags: DataFrame) -> Da
 def store_fact(warehouse: Warehouse, fact: DataFrame, first_month: str = "") -> None:
     """Replace the stored fact, or only its months from ``first_month`` on.
 
-    Months are partitions, and within a month each file holds a sorted range of customers, so a
-    lookup skips nearly everything. The policy terms let a group account span several files.
+    Months are partitions and each file is sorted by customer, so a lookup reads about one page per
+    file of its month. The rebalance cuts a month into evenly sized files; a range partitioning
+    would compute the fact a second time just to sample it.
     """
-    order = (MONTH, CUSTOMER, *POLICY_TERMS)
-    clustered = fact.repartitionByRange(*order).sortWithinPartitions(*order)
+    clustered = fact.hint("rebalance", MONTH).sortWithinPartitions(MONTH, CUSTOMER)
     warehouse.replace_from(FACT_TABLE, clustered, MONTH, first_month)
 
 
 def refresh_fact_months(
     warehouse: Warehouse, histories: Sequence[DataFrame], cut_month: str = CUT_MONTH
 ) -> None:
-    """Rebuild the fact from the cut month on. Every join is within a month, so no more changes."""
-    reloaded = (rows.where(F.col(MONTH) >= checked_month(cut_month)) for rows in histories)
-    store_fact(warehouse, fact_rows(*reloaded), cut_month)
+    """Rebuild the fact from the cut month on, or all of it if none is stored yet.
+
+    Every join is within one month, so reloading later months cannot change an earlier one.
+    """
+    first_month = checked_month(cut_month) if warehouse.exists(FACT_TABLE) else ""
+    reloaded = (rows.where(F.col(MONTH) >= first_month) for rows in histories)
+    store_fact(warehouse, fact_rows(*reloaded), first_month)
 
 
 def look_up(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -87,7 +91,7 @@ def look_up(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     Only requested months are listed. A short list of customers also skips row groups and pages;
     a longer one leaves that work to the join.
     """
-    in_stored_month = F.col(MONTH).isin(warehouse.partitions(FACT_TABLE))
+    in_stored_month = F.col(MONTH).isin(warehouse.partitions(FACT_TABLE, MONTH))
     wanted = materialize(requests.where(in_stored_month).select(*SNAPSHOT_KEY).distinct())
     months, count = wanted.agg(F.collect_set(MONTH), F.count("*")).first()
     rows = warehouse.read(FACT_TABLE).where(F.col(MONTH).isin(months))

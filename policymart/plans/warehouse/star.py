@@ -33,10 +33,17 @@ class Star:
         return cls(rows, lambda dimension: warehouse.read(dimension.table))
 
     @classmethod
-    def from_inputs(cls, spark: SparkSession, data_dir: str) -> "Star":
-        """The star that a folder's histories and masters give, without storing anything."""
+    def from_inputs(cls, spark: SparkSession, data_dir: str, dated: bool = True) -> "Star":
+        """The star that a folder's histories and masters give, without storing anything.
+
+        Work that neither counts fact rows nor reads policy dates can do without those dates. Terms
+        then merge into fewer and narrower rows with the same sums, which are cheaper to shuffle.
+        """
         source = ParquetFolder(spark, data_dir)
-        fact = fact_rows(*read_histories(source))
+        customers, policies, flags = read_histories(source)
+        if not dated:
+            policies = policies.withColumns({"start_date": F.lit(""), "expiry_date": F.lit("")})
+        fact = fact_rows(customers, policies, flags)
         return cls(fact, lambda dimension: dimensions.derive_members(dimension, source))
 
     def decode(self, rows: DataFrame, *decoded: Dimension, how: str = "inner") -> DataFrame:

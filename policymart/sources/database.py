@@ -7,7 +7,7 @@ repaired by running it again, and old rows give way only once the new ones are f
 import hashlib
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Self
 from urllib.parse import unquote
 
@@ -64,11 +64,9 @@ class Database:
         listed = self.spark.sql(f"SHOW TABLES IN {_identifier(self.name)}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
-    def partitions(self, table: str) -> list[str]:
-        """The values of the table's first partition column, sorted as text."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._qualified(table)}").collect()
-        values = {unquote(row[0].partition("/")[0].partition("=")[2]) for row in listed}
-        return sorted("" if value == _EMPTY_PARTITION else value for value in values)
+    def partitions(self, table: str, column: str) -> list[str]:
+        """The values of a partition column, sorted as text."""
+        return sorted({partition[column] for partition in self._partitions(table)})
 
     def create_if_absent(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
@@ -111,17 +109,16 @@ class Database:
         if min(filled, default=first) < first:
             raise ValueError(f"rows for {table} must have a {column} from {first} on")
         self.replace_partitions(table, rows)
-        unfilled = set(self.partitions(table)) - filled
+        unfilled = set(self.partitions(table, column)) - filled
         self.drop_partitions(table, column, (value for value in unfilled if value >= first))
 
     def drop_partitions(self, table: str, column: str, values: Iterable[str]) -> None:
         """Take the rows with these values of a partition column out of the table."""
-        specs = ", ".join(
-            f"PARTITION ({_identifier(column)} = {_text(value or _EMPTY_PARTITION)})"
-            for value in values
-        )
-        if specs:
-            self._alter(table, f"DROP IF EXISTS {specs}")
+        # Each partition is named in full, since not every catalog matches a partial name.
+        unwanted = set(values)
+        dropped = [_spec(part) for part in self._partitions(table) if part[column] in unwanted]
+        if dropped:
+            self._alter(table, f"DROP {', '.join(dropped)}")
 
     def drop(self, table: str) -> None:
         """Drop the table if it is there."""
@@ -163,6 +160,16 @@ class Database:
         self._alter(successor, f"RENAME TO {self._qualified(table)}")
         return True
 
+    def _partitions(self, table: str) -> list[dict[str, str]]:
+        paths = self.spark.sql(f"SHOW PARTITIONS {self._qualified(table)}").collect()
+        return [
+            {
+                column: "" if value == _EMPTY_PARTITION else unquote(value)
+                for column, value in re.findall("([^/=]+)=([^/]*)", path)
+            }
+            for (path,) in paths
+        ]
+
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
         columns = self.spark.table(self._qualified(table)).columns
         rows.select(*columns).write.insertInto(self._qualified(table), overwrite)
@@ -185,6 +192,11 @@ def _successor(table: str) -> str:
     return f"{table}__next"
 
 
+def _spec(partition: Mapping[str, str]) -> str:
+    values = (f"{_identifier(c)} = {_text(v or _EMPTY_PARTITION)}" for c, v in partition.items())
+    return f"PARTITION ({', '.join(values)})"
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

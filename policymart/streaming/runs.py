@@ -53,8 +53,8 @@ def store_batch(
     """Add rows under their batch number, in place of anything that an earlier attempt left."""
     numbered = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
     if not database.create_if_absent(table, numbered, [BATCH, *partition_by]):
-        attempted = [batch for batch in database.partitions(table) if int(batch) >= batch_id]
-        database.drop_partitions(table, BATCH, attempted)
+        stored = database.partitions(table, BATCH)
+        database.drop_partitions(table, BATCH, (no for no in stored if int(no) >= batch_id))
         database.append(table, numbered)
 
 
