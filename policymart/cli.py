@@ -14,6 +14,7 @@ from policymart.functions.months import Period, checked_month
 from policymart.plans.history.reload import control_totals, import_histories
 from policymart.plans.reports.dashboard import publish_dashboard
 from policymart.plans.rfm.jobs import SUMMARY_TABLES, daily_run, segment_customers
+from policymart.plans.warehouse.dimensions import add_missing_members, refresh_dimensions
 from policymart.plans.warehouse.fact import refresh_fact_months
 from policymart.plans.warehouse.refresh import load_warehouse
 from policymart.session import build_session
@@ -45,8 +46,22 @@ def _import_history(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reload history from feed files and rebuild the star schema."""
+    load_warehouse(
+        options.feeds,
+        options.cut_month,
+        options.warehouse,
+        ParquetFolder(spark, options.masters),
+        options.calendar,
+        options.strict,
+    )
+
+
+def _dimensions(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Update the dimensions from changed masters or a longer calendar, and add missing codes."""
+    warehouse = Warehouse.at(spark, options.warehouse)
     masters = ParquetFolder(spark, options.masters)
-    load_warehouse(options.feeds, options.cut_month, options.warehouse, masters, options.calendar)
+    refresh_dimensions(warehouse, masters, calendar=options.calendar)
+    add_missing_members(warehouse, histories=warehouse, masters=masters).show(_SHOWN_ROWS)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -115,12 +130,14 @@ _OPTIONS = {
     "usd-rate": {"type": Decimal, "default": USD_RATE, "help": "default: %(default)s"},
     "calendar": {"type": _period, "default": CALENDAR, "metavar": "yyyyMM-yyyyMM"},
     "closed-months": {"type": _period, "default": CLOSED_MONTHS, "metavar": "yyyyMM-yyyyMM"},
+    "strict": {"action": "store_true", "help": "fail on a rejected line, don't quarantine it"},
     "save": {"help": "new folder for the whole result as Parquet; default: show its first rows"},
 }
 
 _COMMANDS = {
     "import-history": (_import_history, "inputs warehouse"),
-    "load": (_load, "feeds cut-month warehouse masters calendar"),
+    "load": (_load, "feeds cut-month warehouse masters calendar strict"),
+    "dimensions": (_dimensions, "warehouse masters calendar"),
     "ingest": (_ingest, "feeds cut-month warehouse checkpoint"),
     "segment": (_segment, "warehouse output as-of usd-rate"),
     "daily": (_daily, "feeds cut-month output masters as-of usd-rate calendar"),

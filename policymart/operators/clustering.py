@@ -1,7 +1,7 @@
 """K-means from given starting centres.
 
 Spark ML seeds its centres from a sample of each partition, so its clusters change with the
-partitioning. Here nothing is random and sums are decimal, so every run gives the same clusters.
+partitioning. Here nothing is random and sums are exact, so every run gives the same clusters.
 Each step is one aggregation, and only the centres leave the executors.
 """
 
@@ -16,6 +16,9 @@ Centre = tuple[float, ...]
 SETTLED_SHARE = 0.005
 MAX_STEPS = 100
 
+# Coordinates are added up as whole multiples of one over this.
+_UNITS = 2**36
+
 
 def k_means(
     points: DataFrame, features: Sequence[str], clusters: int, start: Column
@@ -26,7 +29,7 @@ def k_means(
     than ``clusters`` only if there are fewer distinct points.
     """
     assignment = F.lit(0)
-    means, _ = _group_means(points, features, start, previous=start)
+    means, _ = _group_means(points, features, start, previous=F.lit(None))
     for _ in range(MAX_STEPS if means else 0):
         centres = _fill_up(points, features, list(dict.fromkeys(means.values())), clusters)
         nearest = _nearest(features, centres)
@@ -56,13 +59,14 @@ def _group_means(
     points: DataFrame, features: Sequence[str], group: Column, previous: Column
 ) -> tuple[dict, float]:
     """Each group's mean, in group order, and the share of points whose group has changed."""
-    sums = F.array(*(F.sum(F.col(feature).cast("decimal(18,11)")) for feature in features))
+    whole_units = ((F.col(feature) * _UNITS).cast("long") for feature in features)
+    sums = F.array(*(F.sum(units.cast("decimal(18,0)")) for units in whole_units))
     groups = sorted(
         points.groupBy(group.alias("group"))
         .agg(F.count("*").alias("size"), F.count_if(group != previous).alias("moved"), sums)
         .collect()
     )
-    means = {row.group: tuple(float(value) / row.size for value in row[-1]) for row in groups}
+    means = {row.group: tuple(int(s) / (row.size * _UNITS) for s in row[-1]) for row in groups}
     return means, sum(row.moved for row in groups) / max(sum(row.size for row in groups), 1)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from policymart.sources.scratch import materialize
 
 # Sizes are those of compressed files, which grow several times over in memory.
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 8 * 2**20
 
 # A key is hot from this many rows on, and is cut into slices of about this size.
 HOT_KEY_ROWS = 500_000
@@ -22,8 +22,8 @@ _SAMPLED_ROWS_PER_SLICE = 50
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which errs on the large side, allows a broadcast."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES
+    """Whether both the files behind the rows and Spark's estimate for them allow a broadcast."""
+    return max(_scanned_bytes(rows), _plan(rows).stats().sizeInBytes()) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -111,5 +111,9 @@ def _with_slice(
 
 
 def _scanned_bytes(rows: DataFrame) -> int:
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = _plan(rows).collectLeaves()
     return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+
+
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()

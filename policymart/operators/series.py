@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policymart.functions.money import total
 from policymart.functions.months import Period
 from policymart.schemas import MONTH
 
@@ -19,9 +20,7 @@ def monthly_series(
     return sums.groupBy(*keys).agg(by_month.alias("sums")).select(*keys, series.alias("series"))
 
 
-def linear_trends(
-    rows: DataFrame, keys: Sequence[str], amount: Column, period: Period
-) -> DataFrame:
+def linear_trends(rows: DataFrame, keys: Sequence[str], amount: str, period: Period) -> DataFrame:
     """Per key, ``slope`` and ``intercept`` of the least-squares line through its monthly sums.
 
     Months are numbered from 1 and count 0 without rows. Such months add nothing to the two sums
@@ -30,7 +29,7 @@ def linear_trends(
     n = len(period)
     # Twice the month number's distance from the middle of the period: a whole number.
     lever = period.position() * 2 - (n - 1)
-    moment, level = (F.zeroifnull(F.sum(term)).cast("double") for term in (amount * lever, amount))
+    moment, level = (total(term).cast("double") for term in (F.col(amount) * lever, amount))
     slope = moment * 6 / max(n**3 - n, 1)
     return (
         rows.where(period.contains())

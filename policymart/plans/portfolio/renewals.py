@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policymart.functions.money import ratio, total
@@ -32,7 +32,7 @@ def renewal_rates(
     looks ahead to the next start, so a window holds at most one row per day of the range.
     """
     day, is_start = F.col("day"), F.col("is_start")
-    events = F.create_map(F.lit(True), "start", F.lit(False), "expiry")
+    events = F.when(_is_term(), F.create_map(F.lit(True), "start", F.lit(False), "expiry"))
     ahead = Window.partitionBy(*_HOLDING).orderBy(day.desc())
     is_renewed = F.datediff("next_start", day) <= grace_days
     return (
@@ -60,7 +60,10 @@ def renewal_chains(policies: DataFrame) -> DataFrame:
     the same last one.
     """
     terms = materialize(
-        _dated_lines(policies).groupBy(*_HOLDING, "start").agg(F.min("expiry").alias("expiry"))
+        _dated_lines(policies)
+        .groupBy(*_HOLDING, "start")
+        .agg(F.min(F.when(_is_term(), F.col("expiry"))).alias("expiry"))
+        .where(F.isnotnull("expiry"))
     )
     starts = terms.select(*_HOLDING, F.col("start").alias("expiry"))
     renewed = terms.join(starts, [*_HOLDING, "expiry"], "left_semi")
@@ -84,9 +87,16 @@ def renewal_chains(policies: DataFrame) -> DataFrame:
 
 
 def _dated_lines(policies: DataFrame) -> DataFrame:
-    dated = policies.where(F.isnotnull("product_code")).select(
+    return policies.where(F.isnotnull("product_code")).select(
         *_HOLDING,
         parse_date("start_date").alias("start"),
         parse_date("expiry_date").alias("expiry"),
     )
-    return dated.where(F.col("expiry") > F.col("start"))
+
+
+def _is_term() -> Column:
+    """Whether both dates are readable and in order.
+
+    As a filter this would be pushed down to the scan, where it would parse every date again.
+    """
+    return F.col("expiry") > F.col("start")

@@ -21,7 +21,6 @@ from policymart.schemas import (
     FLAG_FEED,
     FLAGS,
     MONTH,
-    SNAPSHOT_KEY,
 )
 from policymart.sources.scratch import Scratch
 from policymart.sources.tables import TableSource
@@ -29,9 +28,6 @@ from policymart.sources.warehouse import Warehouse
 
 HELD_TABLE = "fact_held"
 
-# The histories in which a repeated key multiplies fact rows.
-HISTORY_KEYS = {CUSTOMER_FEED.history: SNAPSHOT_KEY, FLAG_FEED.history: SNAPSHOT_KEY}
-
 # The greatest widths of the fact's text columns. Numbers have none.
 _DEFAULT_WIDTH = 255
 _WIDTHS = {
@@ -47,18 +43,23 @@ FACT_RULES = tuple(
 )
 
 
-def key_report(source: TableSource, keys: Mapping[str, tuple[str, ...]]) -> DataFrame:
-    """The null or repeated keys of tables whose key is a code, or a code and the month."""
-    return union_all(
-        constraints.key_violations(source.read(table), key).select(
-            F.lit(table).alias("table_name"),
-            F.col(key[0]).cast("string").alias("key_code"),
-            (F.col(MONTH) if MONTH in key else F.lit("")).alias(MONTH),
-            "row_count",
-            "distinct_rows",
-        )
-        for table, key in keys.items()
+def key_report(source: TableSource, code_tables: Mapping[str, str]) -> DataFrame:
+    """The null or repeated keys of customer and flag history and of tables keyed by one code."""
+    key = ("table_name", "key_code", MONTH)
+    histories = (
+        source.read(feed.history)
+        .withColumnRenamed(CUSTOMER, "key_code")
+        .withColumn("table_name", F.lit(feed.history))
+        for feed in (CUSTOMER_FEED, FLAG_FEED)
+    )
+    # The code tables are small, so they are checked together rather than in a job each.
+    members = union_all(
+        source.read(table)
+        .select(F.lit(table), F.col(code).cast("string"), F.lit(""), F.to_json(F.struct("*")))
+        .toDF(*key, "whole_row")
+        for table, code in code_tables.items()
     )
+    return union_all(constraints.key_violations(rows, key) for rows in (*histories, members))
 
 
 def column_report(fact: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def orphan_report(star: Star) -> DataFrame:
 
 def write_integrity_reports(warehouse: Warehouse, star: Star) -> None:
     """Store the reports on the warehouse's keys and on a fact that is about to be published."""
-    keys = {**HISTORY_KEYS, **{dimension.table: (dimension.key,) for dimension in DIMENSIONS}}
+    keys = {dimension.table: dimension.key for dimension in DIMENSIONS}
     reports = {
         "key_report": lambda: key_report(warehouse, keys),
         "column_report": lambda: column_report(star.fact),

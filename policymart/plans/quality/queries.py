@@ -13,8 +13,8 @@ from policymart.sources.warehouse import Warehouse
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null or repeated keys in the masters and in customer and flag history."""
-    master_keys = {dimension.master: (dimension.key,) for dimension in MASTER_DIMENSIONS}
-    return checks.key_report(ParquetFolder(spark, data_dir), {**checks.HISTORY_KEYS, **master_keys})
+    master_keys = {dimension.master: dimension.key for dimension in MASTER_DIMENSIONS}
+    return checks.key_report(ParquetFolder(spark, data_dir), master_keys)
 
 
 def check_fact_columns(spark: SparkSession, data_dir: str) -> DataFrame:

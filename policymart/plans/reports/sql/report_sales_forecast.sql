@@ -11,11 +11,12 @@ WITH sums AS (
     WHERE series_code IS NOT NULL
     GROUP BY ALL
 ),
+series AS (SELECT series_kind, series_code FROM sums UNION SELECT 'total', ''),
 lines AS (
     SELECT
         series_kind, series_code, regr_slope(coalesce(y, 0), month_no) AS slope,
         regr_intercept(coalesce(y, 0), month_no) AS intercept
-    FROM (SELECT DISTINCT series_kind, series_code, unnest(range(1, 13)) AS month_no FROM sums)
+    FROM (SELECT *, unnest(range(1, 13)) AS month_no FROM series)
     LEFT JOIN sums USING (series_kind, series_code, month_no)
     GROUP BY series_kind, series_code
 )

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from policymart.config import CLOSED_MONTHS, USD_RATE
 from policymart.functions.money import in_soles, ratio, total_in_soles
 from policymart.functions.months import Period
+from policymart.operators.aggregates import union_all
 from policymart.operators.series import linear_trends, monthly_series, smooth_with_trend
 from policymart.plans.warehouse.dimensions import month_calendar
 from policymart.schemas import CUSTOMER, MONTH
+from policymart.sources.tables import literal_table
 
 # The weights that exponential smoothing gives to the newest level and the newest trend.
 LEVEL_GAIN = 0.5
@@ -55,7 +57,12 @@ def sales_forecast(
         .unpivot([MONTH, "premium"], ["total", *kinds], *series)
         .where(F.isnotnull("series_code"))
     )
-    trends = linear_trends(points, series, F.col("premium"), period)
+    total_without_rows = literal_table(
+        fact.sparkSession,
+        [(period.first, "total", "")],
+        f"{MONTH} string, series_kind string, series_code string",
+    )
+    trends = linear_trends(union_all([points, total_without_rows]), series, "premium", period)
     forecast = F.col("intercept") + F.col("slope") * (F.col("months_ahead") + len(period))
     return with_forecast_months(trends, period, horizon).select(
         *series, "forecast_month", forecast.alias("forecast_premium"), "slope", "intercept"

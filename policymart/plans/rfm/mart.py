@@ -2,14 +2,15 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policymart.codes import NATIONAL_CURRENCY
 from policymart.config import USD_RATE
 from policymart.functions.bands import generation
 from policymart.functions.money import total_in_soles
-from policymart.plans.rfm.metrics import person_rows
+from policymart.operators.aggregates import last_per_key
+from policymart.plans.rfm.metrics import is_person, person_rows
 from policymart.plans.rfm.scoring import METRICS
 from policymart.plans.warehouse.dimensions import AGE_BAND, CHANNEL, DISTRICT, INCOME_BAND, STATUS
 from policymart.plans.warehouse.star import Star
@@ -23,6 +24,8 @@ from policymart.schemas import (
     SNAPSHOT_KEY,
 )
 
+_NOT_ATTRIBUTES = (*SNAPSHOT_KEY, "signup_date", *POLICY_TERMS, *FACT_AMOUNTS)
+_ATTRIBUTES = tuple(name for name in FACT_COLUMNS if name not in _NOT_ATTRIBUTES)
 _DEMOGRAPHICS = (
     "age",
     "age_band",
@@ -53,30 +56,37 @@ def latest_rows(fact: DataFrame, persons: DataFrame | None = None) -> DataFrame:
 
 def profiles(latest: DataFrame, star: Star) -> DataFrame:
     """Each distinct description of a customer in the latest rows, with its codes decoded."""
-    attributes = latest.drop(MONTH, "signup_date", *POLICY_TERMS, *FACT_AMOUNTS).distinct()
-    return (
-        star.decode(attributes, DISTRICT, STATUS, AGE_BAND, INCOME_BAND)
-        .withColumn("generation", generation(F.col("age")))
-        .select(CUSTOMER, *_DEMOGRAPHICS, "agency_code", "segment_code", *FLAGS)
-    )
+    described = _decoded(latest.select(CUSTOMER, *_ATTRIBUTES).distinct(), star)
+    return described.select(CUSTOMER, *_DEMOGRAPHICS, "agency_code", "segment_code", *FLAGS)
 
 
-def latest_totals(latest: DataFrame, usd_rate: Decimal = USD_RATE) -> DataFrame:
-    """Each customer's latest month and its three amounts in soles."""
-    return latest.groupBy(CUSTOMER).agg(F.max(MONTH).alias(MONTH), *_totals(usd_rate))
+def latest_totals(fact: DataFrame, usd_rate: Decimal = USD_RATE) -> DataFrame:
+    """Each person's latest month and its three amounts in soles."""
+    totals = [F.round(total_in_soles(name, usd_rate), 2).alias(name) for name in FACT_AMOUNTS]
+    return _of_latest_month(fact, totals)
 
 
-def preferred_channels(latest: DataFrame, star: Star) -> DataFrame:
-    """Each customer's preferred channel. A customer whose choice is an unknown code is absent."""
-    choices = latest.groupBy(CUSTOMER).agg(_preferred_channel())
+def preferred_channels(star: Star) -> DataFrame:
+    """Each person's preferred channel in their latest month; none if that code is unknown."""
+    choices = _of_latest_month(star.fact, [_first_choice()["channel_code"].alias("channel_code")])
     return star.decode(choices, CHANNEL).select(CUSTOMER, "channel_code", "channel")
 
 
 def measures(latest: DataFrame, star: Star, usd_rate: Decimal = USD_RATE) -> DataFrame:
-    """Profile, totals and preferred channel side by side: the mart without the segmentation."""
-    holdings = latest.groupBy(CUSTOMER).agg(_preferred_channel(), *_totals(usd_rate))
-    described = profiles(latest, star).join(star.decode(holdings, CHANNEL), CUSTOMER)
-    return described.select(CUSTOMER, *_MEASURES)
+    """Profile, totals and preferred channel side by side: the mart without the segmentation.
+
+    Policies are summed per profile first. The window then joins up a customer's few conflicting
+    profiles, so the latest rows are read only once.
+    """
+    customer = Window.partitionBy(CUSTOMER)
+    sums = (total_in_soles(name, usd_rate).alias(name) for name in FACT_AMOUNTS)
+    measured = (
+        latest.groupBy(CUSTOMER, *_ATTRIBUTES)
+        .agg(_first_choice().alias("choice"), *sums)
+        .withColumn("channel_code", F.min("choice").over(customer)["channel_code"])
+        .withColumns({name: F.round(F.sum(name).over(customer), 2) for name in FACT_AMOUNTS})
+    )
+    return star.decode(_decoded(measured, star), CHANNEL).select(CUSTOMER, *_MEASURES)
 
 
 def customer_mart(star: Star, scored: DataFrame, usd_rate: Decimal = USD_RATE) -> DataFrame:
@@ -86,13 +96,18 @@ def customer_mart(star: Star, scored: DataFrame, usd_rate: Decimal = USD_RATE) -
     return segmentation.join(measures(latest, star, usd_rate), CUSTOMER)
 
 
-def _totals(usd_rate: Decimal) -> list[Column]:
-    return [F.round(total_in_soles(amount, usd_rate), 2).alias(amount) for amount in FACT_AMOUNTS]
+def _of_latest_month(fact: DataFrame, aggregates: list[Column]) -> DataFrame:
+    """Aggregates over the rows that ``latest_rows`` gives, in one pass and without a join."""
+    months = fact.groupBy(*SNAPSHOT_KEY).agg(F.bool_or(is_person()).alias("as_person"), *aggregates)
+    return last_per_key(months.where("as_person").drop("as_person"), [CUSTOMER], [MONTH])
 
 
-def _preferred_channel() -> Column:
-    """Aggregate: rows in soles come first, then the lowest channel code, with null last."""
-    preference = F.struct(
-        ~F.col("currency").eqNullSafe(NATIONAL_CURRENCY), F.isnull("channel_code"), "channel_code"
-    )
-    return F.min(preference)["channel_code"].alias("channel_code")
+def _decoded(attributes: DataFrame, star: Star) -> DataFrame:
+    labelled = star.decode(attributes, DISTRICT, STATUS, AGE_BAND, INCOME_BAND)
+    return labelled.withColumn("generation", generation(F.col("age")))
+
+
+def _first_choice() -> Column:
+    """Aggregate: rows in soles come first, then the lowest ``channel_code``, with null last."""
+    is_foreign = ~F.col("currency").eqNullSafe(NATIONAL_CURRENCY)
+    return F.min(F.struct(is_foreign, F.isnull("channel_code"), "channel_code"))

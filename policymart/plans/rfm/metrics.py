@@ -31,9 +31,14 @@ _STATE_USD_RATE = "policymart.usd_rate"
 _COMBINE = {"last_signup": F.max, "frequency": F.sum, "premium": F.sum, "priced_rows": F.sum}
 
 
+def is_person() -> Column:
+    """Whether a row is a person's, as opposed to a company's or one of unknown sex."""
+    return F.col("sex").isin(*PERSON_SEXES)
+
+
 def person_rows(fact: DataFrame) -> DataFrame:
-    """The fact rows of persons, which leaves out companies and unknown sex codes."""
-    return fact.where(F.col("sex").isin(*PERSON_SEXES))
+    """The fact rows of persons."""
+    return fact.where(is_person())
 
 
 def base_metrics(

@@ -95,14 +95,12 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_latest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's premium, sum insured and commission in soles for their latest month."""
-    star = Star.from_inputs(spark, data_dir, dated=False)
-    return as_doubles(mart.latest_totals(mart.latest_rows(star.fact)))
+    return as_doubles(mart.latest_totals(Star.from_inputs(spark, data_dir, dated=False).fact))
 
 
 def preferred_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's preferred sales channel in their latest month, favouring policies in soles."""
-    star = Star.from_inputs(spark, data_dir, dated=False)
-    return mart.preferred_channels(mart.latest_rows(star.fact), star)
+    return mart.preferred_channels(Star.from_inputs(spark, data_dir, dated=False))
 
 
 def customer_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,17 +108,32 @@ def create_dimensions(
     dimensions: Iterable[Dimension] = DIMENSIONS,
     calendar: Period = CALENDAR,
 ) -> None:
-    """Store each dimension that is absent. A master with a null or repeated key is refused."""
+    """Store each dimension that is absent, and leave the others as they are."""
+    absent = [dimension for dimension in dimensions if not warehouse.exists(dimension.table)]
+    refresh_dimensions(warehouse, masters, absent, calendar)
 
-    def create(dimension: Dimension) -> None:
-        if warehouse.exists(dimension.table):
-            return
+
+def refresh_dimensions(
+    warehouse: Warehouse,
+    masters: TableSource,
+    dimensions: Iterable[Dimension] = DIMENSIONS,
+    calendar: Period = CALENDAR,
+) -> None:
+    """Bring dimensions up to date. A master with a null or repeated key is refused.
+
+    A stored member that its source no longer lists stays, since fact rows may still refer to it.
+    """
+
+    def refresh(dimension: Dimension) -> None:
         members = derive_members(dimension, masters, calendar)
+        if warehouse.exists(dimension.table):
+            retired = warehouse.read(dimension.table).join(members, dimension.key, "left_anti")
+            members = members.unionByName(retired)
         if dimension in MASTER_DIMENSIONS:
             require_unique_key(members, [dimension.key], dimension.table)
-        warehouse.create_if_absent(dimension.table, members.hint("rebalance"))
+        warehouse.replace(dimension.table, members.hint("rebalance"))
 
-    for_each(warehouse.spark, dimensions, create)
+    for_each(warehouse.spark, dimensions, refresh)
 
 
 def unlisted_codes(histories: TableSource, masters: TableSource) -> DataFrame:

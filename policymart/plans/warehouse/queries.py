@@ -13,7 +13,7 @@ from policymart.plans.warehouse import dimensions, fact, star
 from policymart.plans.warehouse.refresh import load_warehouse, reload_step
 from policymart.plans.warehouse.star import Star
 from policymart.schemas import CUSTOMER_FEED, FACT_TABLE, MONTH, POLICY_FEED
-from policymart.sources.replay import write_feed_files
+from policymart.sources.replay import write_empty_deliveries, write_feed_files
 from policymart.sources.scratch import Scratch
 from policymart.sources.tables import ParquetFolder, read_deliveries, read_histories
 from policymart.sources.warehouse import Warehouse
@@ -123,4 +123,5 @@ def warehouse_with_fact(source: ParquetFolder) -> Warehouse:
 def set_up_load(source: ParquetFolder, feed_folder: str, location: str) -> None:
     """Lay out what a load starts from: the feeds as files and the history in a warehouse."""
     write_feed_files(read_deliveries(source), feed_folder)
+    write_empty_deliveries(source.spark, feed_folder)
     import_histories(source, Warehouse.at(source.spark, location))

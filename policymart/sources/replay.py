@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policymart.functions.text import encode_cp1252
-from policymart.schemas import FIELD_SEPARATOR, Feed
-from policymart.sources.feed_files import join_fields
+from policymart.schemas import FEEDS, FIELD_SEPARATOR, INPUT_SCHEMAS, Feed
+from policymart.sources.feed_files import join_fields, list_feed_files
 from policymart.sources.filesystem import hadoop_path, list_folder, place_file
 from policymart.sources.scratch import Scratch
+from policymart.sources.tables import literal_table
 
 # One task writes one file, so a longer feed file is delivered in numbered volumes.
 LINES_PER_VOLUME = 2_000_000
@@ -52,6 +53,14 @@ def write_feed_files(
     write_line_files(reduce(DataFrame.unionByName, lines), folder)
 
 
+def write_empty_deliveries(spark: SparkSession, folder: str) -> None:
+    """Give each feed without a file a header-only one, which tells a load that it has no rows."""
+    missing = [feed for feed in FEEDS if not list_feed_files(spark, folder, feed)]
+    headers = [(feed.file_pattern.replace("*", ""), 1, _header(feed)) for feed in missing]
+    if headers:
+        write_line_files(literal_table(spark, headers, INPUT_SCHEMAS["landing_lines"]), folder)
+
+
 def in_arrival_waves(
     deliveries: Mapping[Feed, DataFrame], waves: int
 ) -> Iterator[dict[Feed, DataFrame]]:
@@ -74,11 +83,14 @@ def _feed_lines(rows: DataFrame, feed: Feed, lines_per_volume: int) -> DataFrame
         join_fields(feed).alias("line_text"),
     )
     # Headers have no line number, which sorts first.
-    header = F.lit(FIELD_SEPARATOR.join(feed.fields))
-    headers = body.select("file_path").distinct().withColumn("line_text", header)
+    headers = body.select("file_path").distinct().withColumn("line_text", F.lit(_header(feed)))
     return body.unionByName(headers, allowMissingColumns=True)
 
 
+def _header(feed: Feed) -> str:
+    return FIELD_SEPARATOR.join(feed.fields)
+
+
 def _only_part(spark: SparkSession, folder: str) -> str:
     (part,) = (entry for entry in list_folder(spark, folder) if entry.name.startswith("part-"))
     return f"{folder}/{part.name}"

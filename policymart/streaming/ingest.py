@@ -7,6 +7,7 @@ from policymart.concurrency import for_each
 from policymart.config import CUT_MONTH
 from policymart.functions.months import checked_month
 from policymart.plans.history.cleansing import loadable_rows
+from policymart.plans.history.reload import ensure_history
 from policymart.plans.history.screening import rejected_rows
 from policymart.schemas import FEEDS, MONTH, Feed
 from policymart.sources.feed_files import feed_rows, stream_feed_lines
@@ -31,6 +32,7 @@ def ingest_files(
     checked_month(cut_month)
 
     def ingest(feed: Feed) -> None:
+        ensure_history(warehouse, feed)
         lines = stream_feed_lines(warehouse.spark, feed_folder, feed, batch_bytes)
         run_batches(
             lines,

@@ -99,6 +99,22 @@ def test_a_restart_reloads_files_that_changed_after_the_stop(loaded, awkward, tm
     assert bag(orphans, "column_name", "lowest_orphan") == {("product_code", "0077"): 1}
 
 
+def test_a_missing_feed_stops_the_load_before_any_history_changes(loaded, awkward, tmp_path):
+    land_file(tmp_path / "feeds", CUSTOMER_FEED, "_1", {})
+    with pytest.raises(FileNotFoundError, match="BD_TB_SEGURO"):
+        load_warehouse(str(tmp_path / "feeds"), CUT_MONTH, str(tmp_path / "warehouse"), awkward)
+    assert [rows.count() for rows in read_histories(loaded)] == [3, 3, 3]
+
+
+def test_a_strict_load_fails_on_a_rejected_line(loaded, awkward, tmp_path):
+    for feed in FEEDS:
+        land_file(tmp_path / "feeds", feed, "_1", {}, {"premium": "1,5"})
+    folders = str(tmp_path / "feeds"), CUT_MONTH, str(tmp_path / "warehouse")
+    with pytest.raises(ConstraintError, match="BD_TB_SEGURO_1.csv, line 3: bad_amount"):
+        load_warehouse(*folders, masters=awkward, strict=True)
+    assert loaded.read(POLICY_FEED.history).count() == loaded.read(FACT_TABLE).count() == 3
+
+
 def test_an_incremental_fact_leaves_earlier_months_unwritten(spark, loaded, tmp_path):
     october = files_in(tmp_path / "warehouse/fact/snapshot_month=201010")
     fact.refresh_fact_months(loaded, [history(spark, feed, {"premium": "7"}) for feed in FEEDS])
@@ -158,6 +174,21 @@ def test_inferred_members_are_added_once_and_leave_no_orphans(spark, warehouse,
     assert [orphans[dimension.key] for dimension in dimensions.MASTER_DIMENSIONS] == [0, 0, 0, 0]
 
 
+def test_only_a_refresh_changes_a_stored_dimension(spark, warehouse, awkward, tmp_path):
+    changed = {"agency_master": [("0001", "RENAMED"), ("0500", "NEW")]}
+    masters, agencies = ParquetFolder(spark, write_tables(tmp_path, changed)), [dimensions.AGENCY]
+
+    def names():
+        return {row[0]: row[1] for row in warehouse.read(dimensions.AGENCY.table).collect()}
+
+    dimensions.create_dimensions(warehouse, awkward, agencies)
+    before = names()
+    dimensions.create_dimensions(warehouse, masters, agencies)
+    assert names() == before
+    dimensions.refresh_dimensions(warehouse, masters, agencies)
+    assert names() == before | dict(changed["agency_master"])
+
+
 def test_a_master_with_a_repeated_key_is_not_stored(spark, warehouse, tmp_path):
     masters = write_tables(tmp_path, {"agency_master": [("0001", "UNO"), ("0001", "OTRO")]})
     with pytest.raises(ConstraintError):

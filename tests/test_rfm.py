@@ -57,7 +57,7 @@ def test_the_latest_month_is_the_last_one_as_a_person(spark):
 )
 def test_the_preferred_channel_favours_soles(spark, empty_dir, policies, expected):
     fact = fact_of(spark, *({"currency": money, "channel_code": code} for money, code in policies))
-    channels = mart.preferred_channels(fact, Star.from_inputs(spark, empty_dir))
+    channels = mart.preferred_channels(Star(fact, Star.from_inputs(spark, empty_dir).members))
     assert bag(channels, "channel") == expected
 
 
