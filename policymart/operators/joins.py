@@ -7,23 +7,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policymart.sources.scratch import materialize
+from policymart.operators.sizing import estimated_bytes, rows_per_task, scanned_bytes, scanned_rows
 
-# Sizes are those of compressed files, which grow several times over in memory.
+# This is a size on disk. In memory the same rows take many times more.
 BROADCAST_BYTES = 8 * 2**20
 
-# A key is hot from this many rows on, and is cut into slices of about this size.
-HOT_KEY_ROWS = 500_000
+# The heaviest keys that are split. Any other key holds less than one part in this many of its
+# table, and is joined whole.
+MAX_HOT_KEYS = 50_000
 
-# Input this small is a fair load for one task, so none of its keys can overload one.
-ONE_TASK_BYTES = 64 * 2**20
+# Input that would fill only this many tasks is not searched for hot keys.
+_FEW_TASKS = 3
 
 _SAMPLED_ROWS_PER_SLICE = 50
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether both the files behind the rows and Spark's estimate for them allow a broadcast."""
-    return max(_scanned_bytes(rows), _plan(rows).stats().sizeInBytes()) <= BROADCAST_BYTES
+    return max(scanned_bytes(rows), estimated_bytes(rows)) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -45,26 +46,18 @@ class JoinSide:
     counted_on: DataFrame | None = None
 
 
-def join_splitting_hot_keys(
-    sides: Sequence[JoinSide],
-    keys: Sequence[str],
-    hot_key_rows: int = HOT_KEY_ROWS,
-    one_task_bytes: int = ONE_TASK_BYTES,
-) -> DataFrame:
+def join_splitting_hot_keys(sides: Sequence[JoinSide], keys: Sequence[str]) -> DataFrame:
     """Inner-join any number of tables on the same keys, with one shuffle each and no hot task.
 
-    Adaptive execution cannot split a partition that several joins share. Here each hot key is cut
-    into slices on the side where it is heaviest, and the other sides repeat that key's rows for
-    every slice. A sample only decides what is sliced; the result is the plain join's.
+    Adaptive execution cannot split a partition that several joins share. Here a key with more rows
+    than one task should get is cut into slices on the side where it is heaviest, and the other
+    sides repeat that key's rows for every slice. A sample only decides what is sliced; the result
+    is the plain join's.
     """
-    hot = _find_hot_keys(sides, keys, hot_key_rows, one_task_bytes)
-    heavy_sides = set() if hot is None else set(hot.agg(F.collect_set("_side")).first()[0])
-    if not heavy_sides:
+    hot = _find_hot_keys(sides, keys)
+    if hot is None:
         return _join_all([side.rows for side in sides], keys)
-    sliced = [
-        _with_slice(side, number, number in heavy_sides, hot, keys)
-        for number, side in enumerate(sides)
-    ]
+    sliced = [_with_slice(side, number, hot, keys) for number, side in enumerate(sides)]
     return _join_all(sliced, [*keys, "_slice"]).drop("_slice")
 
 
@@ -72,48 +65,40 @@ def _join_all(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return reduce(lambda left, right: left.join(right, list(keys)), tables)
 
 
-def _find_hot_keys(
-    sides: Sequence[JoinSide], keys: Sequence[str], hot_key_rows: int, one_task_bytes: int
-) -> DataFrame | None:
-    """Each hot key with its heaviest side and number of slices; None if all input is small."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / hot_key_rows)
+def _find_hot_keys(sides: Sequence[JoinSide], keys: Sequence[str]) -> DataFrame | None:
+    """A local table of the hot keys, each with its heaviest side and its slices; None if none."""
+    spark = sides[0].rows.sparkSession
+    slice_rows = rows_per_task(spark)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
     inputs = (side.rows if side.counted_on is None else side.counted_on for side in sides)
     samples = [
         rows.select(*keys, F.lit(number).alias("_side")).sample(fraction, seed=number)
         for number, rows in enumerate(inputs)
-        if _scanned_bytes(rows) > one_task_bytes
+        if scanned_rows(rows) > _FEW_TASKS * slice_rows
     ]
     if not samples:
         return None
-    return materialize(
+    hot = (
         reduce(DataFrame.union, samples)
         .groupBy(*keys, "_side")
-        .agg(F.ceil(F.count("*") / (fraction * hot_key_rows)).alias("_slices"))
+        .agg(F.ceil(F.count("*") / (fraction * slice_rows)).alias("_slices"))
         .where(F.col("_slices") > 1)
         .groupBy(*keys)
         .agg(F.max_by("_side", "_slices").alias("_side"), F.max("_slices").alias("_slices"))
+        .orderBy(F.desc("_slices"))
+        .limit(MAX_HOT_KEYS)
+        .toArrow()
     )
+    return spark.createDataFrame(hot) if hot.num_rows else None
 
 
-def _with_slice(
-    side: JoinSide, number: int, is_heavy: bool, hot: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    rows = side.rows
+def _with_slice(side: JoinSide, number: int, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    rows, is_heaviest = side.rows, F.col("_side") == number
     slices = F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)
-    if is_heavy:
+    if not hot.where(is_heaviest).isEmpty():
         spread = F.spark_partition_id() if side.spread is None else side.spread
         rows = rows.withColumn("_spread", spread)
-        own_slice = F.array(F.pmod("_spread", "_slices"))
-        slices = F.when(F.col("_side") == number, own_slice).otherwise(slices)
-    return rows.join(broadcast_if_small(hot), list(keys), "left").select(
+        slices = F.when(is_heaviest, F.array(F.pmod("_spread", "_slices"))).otherwise(slices)
+    return rows.join(F.broadcast(hot), list(keys), "left").select(
         *side.rows.columns, F.explode(slices).alias("_slice")
     )
-
-
-def _scanned_bytes(rows: DataFrame) -> int:
-    scans = _plan(rows).collectLeaves()
-    return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
-
-
-def _plan(rows: DataFrame):
-    return rows._jdf.queryExecution().optimizedPlan()

@@ -13,7 +13,7 @@ from policymart.plans.rfm.scoring import QUINTILES, STANDARD_CARD, ScoreCard, wo
 from policymart.schemas import CUSTOMER, MONTH
 
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 5_000
+QUANTILE_ACCURACY = 2_000
 
 # Distinct counts are exact up to 2**14 and have a standard error of 0.8% beyond.
 DISTINCT_SKETCH_BITS = 14

@@ -9,15 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policymart.functions.text import encode_cp1252
+from policymart.operators.sizing import rows_per_task
 from policymart.schemas import FEEDS, FIELD_SEPARATOR, INPUT_SCHEMAS, Feed
 from policymart.sources.feed_files import join_fields, list_feed_files
 from policymart.sources.filesystem import hadoop_path, list_folder, place_file
 from policymart.sources.scratch import Scratch
 from policymart.sources.tables import literal_table
 
-# One task writes one file, so a longer feed file is delivered in numbered volumes.
-LINES_PER_VOLUME = 2_000_000
-
 
 def write_line_files(lines: DataFrame, folder: str) -> None:
     """Write each ``file_path`` as a code-page-1252, CRLF file of ``line_text`` by ``line_no``.
@@ -45,11 +43,12 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
                 place_file(spark, source, target)
 
 
-def write_feed_files(
-    deliveries: Mapping[Feed, DataFrame], folder: str, lines_per_volume: int = LINES_PER_VOLUME
-) -> None:
-    """Write feed rows as the files named by their ``file_name``, each with a header line."""
-    lines = [_feed_lines(rows, feed, lines_per_volume) for feed, rows in deliveries.items()]
+def write_feed_files(deliveries: Mapping[Feed, DataFrame], folder: str) -> None:
+    """Write feed rows as the files named by their ``file_name``, each with a header line.
+
+    A file has one writer, so one that is too long for a task continues in numbered volumes.
+    """
+    lines = [_feed_lines(rows, feed) for feed, rows in deliveries.items()]
     write_line_files(reduce(DataFrame.unionByName, lines), folder)
 
 
@@ -74,8 +73,8 @@ def in_arrival_waves(
         yield {feed: rows.where(is_due) for feed, rows in deliveries.items()}
 
 
-def _feed_lines(rows: DataFrame, feed: Feed, lines_per_volume: int) -> DataFrame:
-    volume = F.floor(F.col("line_no") / lines_per_volume)
+def _feed_lines(rows: DataFrame, feed: Feed) -> DataFrame:
+    volume = F.floor(F.col("line_no") / rows_per_task(rows.sparkSession))
     numbered = F.concat_ws(".", "file_name", volume.cast("string"), F.lit("csv"))
     body = rows.select(
         F.when(volume > 0, numbered).otherwise(F.col("file_name")).alias("file_path"),

@@ -1,37 +1,51 @@
 """Keeping customer tables current from the arriving customer feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policymart.functions.parsing import is_valid_month
 from policymart.operators.aggregates import last_per_key
 from policymart.plans.history.cleansing import clean_customers
 from policymart.plans.history.corrections import DELIVERY_ORDER
 from policymart.schemas import CUSTOMER, CUSTOMER_FEED, MONTH
 from policymart.sources.database import Database
-from policymart.streaming.runs import BATCH, run_batches, run_to_end
+from policymart.streaming.runs import BATCH, run_batches, store_batch
 
+DISTINCT_LINES_TABLE = "distinct_customer_lines"
 CURRENT_TABLE = "current_customer"
 
 
-def drop_resent_lines(stream: DataFrame, output: str, checkpoint: str) -> None:
-    """Append each distinct raw line to the Parquet table at ``output`` once, whenever it is resent.
+def drop_resent_lines(stream: DataFrame, database: Database, checkpoint: str) -> None:
+    """Append each distinct raw line to ``distinct_customer_lines`` once, whenever it is resent."""
+    run_batches(stream, checkpoint, partial(append_new_lines, database))
+
+
+def append_new_lines(database: Database, rows: DataFrame, batch_id: int) -> None:
+    """Append the lines of one batch that no earlier batch had.
 
-    Every line seen stays in the state store, spread evenly by all of its fields. On a cluster that
-    store should be RocksDB, as ``build_session`` sets it.
+    Streaming ``dropDuplicates`` would keep every line a second time as state, and send all copies
+    of a line to one task. Here copies are combined before the shuffle, and compared with the
+    stored lines of their own month only.
     """
-    lines = stream.select(*CUSTOMER_FEED.fields).dropDuplicates()
-    run_to_end(lines.writeStream.format("parquet").option("path", output), checkpoint)
+    month = F.when(is_valid_month(MONTH), F.col(MONTH)).otherwise("none").alias("filed_under")
+    lines = rows.select(*CUSTOMER_FEED.fields, month, F.lit(batch_id).alias(BATCH))
+    if database.exists(DISTINCT_LINES_TABLE):
+        months = rows.agg(F.collect_set(month)).first()[0]
+        stored = database.read(DISTINCT_LINES_TABLE).where(F.col("filed_under").isin(months))
+        lines = lines.unionByName(stored.where(F.col(BATCH) < batch_id))
+    first_seen = lines.groupBy(*CUSTOMER_FEED.fields, "filed_under").agg(F.min(BATCH).alias(BATCH))
+    new_lines = first_seen.where(F.col(BATCH) == batch_id)
+    store_batch(database, DISTINCT_LINES_TABLE, new_lines, batch_id, ["filed_under"])
 
 
 def upsert_current_customers(
     stream: DataFrame, default_district: str | None, database: Database, checkpoint: str
 ) -> None:
     """Keep in ``current_customer`` each customer's row of the newest month, as last delivered."""
-    run_batches(
-        clean_customers(stream, default_district),
-        checkpoint,
-        lambda rows, batch_id: merge_current_customers(database, rows, batch_id),
-    )
+    cleansed = clean_customers(stream, default_district)
+    run_batches(cleansed, checkpoint, partial(merge_current_customers, database))
 
 
 def merge_current_customers(database: Database, rows: DataFrame, batch_id: int) -> None:

@@ -1,5 +1,7 @@
 """The scheduled incremental load of feed files into history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +36,8 @@ def ingest_files(
     def ingest(feed: Feed) -> None:
         ensure_history(warehouse, feed)
         lines = stream_feed_lines(warehouse.spark, feed_folder, feed, batch_bytes)
-        run_batches(
-            lines,
-            f"{checkpoint}/{feed.name}",
-            lambda batch, batch_id: _load_batch(warehouse, feed, cut_month, batch, batch_id),
-        )
+        load = partial(_load_batch, warehouse, feed, cut_month)
+        run_batches(lines, f"{checkpoint}/{feed.name}", load)
 
     for_each(warehouse.spark, FEEDS, ingest)
 

@@ -6,6 +6,7 @@ the rows wait in a Parquet table instead, and each batch is a pruned, skew-safe
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def match_feeds(cleansed: Mapping[Feed, DataFrame], database: Database, checkpoi
         cleansed[feed].select(F.lit(feed.name).alias("feed"), *SNAPSHOT_KEY, *columns)
         for feed, columns in _CONTRIBUTED.items()
     )
-    run_batches(arrivals, checkpoint, lambda rows, batch_id: match_batch(database, rows, batch_id))
+    run_batches(arrivals, checkpoint, partial(match_batch, database))
 
 
 def match_batch(database: Database, rows: DataFrame, batch_id: int) -> None:

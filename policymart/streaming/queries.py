@@ -55,10 +55,10 @@ def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer feed with each line passed on only once, however often it is resent."""
-    output = Scratch(spark).path("distinct_lines")
+    database = Database.in_scratch(spark)
     for streams, checkpoint in _runs(ParquetFolder(spark, data_dir), [CUSTOMER_FEED]):
-        customers.drop_resent_lines(streams[CUSTOMER_FEED], output, checkpoint)
-    return spark.read.schema(CUSTOMER_FEED.schema).parquet(output).select(*CUSTOMER_FEED.fields)
+        customers.drop_resent_lines(streams[CUSTOMER_FEED], database, checkpoint)
+    return database.read(customers.DISTINCT_LINES_TABLE).select(*CUSTOMER_FEED.fields)
 
 
 def stream_latest_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from policymart.schemas import MONTH, Feed
 from policymart.sources.database import Database
@@ -28,23 +27,24 @@ def inbox_folder(inbox: str, feed: Feed) -> str:
     return f"{inbox}/{feed.table}"
 
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all that has arrived since the progress saved in ``checkpoint``, and stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
 def run_batches(
-    stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    checkpoint: str,
+    write: Callable[[DataFrame, int], None],
+    output_mode: str = "append",
 ) -> None:
-    """Hand each new batch to ``write``, which after a failure may get the same batch again."""
-    run_to_end(stream.writeStream.foreachBatch(write), checkpoint)
+    """Hand ``write`` each batch that has arrived since the progress in ``checkpoint``, and stop.
+
+    After a failure, ``write`` may get the same batch again.
+    """
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def keep_totals(totals: DataFrame, database: Database, table: str, checkpoint: str) -> None:
     """Keep a table equal to a streaming aggregate that has few groups and accepts any lateness."""
-    writer = totals.writeStream.outputMode("complete")
-    run_to_end(writer.foreachBatch(lambda rows, _: database.replace(table, rows)), checkpoint)
+    run_batches(totals, checkpoint, lambda rows, _: database.replace(table, rows), "complete")
 
 
 def store_batch(

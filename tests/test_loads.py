@@ -8,6 +8,7 @@ import pytest
 
 from policymart.config import CUT_MONTH
 from policymart.operators.constraints import ConstraintError
+from policymart.operators.sizing import TASK_SIZE_SETTING
 from policymart.plans.history import corrections
 from policymart.plans.history.reload import HISTORY_TABLES, import_histories, reload_history
 from policymart.plans.history.screening import quarantine_table
@@ -20,7 +21,7 @@ from policymart.plans.warehouse.star import Star
 from policymart.schemas import CUSTOMER_FEED, FACT_COLUMNS, FACT_TABLE, FEEDS, MONTH, POLICY_FEED
 from policymart.sources.tables import ParquetFolder, literal_table, read_histories
 from tests.awkward_tables import write_tables
-from tests.plans import plan_of
+from tests.plans import NO_AUTOMATIC_BROADCAST, plan_of, settings
 from tests.rows import bag, delivery, files_in, history, land_file
 
 OCTOBER, DECEMBER = {MONTH: "201010"}, {MONTH: "201012"}
@@ -205,6 +206,15 @@ def test_published_and_held_rows_make_up_the_fact(spark, warehouse, awkward_dir)
     assert bag(checks.orphan_report(Star(published, star.members)), "orphan_rows") == {(0,): 10}
 
 
+def test_splitting_the_group_account_changes_no_fact_row(spark, awkward):
+    whole = bag(fact.fact_rows(*read_histories(awkward)))
+    with settings(spark, NO_AUTOMATIC_BROADCAST | {TASK_SIZE_SETTING: "1k"}):
+        split = fact.fact_rows(*read_histories(awkward))
+        assert "_slice" in plan_of(split) and bag(split) == whole
+        november = plan_of(split.where(f"{MONTH} = '201011'"))
+        assert november.count("EqualTo(snapshot_month,201011)") == len(FEEDS)
+
+
 def test_sums_beyond_the_range_of_one_line_stay_exact(spark):
     largest = "9999999999999999.99"
     totals = fact.policy_totals(history(spark, POLICY_FEED, *[{"premium": largest}] * 11))

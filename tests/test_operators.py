@@ -14,6 +14,7 @@ from policymart.operators.aggregates import last_per_key
 from policymart.operators.chains import chain_ends
 from policymart.operators.clustering import k_means
 from policymart.operators.joins import JoinSide, broadcast_if_small, join_splitting_hot_keys
+from policymart.operators.sizing import TASK_SIZE_SETTING
 from policymart.sources.scratch import materialize
 from policymart.sources.tables import literal_table
 from tests.plans import NO_AUTOMATIC_BROADCAST, fixed_partitions, plan_of, settings
@@ -83,8 +84,9 @@ def test_split_join_equals_the_plain_join_and_spreads_the_hot_key(spark):
     left, middle = table("a", hot_key=1, hot_rows=1500), table("b", hot_key=0, hot_rows=0)
     copies = table("c", hot_key=2, hot_rows=900).withColumn("c", F.lit(0))
     sides = [JoinSide(left, spread=F.xxhash64("a")), JoinSide(middle), JoinSide(copies)]
-    with settings(spark, NO_AUTOMATIC_BROADCAST | fixed_partitions(64)):
-        joined = join_splitting_hot_keys(sides, ["key"], hot_key_rows=100, one_task_bytes=0)
+    hundred_rows_a_task = {TASK_SIZE_SETTING: "12800b"}
+    with settings(spark, NO_AUTOMATIC_BROADCAST | fixed_partitions(64) | hundred_rows_a_task):
+        joined = join_splitting_hot_keys(sides, ["key"])
         assert bag(joined) == bag(left.join(middle, "key").join(copies, "key"))
         assert plan_of(joined).count("Exchange hashpartitioning") == len(sides)
         assert max(bag(joined.select(F.spark_partition_id())).values()) < 450

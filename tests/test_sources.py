@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from policymart.operators.sizing import TASK_SIZE_SETTING
 from policymart.schemas import FEEDS, FLAG_FEED, INPUT_SCHEMAS
 from policymart.sources.database import Database
 from policymart.sources.feed_files import list_feed_files, read_feed
@@ -68,7 +69,8 @@ def test_replayed_feeds_read_back_unchanged(spark, awkward, tmp_path):
 
 def test_a_long_file_is_replayed_in_volumes(spark, awkward, tmp_path):
     rows = awkward.read(FLAG_FEED.table)
-    write_feed_files({FLAG_FEED: rows}, str(tmp_path), lines_per_volume=20)
+    with settings(spark, {TASK_SIZE_SETTING: "2k"}):
+        write_feed_files({FLAG_FEED: rows}, str(tmp_path))
     assert len(list_feed_files(spark, str(tmp_path), FLAG_FEED)) > len(bag(rows, "file_name"))
     replayed = read_feed(spark, str(tmp_path), FLAG_FEED)
     assert bag(replayed, *FLAG_FEED.fields) == bag(rows, *FLAG_FEED.fields)

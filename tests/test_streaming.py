@@ -76,12 +76,18 @@ def test_a_late_row_never_overwrites_a_newer_month(arrive, warehouse, tmp_path,
     assert bag(current, MONTH, "age", "rows_seen") == {("201012", "41", 2): 1}
 
 
-def test_a_copy_is_dropped_after_a_restart_and_a_correction_is_not(spark, arrive, tmp_path):
-    output, progress = str(tmp_path / "lines"), str(tmp_path / "progress")
-    customers.drop_resent_lines(arrive(CUSTOMER_FEED, *[{"age": None}] * 2), output, progress)
-    resent = {"age": None, "arrived_at": datetime(2030, 1, 1, tzinfo=UTC)}
-    customers.drop_resent_lines(arrive(CUSTOMER_FEED, resent, {"age": ""}), output, progress)
-    assert bag(spark.read.parquet(output), "age") == {(None,): 1, ("",): 1}
+def test_a_resent_line_is_dropped_and_a_correction_is_not(arrive, warehouse, tmp_path, monkeypatch):
+    def run():
+        customers.drop_resent_lines(stream, warehouse, str(tmp_path / "progress"))
+
+    stream = arrive(CUSTOMER_FEED, {"age": None}, {"age": None}, {MONTH: None})
+    run()
+    much_later = {"arrived_at": datetime(2030, 1, 1, tzinfo=UTC)}
+    arrive(CUSTOMER_FEED, {"age": None} | much_later, {MONTH: None} | much_later, {"age": ""})
+    die_after(monkeypatch, customers, "append_new_lines", run)
+    run()
+    lines = bag(warehouse.read(customers.DISTINCT_LINES_TABLE), MONTH, "age")
+    assert lines == {("201011", None): 1, (None, "40"): 1, ("201011", ""): 1}
 
 
 def test_each_match_is_made_once_whichever_side_is_last(arrive, warehouse, tmp_path, monkeypatch):
