@@ -11,8 +11,8 @@ SELECT
 FROM (SELECT *, string_split(line_text, ';') AS fields FROM landing_lines)
 JOIN (
     VALUES
-        ('customer', 'bd_cliente', 10),
-        ('policy', 'bd_tb_seguro', 10),
-        ('flag', 'tb_productos_financieros', 8)
-) layouts (feed, prefix, expected_fields)
-    ON regexp_full_match(lower(file_path), prefix || '[^/]*[.]csv')
+        ('customer', 'BD_CLIENTE*.csv', 10),
+        ('policy', 'BD_TB_SEGURO*.csv', 10),
+        ('flag', 'TB_PRODUCTOS_FINANCIEROS*.csv', 8)
+) layouts (feed, pattern, expected_fields) ON lower(file_path) GLOB lower(pattern)
+WHERE NOT contains(file_path, '/')

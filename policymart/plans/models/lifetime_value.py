@@ -26,10 +26,13 @@ class Valuation:
     lapses_prevented: float = 0.25
 
 
+STANDARD_VALUATION = Valuation()
+
+
 def lifetime_values(
     histories: Sequence[DataFrame],
     period: Period = CLOSED_MONTHS,
-    valuation: Valuation = Valuation(),
+    valuation: Valuation = STANDARD_VALUATION,
     usd_rate: Decimal = USD_RATE,
 ) -> DataFrame:
     """The discounted future premium and commission, in soles, of every customer of the period.

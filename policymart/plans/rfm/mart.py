@@ -45,8 +45,8 @@ _MEASURES = (*_DEMOGRAPHICS, "channel", "agency_code", "segment_code", *FACT_AMO
 def latest_rows(fact: DataFrame, persons: DataFrame | None = None) -> DataFrame:
     """All fact rows of the last month in which each customer was a person.
 
-    ``persons`` has each one's ``last_month`` if that is already known. A join is used rather than
-    a window, which would bring all rows of the largest customer into one task.
+    ``persons`` has each one's ``last_month`` if that is already known. A window would bring all
+    rows of the largest customer into one task; this join is one that adaptive execution can split.
     """
     if persons is None:
         persons = person_rows(fact).groupBy(CUSTOMER).agg(F.max(MONTH).alias("last_month"))

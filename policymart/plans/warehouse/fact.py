@@ -22,7 +22,7 @@ from policymart.schemas import (
     SNAPSHOT_KEY,
 )
 from policymart.sources.scratch import materialize
-from policymart.sources.warehouse import Warehouse
+from policymart.sources.warehouse import FACT_LAYOUT, Warehouse
 
 # Up to this many requested customers are handed to the Parquet reader as a filter.
 MAX_PUSHED_CUSTOMERS = 1000
@@ -62,15 +62,9 @@ def fact_rows(customers: DataFrame, policies: DataFrame, flags: DataFrame) -> Da
     return join_splitting_hot_keys(sides, SNAPSHOT_KEY).select(*FACT_COLUMNS)
 
 
-def store_fact(warehouse: Warehouse, fact: DataFrame, first_month: str = "") -> None:
-    """Replace the stored fact, or only its months from ``first_month`` on.
-
-    Months are partitions and each file is sorted by customer, so a lookup reads about one page per
-    file of its month. The rebalance cuts a month into evenly sized files; a range partitioning
-    would compute the fact a second time just to sample it.
-    """
-    clustered = fact.hint("rebalance", MONTH).sortWithinPartitions(MONTH, CUSTOMER)
-    warehouse.replace_from(FACT_TABLE, clustered, MONTH, first_month)
+def store_fact(warehouse: Warehouse, fact: DataFrame) -> None:
+    """Replace the stored fact, laid out for lookups by customer and month."""
+    warehouse.replace(FACT_TABLE, fact, FACT_LAYOUT)
 
 
 def refresh_fact_months(
@@ -80,9 +74,11 @@ def refresh_fact_months(
 
     Every join is within one month, so reloading later months cannot change an earlier one.
     """
-    first_month = checked_month(cut_month) if warehouse.exists(FACT_TABLE) else ""
-    reloaded = (rows.where(F.col(MONTH) >= first_month) for rows in histories)
-    store_fact(warehouse, fact_rows(*reloaded), first_month)
+    if not warehouse.exists(FACT_TABLE):
+        store_fact(warehouse, fact_rows(*histories))
+        return
+    reloaded = (rows.where(F.col(MONTH) >= checked_month(cut_month)) for rows in histories)
+    warehouse.replace_from(FACT_TABLE, fact_rows(*reloaded), FACT_LAYOUT, cut_month)
 
 
 def look_up(warehouse: Warehouse, requests: DataFrame) -> DataFrame:

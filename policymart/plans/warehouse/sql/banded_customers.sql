@@ -1,7 +1,8 @@
 -- Customer history with an integer age and both bands: each bound that is passed adds one.
 SELECT
     *,
-    if(age >= 1, 2 + len([b FOR b IN range(25, 66, 5) IF age > b]), 1)::INT AS age_band_id,
+    if(age >= 1, 2 + len([b FOR b IN [25, 30, 35, 40, 45, 50, 55, 60, 65] IF age > b]), 1)::INT
+        AS age_band_id,
     if(income <> 0, 2 + len([b FOR b IN [1000, 2500, 3500, 7000, 10000] IF income > b]), 1)::INT
         AS income_band_id
 FROM (

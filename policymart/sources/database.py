@@ -2,12 +2,15 @@
 
 Parquet has no transactions, so every write here is arranged such that a run that dies is
 repaired by running it again, and old rows give way only once the new ones are fully written.
+Tables are managed by the catalog, which refuses to take over a folder that holds anything else.
 """
 
 import hashlib
 import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Self
 from urllib.parse import unquote
 
@@ -16,13 +19,37 @@ from pyspark.sql import DataFrame, SparkSession
 from policymart.sources.filesystem import hadoop_path
 from policymart.sources.scratch import Scratch
 
+# A table's replacement is written under its name with this ending, and then renamed.
+SUCCESSOR_SUFFIX = "__next"
+
 _UNFINISHED = "policymart.unfinished"
 _OVERWRITE_MODE = "partitionOverwriteMode"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A table's partition columns, and the columns by which its files are sorted."""
+
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """For a sorted table, cut each partition into sorted pieces of even size.
+
+        A rebalance does that. A range partitioning would compute the rows twice, to sample them.
+        """
+        if not self.sort_by:
+            return rows
+        pieces = rows.hint("rebalance", *self.partition_by)
+        return pieces.sortWithinPartitions(*self.partition_by, *self.sort_by)
+
+
+FLAT = Layout()
+
+
 class Database:
-    """A catalog database, created on first use. Its tables are managed by the catalog."""
+    """A catalog database, created on first use."""
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
         self.spark = spark
@@ -35,12 +62,12 @@ class Database:
         """The database stored in a folder, named after that folder and a digest of its path."""
         system, path = hadoop_path(spark, location)
         folder = system.makeQualified(path).toString()
-        stem = re.sub("[^a-z0-9]+", "_", path.getName().lower())
+        stem = re.sub("[^a-z0-9]+", "_", folder.rpartition("/")[2].lower())
         return cls(spark, f"{stem}_{hashlib.sha256(folder.encode()).hexdigest()[:10]}", folder)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Self:
-        """A new, empty database on shared storage that lasts until the application ends."""
+        """A new, empty database on shared storage, whose files last until the application ends."""
         return cls.at(spark, Scratch(spark).path("scratch"))
 
     def read(self, table: str) -> DataFrame:
@@ -49,15 +76,14 @@ class Database:
         return self.spark.table(self._qualified(table))
 
     def snapshot(self, table: str) -> DataFrame:
-        """The table's rows as they are now. If it is rewritten, readers fail rather than mix."""
-        location = self._describe(table)["location"]
-        return self.spark.read.schema(self.read(table).schema).parquet(location)
+        """The table's files as they are now. If it is rewritten, readers fail rather than mix."""
+        schema = self.spark.table(self._qualified(table)).schema
+        return self.spark.read.schema(schema).parquet(self._describe(table)["location"])
 
     def exists(self, table: str) -> bool:
         """Whether the table is there and was filled to the end."""
-        if self._is_registered(table):
-            return self.get_property(table, _UNFINISHED) is None
-        return self._adopt_successor(table)
+        self._complete_broken_swap(table)
+        return self._is_finished(table)
 
     def tables(self) -> list[str]:
         """The names of all tables, sorted."""
@@ -68,25 +94,39 @@ class Database:
         """The values of a partition column, sorted as text."""
         return sorted({partition[column] for partition in self._partitions(table)})
 
-    def create_if_absent(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
-    ) -> bool:
+    def create_if_absent(self, table: str, rows: DataFrame, layout: Layout = FLAT) -> bool:
         """Create and fill the table unless it exists. Returns whether it was created."""
         if self.exists(table):
             return False
-        self._create(table, rows, partition_by)
+        self._fill_anew(table, rows, layout)
+        self.set_property(table, _UNFINISHED, None)
         return True
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matched to the table's columns by name and cast to their types."""
         self._insert(table, rows, overwrite=False)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace an unpartitioned table, schema included. ``rows`` may read the old table."""
-        if not self.create_if_absent(table, rows):
-            self._create(_successor(table), rows)
-            self.drop(table)
-            self._adopt_successor(table)
+    def replace(self, table: str, rows: DataFrame, layout: Layout = FLAT) -> None:
+        """Replace a whole table, schema included. ``rows`` may read the old table."""
+        if not self.create_if_absent(table, rows, layout):
+            self._fill_anew(table + SUCCESSOR_SUFFIX, rows, layout)
+            self._swap_in_successor(table)
+
+    @contextmanager
+    def replacing(self, table: str, rows: DataFrame, layout: Layout = FLAT) -> Iterator[DataFrame]:
+        """Like ``replace``, but the written rows can be audited before they are published.
+
+        They take the table's place at the end of the ``with`` block, unless it raises.
+        """
+        successor = table + SUCCESSOR_SUFFIX
+        self._complete_broken_swap(table)
+        try:
+            self._fill_anew(successor, rows, layout)
+            yield self.snapshot(successor)
+        except Exception:
+            self.drop(successor)
+            raise
+        self._swap_in_successor(table)
 
     def replace_partitions(self, table: str, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and leave all others alone."""
@@ -97,18 +137,17 @@ class Database:
             raise ValueError(f"{table} needs {_OVERWRITE_MODE}=dynamic to keep other partitions")
         self._insert(table, rows, overwrite=True)
 
-    def replace_from(self, table: str, rows: DataFrame, column: str, first: str = "") -> None:
-        """Make ``rows`` the whole content of the partitions from ``first`` on, by default all.
+    def replace_from(self, table: str, rows: DataFrame, layout: Layout, first: str) -> None:
+        """Make ``rows`` the whole content of the partitions from ``first`` on.
 
-        ``column`` is the table's one partition column and holds text. Partitions in that range
-        that get no rows are dropped. Earlier ones are not touched, and no row may fall into them.
+        The table has one partition column, of text. Partitions in that range that get no rows are
+        dropped. Earlier ones are not touched, and no row may fall into them.
         """
-        if self.create_if_absent(table, rows, [column]):
-            return
+        (column,) = layout.partition_by
         filled = {row[0] or "" for row in rows.select(column).distinct().collect()}
         if min(filled, default=first) < first:
             raise ValueError(f"rows for {table} must have a {column} from {first} on")
-        self.replace_partitions(table, rows)
+        self.replace_partitions(table, layout.arrange(rows))
         unfilled = set(self.partitions(table, column)) - filled
         self.drop_partitions(table, column, (value for value in unfilled if value >= first))
 
@@ -122,7 +161,8 @@ class Database:
 
     def drop(self, table: str) -> None:
         """Drop the table if it is there."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table)}")
+        if self._is_registered(table):
+            self.spark.sql(f"DROP TABLE {self._qualified(table)}")
 
     def get_property(self, table: str, key: str) -> str | None:
         """A table property, or None if it is not set."""
@@ -136,29 +176,34 @@ class Database:
         else:
             self._alter(table, f"SET TBLPROPERTIES ({_text(key)} = {_text(value)})")
 
-    def _create(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        # The table is registered first and marked until it is filled. Were it written first, a
-        # crash would leave files that the catalog doesn't know and that block the next attempt.
-        if self._is_registered(table):
-            self.drop(table)
+    def _fill_anew(self, table: str, rows: DataFrame, layout: Layout) -> None:
+        # The table is registered first, marked as unfinished. Were it written first, a crash would
+        # leave files that the catalog doesn't know and that block the next attempt.
+        self.drop(table)
         columns = ", ".join(f"{_identifier(name)} {kind}" for name, kind in rows.dtypes)
-        partitioning = ", ".join(map(_identifier, partition_by))
+        partitioning = ", ".join(map(_identifier, layout.partition_by))
         self.spark.sql(
             f"CREATE TABLE {self._qualified(table)} ({columns}) USING parquet "
             f"OPTIONS ({_OVERWRITE_MODE} 'dynamic') "
             + (f"PARTITIONED BY ({partitioning}) " if partitioning else "")
             + f"TBLPROPERTIES ('{_UNFINISHED}' = 'true')"
         )
-        self.append(table, rows)
-        self.set_property(table, _UNFINISHED, None)
+        self.append(table, layout.arrange(rows))
 
-    def _adopt_successor(self, table: str) -> bool:
-        """The last step of ``replace``, which a later run takes if that one died just before."""
-        successor = _successor(table)
-        if not self._is_registered(successor) or self.get_property(successor, _UNFINISHED):
-            return False
-        self._alter(successor, f"RENAME TO {self._qualified(table)}")
-        return True
+    def _swap_in_successor(self, table: str) -> None:
+        self.set_property(table + SUCCESSOR_SUFFIX, _UNFINISHED, None)
+        self.drop(table)
+        self._promote_successor(table)
+
+    def _complete_broken_swap(self, table: str) -> None:
+        if not self._is_registered(table) and self._is_finished(table + SUCCESSOR_SUFFIX):
+            self._promote_successor(table)
+
+    def _promote_successor(self, table: str) -> None:
+        self._alter(table + SUCCESSOR_SUFFIX, f"RENAME TO {self._qualified(table)}")
+        # The in-memory catalog moves a table's folder but keeps its partitions' old locations.
+        if self._describe(table).get("partition_columns"):
+            self.spark.sql(f"REPAIR TABLE {self._qualified(table)} SYNC PARTITIONS")
 
     def _partitions(self, table: str) -> list[dict[str, str]]:
         paths = self.spark.sql(f"SHOW PARTITIONS {self._qualified(table)}").collect()
@@ -181,6 +226,9 @@ class Database:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._qualified(table)} AS JSON")
         return json.loads(described.first()[0])
 
+    def _is_finished(self, table: str) -> bool:
+        return self._is_registered(table) and self.get_property(table, _UNFINISHED) is None
+
     def _is_registered(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(table))
 
@@ -188,10 +236,6 @@ class Database:
         return f"{_identifier(self.name)}.{_identifier(table)}"
 
 
-def _successor(table: str) -> str:
-    return f"{table}__next"
-
-
 def _spec(partition: Mapping[str, str]) -> str:
     values = (f"{_identifier(c)} = {_text(v or _EMPTY_PARTITION)}" for c, v in partition.items())
     return f"PARTITION ({', '.join(values)})"

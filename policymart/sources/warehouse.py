@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policymart.schemas import FACT_COLUMNS, FACT_TABLE, FEEDS, MONTH
-from policymart.sources.database import Database
+from policymart.schemas import CUSTOMER, FACT_COLUMNS, FACT_TABLE, FEEDS, MONTH
+from policymart.sources.database import SUCCESSOR_SUFFIX, Database, Layout
+
+HISTORY_LAYOUT = Layout(partition_by=[MONTH])
+
+# With each file sorted by customer, a lookup reads about one page per file of its month.
+FACT_LAYOUT = Layout(partition_by=[MONTH], sort_by=[CUSTOMER])
 
 _MONTHLY_TABLES = {FACT_TABLE: FACT_COLUMNS, **{feed.history: feed.fields for feed in FEEDS}}
 
@@ -21,6 +26,7 @@ class Warehouse(Database):
 
 def _as_declared(table: str, rows: DataFrame) -> DataFrame:
     # Partitioning moves the month to the end and turns an empty one into null.
-    if table not in _MONTHLY_TABLES:
+    columns = _MONTHLY_TABLES.get(table.removesuffix(SUCCESSOR_SUFFIX))
+    if columns is None:
         return rows
-    return rows.withColumn(MONTH, F.coalesce(MONTH, F.lit(""))).select(*_MONTHLY_TABLES[table])
+    return rows.withColumn(MONTH, F.coalesce(MONTH, F.lit(""))).select(*columns)

@@ -58,7 +58,8 @@ def match_batch(database: Database, rows: DataFrame, batch_id: int) -> None:
     def side(feed: Feed) -> JoinSide:
         batch = F.col(BATCH).alias(f"{feed.name}_batch")
         own_rows = concerned.where(F.col("feed") == feed.name)
-        return JoinSide(own_rows.select(*SNAPSHOT_KEY, *_CONTRIBUTED[feed], batch))
+        spread = F.xxhash64("file_name", "line_no") if feed == POLICY_FEED else None
+        return JoinSide(own_rows.select(*SNAPSHOT_KEY, *_CONTRIBUTED[feed], batch), spread)
 
     matches = join_splitting_hot_keys([side(feed) for feed in _CONTRIBUTED], SNAPSHOT_KEY)
     completed_in = F.greatest(*(f"{feed.name}_batch" for feed in _CONTRIBUTED))

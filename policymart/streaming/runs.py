@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policymart.schemas import MONTH, Feed
-from policymart.sources.database import Database
+from policymart.sources.database import Database, Layout
 
 BATCH = "batch_id"
 
@@ -52,7 +52,7 @@ def store_batch(
 ) -> None:
     """Add rows under their batch number, in place of anything that an earlier attempt left."""
     numbered = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-    if not database.create_if_absent(table, numbered, [BATCH, *partition_by]):
+    if not database.create_if_absent(table, numbered, Layout([BATCH, *partition_by])):
         stored = database.partitions(table, BATCH)
         database.drop_partitions(table, BATCH, (no for no in stored if int(no) >= batch_id))
         database.append(table, numbered)

@@ -20,6 +20,7 @@ from policymart.plans.warehouse.refresh import load_warehouse, reload_step
 from policymart.plans.warehouse.star import Star
 from policymart.schemas import CUSTOMER_FEED, FACT_COLUMNS, FACT_TABLE, FEEDS, MONTH, POLICY_FEED
 from policymart.sources.tables import ParquetFolder, literal_table, read_histories
+from policymart.sources.warehouse import HISTORY_LAYOUT
 from tests.awkward_tables import write_tables
 from tests.plans import NO_AUTOMATIC_BROADCAST, plan_of, settings
 from tests.rows import bag, delivery, files_in, history, land_file
@@ -32,7 +33,7 @@ def loaded(spark, warehouse):
     """A warehouse with one customer's October to December in its histories and its fact."""
     for feed in FEEDS:
         rows = history(spark, feed, OCTOBER, {}, DECEMBER)
-        warehouse.create_if_absent(feed.history, rows, [MONTH])
+        warehouse.create_if_absent(feed.history, rows, HISTORY_LAYOUT)
     fact.store_fact(warehouse, fact.fact_rows(*read_histories(warehouse)))
     return warehouse
 
@@ -63,7 +64,8 @@ def test_a_load_stopped_at_each_step_in_turn_still_completes(loaded, awkward, tm
         folders = str(tmp_path / "feeds"), CUT_MONTH, str(tmp_path / "warehouse")
         load_warehouse(*folders, masters=awkward, on_step=on_step)
 
-    for step in (reload_step(POLICY_FEED), "create dimensions", "check fact", "publish fact"):
+    fact_steps = ("build fact", "check fact", "publish fact")
+    for step in (reload_step(POLICY_FEED), "create dimensions", *fact_steps):
         with pytest.raises(LoadStopped):
             run(stop_at=step)
         assert bag(loaded.read(FACT_TABLE)) == earlier_fact

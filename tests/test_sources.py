@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from policymart.operators.sizing import TASK_SIZE_SETTING
 from policymart.schemas import FEEDS, FLAG_FEED, INPUT_SCHEMAS
-from policymart.sources.database import Database
+from policymart.sources.database import Database, Layout
 from policymart.sources.feed_files import list_feed_files, read_feed
 from policymart.sources.jdbc import JdbcDatabase
 from policymart.sources.replay import in_arrival_waves, write_feed_files, write_line_files
@@ -23,6 +23,8 @@ from policymart.sources.tables import literal_table, read_deliveries
 from tests.plans import settings
 from tests.rows import bag, files_in, land_file
 
+BY_MONTH = Layout(["month"])
+
 
 def months(spark, *rows):
     return literal_table(spark, rows, "note string, month string")
@@ -94,23 +96,23 @@ def test_replay_neither_leaves_its_folder_nor_replaces_a_file(spark, tmp_path, p
 
 def test_replace_from_spares_earlier_months_and_drops_unfilled_ones(spark, warehouse, tmp_path):
     old = months(spark, ("old", "201010"), ("old", "201011"), ("old", "201012"))
-    warehouse.replace_from("t", old, "month")
+    warehouse.replace("t", old, BY_MONTH)
     october = files_in(tmp_path / "warehouse/t/month=201010")
-    warehouse.replace_from("t", months(spark, ("new", "201011")), "month", "201011")
+    warehouse.replace_from("t", months(spark, ("new", "201011")), BY_MONTH, "201011")
     assert bag(warehouse.read("t")) == Counter([("old", "201010"), ("new", "201011")])
     assert october and files_in(tmp_path / "warehouse/t/month=201010") == october
 
     with pytest.raises(ValueError, match="from 201011 on"):
-        warehouse.replace_from("t", months(spark, ("late", "201010")), "month", "201011")
-    warehouse.replace_from("t", months(spark), "month", "201011")
+        warehouse.replace_from("t", months(spark, ("late", "201010")), BY_MONTH, "201011")
+    warehouse.replace_from("t", months(spark), BY_MONTH, "201011")
     assert bag(warehouse.read("t")) == Counter([("old", "201010")])
 
 
 def test_partitions_with_awkward_values_can_be_dropped(spark, warehouse):
     values = ["", "a'b\\", "2010/05", "x=%20"]
-    warehouse.replace_from("t", months(spark, *(("old", value) for value in values)), "month")
+    warehouse.replace("t", months(spark, *(("old", value) for value in values)), BY_MONTH)
     assert warehouse.partitions("t", "month") == sorted(values)
-    warehouse.replace_from("t", months(spark, ("new", "201001")), "month")
+    warehouse.replace_from("t", months(spark, ("new", "201001")), BY_MONTH, "")
     assert bag(warehouse.read("t")) == Counter([("new", "201001")])
 
 
@@ -123,11 +125,11 @@ def test_a_table_that_would_lose_its_other_months_is_refused(spark, warehouse):
 def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse):
     old, new = months(spark, ("old", "201011")), months(spark, ("new", "201011"))
     warehouse.replace("plain", old)
-    warehouse.replace_from("monthly", old, "month")
+    warehouse.replace("monthly", old, BY_MONTH)
     with pytest.raises(PySparkException, match="made-up failure"):
         warehouse.replace("plain", failing(new))
     with pytest.raises(PySparkException, match="made-up failure"):
-        warehouse.replace_from("monthly", failing(new), "month")
+        warehouse.replace_from("monthly", failing(new), BY_MONTH, "201011")
     assert bag(warehouse.read("plain")) == bag(warehouse.read("monthly")) == bag(old)
 
     warehouse.replace("plain", warehouse.read("plain").union(new))
@@ -135,12 +137,25 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse):
     assert warehouse.tables() == ["monthly", "plain"]
 
 
+def test_an_audited_replacement_is_published_only_if_the_audit_passes(spark, warehouse):
+    old = months(spark, ("old", "201010"), ("old", "201011"))
+    new = months(spark, ("new", "201011"), ("new", "201012"))
+    warehouse.replace("t", old, BY_MONTH)
+    with pytest.raises(LookupError), warehouse.replacing("t", new, BY_MONTH):
+        raise LookupError
+    assert warehouse.tables() == ["t"]
+    with warehouse.replacing("t", new, BY_MONTH) as candidate:
+        assert (bag(candidate), bag(warehouse.read("t"))) == (bag(new), bag(old))
+    assert bag(warehouse.read("t")) == bag(warehouse.snapshot("t")) == bag(new)
+
+
 def test_a_replacement_that_died_before_its_last_step_is_completed(spark, warehouse, monkeypatch):
     warehouse.replace("t", months(spark, ("old", "201011")))
 
     def drop_and_die(table):
         Database.drop(warehouse, table)
-        raise ConnectionError
+        if table == "t":
+            raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(warehouse, "drop", drop_and_die)

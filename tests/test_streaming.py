@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from policymart.plans.history.cleansing import clean_customers, clean_flags, clean_policies
 from policymart.schemas import CUSTOMER_FEED, FEEDS, FLAG_FEED, MONTH, POLICY_FEED
+from policymart.sources.warehouse import HISTORY_LAYOUT
 from policymart.streaming import customers, ingest, matching, runs, totals
 from tests.plans import settings
 from tests.rows import bag, delivery, files_in, history, land_file
@@ -45,7 +46,7 @@ def test_files_are_ingested_once_and_a_month_keeps_its_earlier_files(
 
     for feed in FEEDS:
         provisional = history(spark, feed, {}, {MONTH: "201012"})
-        warehouse.create_if_absent(feed.history, provisional, [MONTH])
+        warehouse.create_if_absent(feed.history, provisional, HISTORY_LAYOUT)
     land_file(tmp_path / "feeds", POLICY_FEED, "_1", {"premium": "1"}, {MONTH: "201010"})
     land_file(tmp_path / "feeds/old", POLICY_FEED, "_1", {"premium": "555"})
     run()
