@@ -24,3 +24,8 @@ def for_each(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run steps that don't depend on each other, as ``for_each`` runs its actions."""
+    for_each(spark, steps, lambda step: step())

@@ -13,8 +13,11 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-# There are as many ranges as rows in each, up to this number of bounds for a plan to carry.
+from policymart.functions.money import total
+
+# About the greatest number of bounds that a plan carries as constants.
 MAX_RANGES = 20_000
 
 # Offsets take one row per group and range. Beyond this many they are shuffled, not broadcast.
@@ -121,57 +124,60 @@ def _running_totals(
     by: Sequence[str],
     needs_range: Column,
 ) -> DataFrame:
-    sizes = rows.groupBy(*by).count().agg(F.sum("count"), F.count("*")).first()
-    row_count, group_count = sizes[0] or 0, sizes[1]
-    range_count = min(MAX_RANGES, math.isqrt(row_count))
-    key = F.struct(*by, *order)
-    sample = rows.select(key.alias("key")).sample(min(1.0, range_count / (row_count or 1)), seed=0)
-    bounds = _as_constant(sample.agg(F.sort_array(F.collect_list("key"))))
-    # As a struct, a group with null values still joins with itself.
-    ranged = rows.withColumns(
-        {"_group": F.struct(F.lit(0), *by), "_range": _bounds_below(key, bounds, range_count)}
-    )
+    """Running totals for the rows of the ranges that meet ``needs_range``.
+
+    That condition sees each amount's sum within the range as ``_range_<amount>``, up to the range's
+    end as ``_through_<amount>`` and over the group as ``overall_<amount>``.
+    """
+    row_count, groups = rows.groupBy(*by).count().agg(total("count"), F.count("*")).first()
+    # The square root balances the number of bounds against the rows in the ranges that are sorted.
+    ranges = min(MAX_RANGES, math.isqrt(row_count * groups))
+    ranged = _with_range(rows, [*by, *order], bounds_per_row=ranges / max(row_count, 1))
 
-    group = Window.partitionBy("_group")
+    group = Window.partitionBy(*by)
     sums = {}
     for amount in amounts:
         sums[f"_through_{amount}"] = F.sum(f"_range_{amount}").over(group.orderBy("_range"))
         sums[f"overall_{amount}"] = F.sum(f"_range_{amount}").over(group)
     offsets = (
-        ranged.groupBy("_group", "_range")
-        .agg(*(F.sum(F.zeroifnull(amount)).alias(f"_range_{amount}") for amount in amounts))
+        ranged.groupBy("_range", *by)
+        .agg(*(total(amount).alias(f"_range_{amount}") for amount in amounts))
         .withColumns(sums)
         .where(needs_range)
+        .withColumnsRenamed({name: f"_of_{name}" for name in ("_range", *by)})
     )
-    if group_count + range_count <= MAX_BROADCAST_OFFSETS:
+    if groups + ranges <= MAX_BROADCAST_OFFSETS:
         offsets = F.broadcast(offsets)
 
-    so_far = (
-        Window.partitionBy("_group", "_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_range = Window.partitionBy("_range", *by).orderBy(*order)
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     results = []
     for amount in amounts:
         before = F.col(f"_through_{amount}") - F.col(f"_range_{amount}")
         within = F.sum(F.zeroifnull(amount)).over(so_far)
         results += [(before + within).alias(f"running_{amount}"), f"overall_{amount}"]
-    return ranged.join(offsets, ["_group", "_range"]).select(*rows.columns, *results)
-
+    same_range = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in ("_range", *by)]
+    return ranged.join(offsets, same_range).select(*rows.columns, *results)
 
-def _bounds_below(key: Column, bounds: Column, expected_bounds: int) -> Column:
-    """A binary search in the sorted bounds, with room for a sample that came out large."""
-    steps = [2**power for power in range(expected_bounds.bit_length(), -1, -1)]
 
-    def search(sought: Column) -> Column:
-        def advance(below: Column, step: Column) -> Column:
-            return F.when(F.get(bounds, below + step - 1) < sought, below + step).otherwise(below)
+def _with_range(rows: DataFrame, key: Sequence[str], bounds_per_row: float) -> DataFrame:
+    """Add ``_range``: how many of the sampled bounds lie below the row's key.
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-    # The one-element array builds the key once, not in every step. A result that cannot be null
-    # keeps the join from repeating the search in a null check.
-    return F.coalesce(F.transform(F.array(key), search)[0], F.lit(0))
+    This is a binary search with one projection per step, each holding the bounds that its step
+    can meet. Unlike a loop over an array, that compiles into the stage's generated code.
+    """
+    # Parsed bounds are nullable throughout. A key of any other type would be cast in every step.
+    key_type = StructType([StructField(name, rows.schema[name].dataType) for name in key])
+    keyed = rows.withColumns({"_key": F.struct(*key).cast(key_type), "_range": F.lit(0)})
+    ordered = F.transform(F.sort_array(F.collect_list("_key")), lambda bound: F.to_json(bound))
+    bounds = keyed.sample(bounds_per_row, seed=0).agg(ordered).first()[0]
+    for power in reversed(range(len(bounds).bit_length())):
+        pivots = ",".join(bounds[2**power - 1 :: 2 ** (power + 1)])
+        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), ArrayType(key_type)), "_range")
+        is_above = (pivot < F.col("_key")).eqNullSafe(True)
+        keyed = keyed.withColumn("_range", F.col("_range") * 2 + is_above.cast("int"))
+    # Exploding a single value keeps the optimizer from copying all steps into a later condition.
+    return keyed.select(*rows.columns, F.explode(F.array("_range")).alias("_range"))
 
 
 def _first_ranks_of_tiles(size: Column, tiles: int) -> list[Column]:

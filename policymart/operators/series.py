@@ -38,25 +38,14 @@ def linear_trends(rows: DataFrame, keys: Sequence[str], amount: str, period: Per
     )
 
 
-def smooth_with_trend(
-    series: Column,
-    level_gain: Column | float,
-    trend_gain: Column | float,
-    first_trend: Column | float = 0.0,
-) -> Column:
-    """Holt's exponential smoothing, starting from the first value.
-
-    Gives the final ``level`` and ``trend``, and the absolute ``error`` of its one-step forecasts.
-    """
+def smooth_with_trend(series: Column, level_gain: float, trend_gain: float) -> Column:
+    """The final ``level`` and ``trend`` of Holt's smoothing, from the first value and no trend."""
 
-    def state(level: Column, trend: Column, error: Column) -> Column:
-        return F.struct(error.alias("error"), level.alias("level"), trend.alias("trend"))
+    def state(level: Column, trend: Column) -> Column:
+        return F.struct(level.alias("level"), trend.alias("trend"))
 
     def step(last: Column, value: Column) -> Column:
-        expected = last.level + last.trend
-        level = value * level_gain + expected * (1 - level_gain)
-        trend = (level - last.level) * trend_gain + last.trend * (1 - trend_gain)
-        return state(level, trend, last.error + F.abs(value - expected))
+        level = value * level_gain + (last.level + last.trend) * (1 - level_gain)
+        return state(level, (level - last.level) * trend_gain + last.trend * (1 - trend_gain))
 
-    start = state(series[0], F.lit(first_trend), F.lit(0.0))
-    return F.aggregate(F.slice(series, 2, F.size(series)), start, step)
+    return F.aggregate(F.slice(series, 2, F.size(series)), state(series[0], F.lit(0.0)), step)

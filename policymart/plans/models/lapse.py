@@ -7,14 +7,15 @@ from decimal import Decimal
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from policymart.codes import CHANNEL_LABELS, FLAG_SET, PERSON_SEXES, STATUS_LABELS
+from policymart.codes import CHANNEL_LABELS, FLAG_SET, STATUS_LABELS
 from policymart.config import TRAINING_MONTHS, USD_RATE
 from policymart.functions.money import total_in_soles
 from policymart.functions.months import Period, add_months
 from policymart.functions.parsing import parse_age, parse_date
+from policymart.plans.rfm.metrics import is_person
 from policymart.schemas import CUSTOMER, FLAGS, MONTH, SNAPSHOT_KEY
 from policymart.sources.scratch import materialize
 
@@ -68,18 +69,15 @@ def customer_months(
     ``lapsed`` is null where the outcome lies after the period. Each history is reduced to one row
     per key before the joins, so neither repeats nor a large account multiply anything.
     """
-    features = (_customer_features(), _policy_features(usd_rate), _flag_features())
     customers, policies, flags = (
-        rows.where(period.contains())
-        .groupBy(*SNAPSHOT_KEY)
-        .agg(*(value.cast("double").alias(name) for name, value in aggregates.items()))
-        for rows, aggregates in zip(histories, features, strict=True)
+        rows.where(period.contains()).groupBy(*SNAPSHOT_KEY) for rows in histories
     )
     in_time = Window.partitionBy(CUSTOMER).orderBy(period.position())
     is_absent = F.count("*").over(in_time.rangeBetween(LAPSE_MONTHS, LAPSE_MONTHS)) == 0
     return (
-        policies.join(customers, list(SNAPSHOT_KEY), "left")
-        .join(flags, list(SNAPSHOT_KEY), "left")
+        _policy_features(policies, usd_rate)
+        .join(_customer_features(customers), list(SNAPSHOT_KEY), "left")
+        .join(_flag_features(flags), list(SNAPSHOT_KEY), "left")
         .fillna(0.0)
         .withColumn("lapsed", F.when(period.position() < len(period) - LAPSE_MONTHS, is_absent))
     )
@@ -97,28 +95,35 @@ def lapse_backtest(histories: Sequence[DataFrame], period: Period = TRAINING_MON
     return predictions.join(stayed, CUSTOMER, "left").fillna({"lapsed": True})
 
 
-def _policy_features(usd_rate: Decimal) -> dict[str, Column]:
+def _policy_features(policies: GroupedData, usd_rate: Decimal) -> DataFrame:
     product = F.xxhash64("product_code")
-    return {
-        "log_lines": F.log(F.count("*")),
-        "log_premium": F.log1p(F.greatest(total_in_soles("premium", usd_rate), F.lit(0))),
-        "has_several_products": F.min(product) != F.max(product),
+    return _features(
+        policies,
+        log_lines=F.log(F.count("*")),
+        log_premium=F.log1p(F.greatest(total_in_soles("premium", usd_rate), F.lit(0))),
+        has_several_products=F.min(product) != F.max(product),
         **{f"channel_{code}": F.bool_or(F.col("channel_code") == code) for code in CHANNEL_LABELS},
-    }
+    )
 
 
-def _customer_features() -> dict[str, Column]:
-    age, income = F.max(parse_age("age")), F.max("income")
-    years = F.months_between(F.to_date(MONTH, "yyyyMM"), F.max(parse_date("signup_date"))) / 12
-    return {
-        "is_person": F.bool_or(F.col("sex").isin(*PERSON_SEXES)),
-        "has_income": income > 0,
-        "log_income": F.log1p(F.greatest(income, F.lit(0))),
+def _customer_features(customers: GroupedData) -> DataFrame:
+    age, income, signup = F.max(parse_age("age")), F.max("income"), F.max(parse_date("signup_date"))
+    # The difference of two yyyyMM numbers is below 100 * n just when it is under n years.
+    years = (F.col(MONTH).cast("int") - F.year(signup) * 100 - F.month(signup)) / 100
+    return _features(
+        customers,
+        is_person=F.bool_or(is_person()),
+        has_income=income > 0,
+        log_income=F.log1p(F.greatest(income, F.lit(0))),
         **{f"age_under_{step}": age.between(1, step - 1) for step in AGE_STEPS},
         **{f"tenure_under_{step}": years < step for step in TENURE_STEPS},
         **{f"status_{code}": F.bool_or(F.col("status_code") == code) for code in STATUS_LABELS},
-    }
+    )
+
+
+def _flag_features(flags: GroupedData) -> DataFrame:
+    return _features(flags, **{flag: F.bool_or(F.col(flag) == FLAG_SET) for flag in FLAGS})
 
 
-def _flag_features() -> dict[str, Column]:
-    return {flag: F.bool_or(F.col(flag) == FLAG_SET) for flag in FLAGS}
+def _features(groups: GroupedData, **aggregates: Column) -> DataFrame:
+    return groups.agg(*(value.cast("double").alias(name) for name, value in aggregates.items()))

@@ -7,7 +7,7 @@ from policymart.plans.reports import customers, sales, trends
 from policymart.plans.reports.dashboard import publish_dashboard
 from policymart.plans.rfm.mart import customer_mart
 from policymart.plans.rfm.scoring import segments
-from policymart.plans.warehouse.dimensions import create_dimensions
+from policymart.plans.warehouse.dimensions import AGENCY, CODE_DIMENSIONS, DISTRICT, PRODUCT
 from policymart.plans.warehouse.queries import warehouse_with_fact
 from policymart.plans.warehouse.star import Star
 from policymart.schemas import CUSTOMER, POLICY_FEED
@@ -93,8 +93,7 @@ def report_expiring_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ten dashboard tables from a stored warehouse, and give their control totals."""
     source = ParquetFolder(spark, data_dir)
-    warehouse = warehouse_with_fact(source)
-    create_dimensions(warehouse, source)
+    warehouse = warehouse_with_fact(source, AGENCY, DISTRICT, PRODUCT, *CODE_DIMENSIONS)
     return publish_dashboard(warehouse, Scratch(spark).path("dashboard"))
 
 

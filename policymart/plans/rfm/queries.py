@@ -8,7 +8,7 @@ from policymart.functions.money import as_doubles
 from policymart.plans.history.cleansing import reloaded_months
 from policymart.plans.rfm import jobs, mart, metrics, scoring, summaries
 from policymart.plans.rfm.scoring import METRICS, SCORED_COLUMNS
-from policymart.plans.warehouse.dimensions import CODE_DIMENSIONS, DISTRICT, create_dimensions
+from policymart.plans.warehouse.dimensions import CODE_DIMENSIONS, DISTRICT
 from policymart.plans.warehouse.fact import fact_rows
 from policymart.plans.warehouse.queries import set_up_load, warehouse_with_fact
 from policymart.plans.warehouse.star import Star
@@ -111,9 +111,7 @@ def customer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the segmentation job on a stored warehouse and read the customer mart back."""
-    source = ParquetFolder(spark, data_dir)
-    warehouse = warehouse_with_fact(source)
-    create_dimensions(warehouse, source, [DISTRICT, *CODE_DIMENSIONS])
+    warehouse = warehouse_with_fact(ParquetFolder(spark, data_dir), DISTRICT, *CODE_DIMENSIONS)
     marts = jobs.segment_customers(warehouse, AS_OF, USD_RATE, Scratch(spark).path("mart"))
     return as_doubles(marts.read(jobs.MART_TABLE))
 

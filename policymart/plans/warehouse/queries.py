@@ -5,11 +5,13 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policymart.concurrency import run_together
 from policymart.config import CALENDAR, CUT_MONTH
 from policymart.functions.money import as_doubles
 from policymart.plans.history.cleansing import reloaded_months
 from policymart.plans.history.reload import HISTORY_TABLES, control_totals, import_histories
 from policymart.plans.warehouse import dimensions, fact, star
+from policymart.plans.warehouse.dimensions import Dimension
 from policymart.plans.warehouse.refresh import load_warehouse, reload_step
 from policymart.plans.warehouse.star import Star
 from policymart.schemas import CUSTOMER_FEED, FACT_TABLE, MONTH, POLICY_FEED
@@ -113,15 +115,22 @@ def resume_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(control_totals(warehouse, [*HISTORY_TABLES, FACT_TABLE]))
 
 
-def warehouse_with_fact(source: ParquetFolder) -> Warehouse:
-    """A scratch warehouse that holds the fact of the folder's histories."""
+def warehouse_with_fact(source: ParquetFolder, *stored: Dimension) -> Warehouse:
+    """A scratch warehouse that holds the fact of the folder's histories and these dimensions."""
     warehouse = Warehouse.in_scratch(source.spark)
-    fact.store_fact(warehouse, fact.fact_rows(*read_histories(source)))
+    run_together(
+        source.spark,
+        lambda: fact.store_fact(warehouse, fact.fact_rows(*read_histories(source))),
+        lambda: dimensions.create_dimensions(warehouse, source, stored),
+    )
     return warehouse
 
 
 def set_up_load(source: ParquetFolder, feed_folder: str, location: str) -> None:
     """Lay out what a load starts from: the feeds as files and the history in a warehouse."""
-    write_feed_files(read_deliveries(source), feed_folder)
+    run_together(
+        source.spark,
+        lambda: write_feed_files(read_deliveries(source), feed_folder),
+        lambda: import_histories(source, Warehouse.at(source.spark, location)),
+    )
     write_empty_deliveries(source.spark, feed_folder)
-    import_histories(source, Warehouse.at(source.spark, location))

@@ -67,8 +67,8 @@ def in_arrival_waves(
     arrival = F.unix_micros("arrived_at")
     times = reduce(DataFrame.union, (rows.select("arrived_at") for rows in deliveries.values()))
     shares = [wave / waves for wave in range(1, waves + 1)]
-    ends = times.agg(F.percentile_approx(arrival, shares)).first()[0] or [0]
-    for after, until in pairwise([-(2**63), *sorted(set(ends))]):
+    ends = times.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+    for after, until in pairwise([-(2**63), *sorted(set(ends))[:-1], 2**63 - 1]):
         is_due = (arrival > after) & (arrival <= until)
         yield {feed: rows.where(is_due) for feed, rows in deliveries.items()}
 

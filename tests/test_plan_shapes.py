@@ -73,5 +73,5 @@ def test_nothing_goes_through_one_task_a_nested_loop_or_python(plan, name):
 def test_a_global_ranking_sends_only_the_sums_of_its_ranges_to_one_task(plan):
     text = plan("premium_concentration")
     (gathered,) = re.findall(r"Exchange SinglePartition.*\n(.*)", text)
-    assert re.search(r"HashAggregate\(keys=\[\S+ _range#\d+\]", gathered)
+    assert re.search(r"HashAggregate\(keys=\[_range#\d+\]", gathered)
     assert not re.search("NestedLoop|Cartesian|Python", text)

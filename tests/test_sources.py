@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from policymart.operators.sizing import TASK_SIZE_SETTING
@@ -213,3 +214,17 @@ def test_an_outside_table_is_recreated_and_read_once_in_ranges(spark):
         outside.recreate("staging.codes", rows, {"code": 5})
     unsorted_bounds = ["a ", "O'Ñ€", "b"]
     assert bag(outside.read_in_ranges("staging.codes", "code", unsorted_bounds)) == bag(rows)
+
+
+def test_an_outside_table_is_loaded_anew_if_a_task_committed_twice(spark, monkeypatch):
+    outside, write, repeats = JdbcDatabase.from_session(spark), DataFrameWriter.jdbc, ["append"]
+
+    def write_and_repeat_once(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if repeats:
+            write(writer, url, table, repeats.pop(), properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_and_repeat_once)
+    rows = literal_table(spark, zip("ab"), "code string")
+    outside.recreate("staging.codes", rows, {"code": 1})
+    assert bag(outside.read("staging.codes")) == bag(rows)
