@@ -11,6 +11,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep a sketch per product and channel in memory; past this many, a task sorts its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # One load generates more classes than the default of 100, and would compile them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
