@@ -7,14 +7,18 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import policymart
+from policymart import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def find_queries() -> dict[str, Query]:
-    """Every public function of ``(spark, data_dir)`` that a ``queries`` module defines."""
-    found = pkgutil.walk_packages(policymart.__path__, "policymart.")
+    """Every public function of ``(spark, data_dir)`` in the insurance jobs' ``queries`` modules."""
+    found = [
+        module
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
     modules = [import_module(module.name) for module in found if module.name.endswith(".queries")]
     return {
         name: function
