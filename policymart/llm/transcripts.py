@@ -60,24 +60,13 @@ class TranscriptModel:
         self._first, self._moves = _log_shares(first.T)[0], _log_shares(moves)
         self._emissions = [_log_shares(table).T for table in emissions]
 
-    def likeliest_states(self, features: np.ndarray) -> list[int]:
-        """The Viterbi path through one or more lines. Ties go to the lower state."""
-        fits = sum(table[values] for table, values in zip(self._emissions, features.T))
-        scores, origins = self._first + fits[0], np.zeros(fits.shape, np.int8)
-        for line in range(1, len(fits)):
-            arrivals = scores[:, None] + self._moves
-            origins[line], scores = arrivals.argmax(axis=0), arrivals.max(axis=0) + fits[line]
-        path = [int(scores.argmax())]
-        for origin in origins[:0:-1]:
-            path.append(int(origin[path[-1]]))
-        return path[::-1]
-
     def turns(self, transcript: str | None) -> list[tuple[str, str]]:
         """The role and text of each turn, without its marker and the white space around it."""
         lines = _LINE_BREAK.split((transcript or "").strip())
         if lines == [""]:
             return []
-        states = self.likeliest_states(line_features(lines))
+        fits = sum(table[values] for table, values in zip(self._emissions, line_features(lines).T))
+        states = viterbi(self._first, self._moves, fits)
         openings = [line for line, state in enumerate(states) if state < len(ROLES)]
         turns = []
         for start, end in pairwise([*openings, len(lines)]):
@@ -87,6 +76,21 @@ class TranscriptModel:
         return turns
 
 
+def viterbi(first: np.ndarray, moves: np.ndarray, fits: np.ndarray) -> list[int]:
+    """The likeliest states, from log probabilities of starting, of moving on and of each line.
+
+    Ties go to the lower state.
+    """
+    scores, origins = first + fits[0], np.zeros(fits.shape, np.int8)
+    for line in range(1, len(fits)):
+        arrivals = scores[:, None] + moves
+        origins[line], scores = arrivals.argmax(axis=0), arrivals.max(axis=0) + fits[line]
+    path = [int(scores.argmax())]
+    for origin in origins[:0:-1]:
+        path.append(int(origin[path[-1]]))
+    return path[::-1]
+
+
 def line_features(lines: Sequence[str]) -> np.ndarray:
     """A row of feature values for each line. The first marker sets the transcript's style."""
     rows, strangers, style, before = [], {}, None, 0
