@@ -8,8 +8,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policymart.concurrency import for_each
 from policymart.functions.text import encode_cp1252
-from policymart.operators.sizing import rows_per_task
 from policymart.schemas import FEEDS, FIELD_SEPARATOR, INPUT_SCHEMAS, Feed
 from policymart.sources.feed_files import join_fields, list_feed_files
 from policymart.sources.filesystem import hadoop_path, list_folder, place_file
@@ -36,18 +36,16 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
             .options(maxRecordsPerFile=0)
             .text(parts, compression="none", lineSep="\r\n")
         )
-        for entry in list_folder(spark, parts):
-            if not entry.is_file:
-                source = _only_part(spark, f"{parts}/{entry.name}")
-                target = _inside(folder, unquote(entry.name.partition("=")[2]))
-                place_file(spark, source, target)
 
+        def place(written: str) -> None:
+            target = _inside(folder, unquote(written.partition("=")[2]))
+            place_file(spark, _only_part(spark, f"{parts}/{written}"), target)
 
-def write_feed_files(deliveries: Mapping[Feed, DataFrame], folder: str) -> None:
-    """Write feed rows as the files named by their ``file_name``, each with a header line.
+        for_each(spark, (it.name for it in list_folder(spark, parts) if not it.is_file), place)
 
-    A file has one writer, so one that is too long for a task continues in numbered volumes.
-    """
+
+def write_feed_files(deliveries: Mapping[Feed, DataFrame], folder: str) -> None:
+    """Write feed rows as the files named by their ``file_name``, each with a header line."""
     lines = [_feed_lines(rows, feed) for feed, rows in deliveries.items()]
     write_line_files(reduce(DataFrame.unionByName, lines), folder)
 
@@ -63,24 +61,22 @@ def write_empty_deliveries(spark: SparkSession, folder: str) -> None:
 def in_arrival_waves(
     deliveries: Mapping[Feed, DataFrame], waves: int
 ) -> Iterator[dict[Feed, DataFrame]]:
-    """Split feed rows by ``arrived_at`` into waves of similar size. A file stays in one wave."""
+    """Split feed rows into waves with equally many times of arrival. A file stays in one wave.
+
+    There are fewer than ``waves`` only if there are fewer such times, however large a file is.
+    """
     arrival = F.unix_micros("arrived_at")
     times = reduce(DataFrame.union, (rows.select("arrived_at") for rows in deliveries.values()))
     shares = [wave / waves for wave in range(1, waves + 1)]
-    ends = times.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+    ends = times.distinct().agg(F.percentile_approx(arrival, shares)).first()[0] or []
     for after, until in pairwise([-(2**63), *sorted(set(ends))[:-1], 2**63 - 1]):
         is_due = (arrival > after) & (arrival <= until)
         yield {feed: rows.where(is_due) for feed, rows in deliveries.items()}
 
 
 def _feed_lines(rows: DataFrame, feed: Feed) -> DataFrame:
-    volume = F.floor(F.col("line_no") / rows_per_task(rows.sparkSession))
-    numbered = F.concat_ws(".", "file_name", volume.cast("string"), F.lit("csv"))
-    body = rows.select(
-        F.when(volume > 0, numbered).otherwise(F.col("file_name")).alias("file_path"),
-        "line_no",
-        join_fields(feed).alias("line_text"),
-    )
+    body = rows.select("file_name", "line_no", join_fields(feed))
+    body = body.toDF("file_path", "line_no", "line_text")
     # Headers have no line number, which sorts first.
     headers = body.select("file_path").distinct().withColumn("line_text", F.lit(_header(feed)))
     return body.unionByName(headers, allowMissingColumns=True)
