@@ -14,7 +14,7 @@ Centre = tuple[float, ...]
 
 # Steps end once fewer than this share of the points are nearer to another cluster's mean.
 SETTLED_SHARE = 0.005
-MAX_STEPS = 100
+MAX_STEPS = 1000
 
 # Coordinates are added up as whole multiples of one over this.
 _UNITS = 2**36
@@ -26,18 +26,21 @@ def k_means(
     """Refine the grouping ``start`` into clusters. Features should be standardised.
 
     Returns an expression for each point's cluster and the mean of every cluster. There are fewer
-    than ``clusters`` only if there are fewer distinct points.
+    than ``clusters`` only if there are fewer distinct points. Clusters that have not settled after
+    ``MAX_STEPS`` are an error.
     """
     assignment = F.lit(0)
     means, _ = _group_means(points, features, start, previous=F.lit(None))
-    for _ in range(MAX_STEPS if means else 0):
+    if not means:
+        return assignment, means
+    for _ in range(MAX_STEPS):
         centres = _fill_up(points, features, list(dict.fromkeys(means.values())), clusters)
         nearest = _nearest(features, centres)
         next_means, moved_share = _group_means(points, features, nearest, previous=assignment)
         if moved_share < SETTLED_SHARE and len(means) == len(centres):
-            break
+            return assignment, means
         assignment, means = nearest, next_means
-    return assignment, means
+    raise RuntimeError(f"the clusters have not settled after {MAX_STEPS} steps")
 
 
 def squared_distance(features: Sequence[str], centre: Centre | Column) -> Column:
