@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policymart.operators.sizing import estimated_bytes, rows_per_task, scanned_bytes, scanned_rows
+from policymart.concurrency import for_each
+from policymart.operators.sizing import estimated_bytes, rows_per_task, scanned_bytes
 
 # This is a size on disk. In memory the same rows take many times more.
 BROADCAST_BYTES = 8 * 2**20
@@ -20,6 +21,7 @@ MAX_HOT_KEYS = 50_000
 _FEW_TASKS = 3
 
 _SAMPLED_ROWS_PER_SLICE = 50
+_KEY_SLOTS = 2**22
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -38,12 +40,14 @@ class JoinSide:
 
     ``spread`` is a whole number that scatters a hot key's rows and is the same when a task is
     retried. The default, the input partition, also separates identical rows. Hot keys are looked
-    for in ``counted_on`` if given, which spares computing ``rows`` twice.
+    for in ``counted_on`` if given, which spares computing ``rows`` twice, and not at all in a side
+    that ``is_unique`` on the keys.
     """
 
     rows: DataFrame
     spread: Column | None = None
     counted_on: DataFrame | None = None
+    is_unique: bool = False
 
 
 def join_splitting_hot_keys(sides: Sequence[JoinSide], keys: Sequence[str]) -> DataFrame:
@@ -61,6 +65,24 @@ def join_splitting_hot_keys(sides: Sequence[JoinSide], keys: Sequence[str]) -> D
     return _join_all(sliced, [*keys, "_slice"]).drop("_slice")
 
 
+def rows_with_keys(side: JoinSide, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is one of ``wanted``, which lists each key once, with no hot task."""
+    if is_small(wanted):
+        return side.rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return join_splitting_hot_keys([side, JoinSide(wanted, is_unique=True)], wanted.columns)
+
+
+def prefilter_by_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is one of ``wanted``, and perhaps others, without shuffling any.
+
+    Only the keys' hash slots are broadcast, and there is a fixed number of those. The share of
+    other rows that get through is the share of slots in use.
+    """
+    slot = F.pmod(F.hash(*wanted.columns), F.lit(_KEY_SLOTS))
+    used = wanted.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(used), slot == F.col("_slot"), "left_semi")
+
+
 def _join_all(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return reduce(lambda left, right: left.join(right, list(keys)), tables)
 
@@ -70,11 +92,13 @@ def _find_hot_keys(sides: Sequence[JoinSide], keys: Sequence[str]) -> DataFrame
     spark = sides[0].rows.sparkSession
     slice_rows = rows_per_task(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
-    inputs = (side.rows if side.counted_on is None else side.counted_on for side in sides)
+    inputs = [side.rows if side.counted_on is None else side.counted_on for side in sides]
+    searched = [number for number, side in enumerate(sides) if not side.is_unique]
+    counts = for_each(spark, searched, lambda number: inputs[number].count())
     samples = [
-        rows.select(*keys, F.lit(number).alias("_side")).sample(fraction, seed=number)
-        for number, rows in enumerate(inputs)
-        if scanned_rows(rows) > _FEW_TASKS * slice_rows
+        inputs[number].select(*keys, F.lit(number).alias("_side")).sample(fraction, seed=number)
+        for number, count in zip(searched, counts, strict=True)
+        if count > _FEW_TASKS * slice_rows
     ]
     if not samples:
         return None

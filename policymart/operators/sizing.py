@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
-# What a row of these tables takes in a shuffle and in a Parquet file, roughly.
+# What a row of these tables takes in a shuffle, roughly.
 _SHUFFLED_ROW_BYTES = 128
-_STORED_ROW_BYTES = 10
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows that fill a shuffle partition of the size that the session aims for."""
+def bytes_per_task(spark: SparkSession) -> int:
+    """The size of a shuffle partition that the session aims for."""
     parse_size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    return max(parse_size(spark.conf.get(TASK_SIZE_SETTING)) // _SHUFFLED_ROW_BYTES, 1)
+    return parse_size(spark.conf.get(TASK_SIZE_SETTING))
 
 
-def scanned_rows(rows: DataFrame) -> int:
-    """Roughly how many rows are read to compute these."""
-    return scanned_bytes(rows) // _STORED_ROW_BYTES
+def rows_per_task(spark: SparkSession) -> int:
+    """The number of rows that fill such a partition."""
+    return max(bytes_per_task(spark) // _SHUFFLED_ROW_BYTES, 1)
 
 
 def scanned_bytes(rows: DataFrame) -> int:
