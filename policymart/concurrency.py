@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,10 +20,13 @@ def for_each(
     """Run ``action`` on every item concurrently and return the results in order.
 
     All actions finish before the first failure is raised, so none is left writing in the
-    background. They inherit the caller's job group and can be cancelled with it.
+    background. They inherit the caller's context and job group, and can be cancelled with it.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in futures]
 
 

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,24 +12,34 @@ from policymart.sources.filesystem import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+# What is left to do for each scratch folder in use, by the folder's unique name.
+_releases: dict[str, ExitStack] = {}
+
 
 class Scratch:
     """A new, uniquely named folder inside the one that ``spark.checkpoint.dir`` names.
 
-    The folder is removed at the end of a ``with`` block. Without one it lasts until the
-    application ends, so that lazy results built on it stay readable.
+    The folder is removed at the end of a ``with`` block. Without one it lasts until the enclosing
+    ``scratch_scope`` or else the application ends, so that lazy results built on it stay readable.
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._folder = f"{shared_folder(spark)}/policymart-{uuid.uuid4().hex}"
+        self._name = f"policymart-{uuid.uuid4().hex}"
+        self._folder = f"{shared_folder(spark)}/{self._name}"
         self._system, self._location = hadoop_path(spark, self._folder)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
+        _releases[self._name] = ExitStack()
+        if scope := _scope.get():
+            scope.enter_context(self)
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_) -> None:
+        _releases.pop(self._name, ExitStack()).close()
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
 
@@ -41,8 +54,26 @@ class Scratch:
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release every scratch folder and scratch database that a ``with`` block makes, at its end.
+
+    Use up the results within the block. This keeps a long-lived application from piling them up.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def on_release(path: str, action: Callable[[], object]) -> None:
+    """If the path lies in a scratch folder, run ``action`` just before that folder is removed."""
+    for name in path.split("/"):
+        if release := _releases.get(name):
+            release.callback(action)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """``Scratch.materialize`` for rows that must stay readable until the application ends."""
+    """``Scratch.materialize`` for rows that must stay readable after the caller has returned."""
     return Scratch(rows.sparkSession).materialize(rows)
 
 
