@@ -3,9 +3,10 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policymart.functions.parsing import is_valid_month
 from policymart.schemas import MONTH
 
 
@@ -50,6 +51,11 @@ class Period:
         """The ``count`` months right after this period."""
         return Period(add_months(self.last, 1), add_months(self.last, count))
 
+    def reaching_back(self, rows: DataFrame) -> "Period":
+        """The period extended back to the first valid month that the rows have."""
+        first = rows.where(is_valid_month(MONTH)).agg(F.min(MONTH)).first()[0]
+        return Period(min(first or self.first, self.first), self.last)
+
     def contains(self, column: str = MONTH) -> Column:
         """Whether the column holds one of the months. As a filter it prunes partitions."""
         return F.col(column).isin(self.months)

@@ -86,7 +86,7 @@ def customer_months(
 def lapse_backtest(histories: Sequence[DataFrame], period: Period = TRAINING_MONTHS) -> DataFrame:
     """For each customer of the period's last month: their chance of lapsing, and if they did."""
     _, policies, _ = histories
-    rows = materialize(customer_months(histories, period))
+    rows = materialize(customer_months(histories, period.reaching_back(policies)))
     predictions = rows.where(F.col(MONTH) == period.last).select(
         CUSTOMER, LapseModel.fit(rows).probability().alias("lapse_probability")
     )

@@ -8,14 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policymart.config import CLOSED_MONTHS, USD_RATE
-from policymart.functions.money import ratio, total, total_in_soles
+from policymart.functions.money import total, total_in_soles
 from policymart.functions.months import Period
+from policymart.functions.parsing import is_valid_month
+from policymart.operators.aggregates import last_per_key, union_all
+from policymart.operators.joins import broadcast_if_small
 from policymart.plans.models.lapse import LAPSE_MONTHS, LapseModel, customer_months
 from policymart.schemas import CUSTOMER, MONTH, SNAPSHOT_KEY
-from policymart.sources.scratch import Scratch
+from policymart.sources.scratch import Scratch, materialize
 
 _AMOUNTS = ("premium", "commission")
 
+# Pauses of this many months and more share one rate of return.
+_LONG_PAUSE = 6
+
 
 @dataclass(frozen=True)
 class Valuation:
@@ -35,87 +41,146 @@ def lifetime_values(
     valuation: Valuation = STANDARD_VALUATION,
     usd_rate: Decimal = USD_RATE,
 ) -> DataFrame:
-    """The discounted future premium and commission, in soles, of every customer of the period.
+    """The discounted future premium and commission, in soles, of every customer in any history.
+
+    Everything is learned from all months up to the period's last. An active customer goes on
+    paying the usual amounts of their products, and stays from month to month with the chance that
+    the lapse model gives. They add to those amounts as holders of the same products have done.
 
-    An active customer goes on paying the usual amounts of the products that they hold, adds to
-    them at the rate at which customers have bought further products, and stays from month to month
-    with the chance that the lapse model gives. A customer who has left is worth 0.
+    A customer who has paused comes back with the ``return_probability`` seen after a pause of that
+    length, and is then an average stayer with the products last held. One who first appears after
+    the period is such a stayer too. One who never held a policy is worth 0.
 
     ``loyalty_budget`` is the spending that breaks even: the commission that would be lost to a
     lapse in the coming quarter, times the share of lapses that an offer prevents.
     """
     _, policies, _ = histories
-    scratch = Scratch(policies.sparkSession)
+    scratch, period = Scratch(policies.sparkSession), period.reaching_back(policies)
     features = scratch.materialize(customer_months(histories, period, usd_rate))
     risks = features.where(F.col(MONTH) == period.last).select(
         CUSTOMER, LapseModel.fit(features).probability().alias("lapse_probability")
     )
-    accounts = scratch.materialize(_accounts(policies, period, usd_rate))
-    growth = accounts.agg(
-        *(F.zeroifnull(ratio(F.sum(f"added_{name}"), F.sum("later_months"))) for name in _AMOUNTS)
-    ).first()
+    mean_risk = risks.agg(F.round(F.avg("lapse_probability"), 9)).first()[0]
+    holdings = scratch.materialize(_holdings(policies, period.last, usd_rate))
 
-    staying = F.pow(1 - F.coalesce("lapse_probability", F.lit(1.0)), 1 / LAPSE_MONTHS)
+    lapsing = F.coalesce("lapse_probability", F.lit(mean_risk), F.lit(1.0))
+    staying = F.pow(1 - lapsing, 1 / LAPSE_MONTHS)
     discounted = staying / (1 + valuation.annual_discount_rate) ** (1 / 12)
     level, rising = _annuities(discounted, valuation.horizon_months)
+    is_active = F.col("paused_months").eqNullSafe(0)
+    pause = F.least("paused_months", F.lit(_LONG_PAUSE))
+    returning = F.when(F.col("paused_months") > 0, F.lit(_return_rates(holdings))[pause - 1])
+    present = F.when(is_active, 1.0).otherwise(F.zeroifnull(returning))
     premium, commission = (
-        F.col(f"monthly_{name}").cast("double") * level + rising * added
-        for name, added in zip(_AMOUNTS, growth, strict=True)
+        present * (F.col(f"monthly_{name}") * level + F.col(f"growth_{name}") * rising)
+        for name in _AMOUNTS
     )
     at_risk = commission * F.zeroifnull("lapse_probability")
+    customers = union_all(rows.select(CUSTOMER) for rows in histories).distinct()
+    amounts = [f"{kind}_{name}" for kind in ("monthly", "growth") for name in _AMOUNTS]
+    accounts = customers.join(_accounts(holdings), CUSTOMER, "left").fillna(0, amounts)
     return accounts.join(risks, CUSTOMER, "left").select(
         CUSTOMER,
-        F.isnotnull("lapse_probability").alias("is_active"),
+        is_active.alias("is_active"),
         "monthly_premium",
         "monthly_commission",
         "lapse_probability",
-        _annuities(staying, valuation.horizon_months)[0].alias("expected_months"),
+        returning.alias("return_probability"),
+        (present * _annuities(staying, valuation.horizon_months)[0]).alias("expected_months"),
         F.round(premium, 2).alias("future_premium"),
-        F.round(rising * growth[0], 2).alias("cross_sell_premium"),
+        F.round(present * F.col("growth_premium") * rising, 2).alias("cross_sell_premium"),
         F.round(commission, 2).alias("future_commission"),
         F.round(at_risk * valuation.lapses_prevented, 2).alias("loyalty_budget"),
     )
 
 
-def _accounts(policies: DataFrame, period: Period, usd_rate: Decimal) -> DataFrame:
-    """Per customer: the monthly amounts of the products held at the end, the part of them that was
-    added after the customer's first month, and the number of those ``later_months``.
+def _holdings(policies: DataFrame, last_month: str, usd_rate: Decimal) -> DataFrame:
+    """Per customer and month: the ``products`` held, their usual amounts, and what was added next.
 
-    A product's usual amount is the middle one of its last three months, which a single mistyped
-    line doesn't move.
+    ``month_no`` is 0 in the last month. A product's usual amount is the middle one of its last
+    three months, which a single mistyped line doesn't move. The ``next_`` amounts are those of
+    products that the customer first held a month later; null if they were not seen then.
     """
-    in_time = Window.partitionBy(CUSTOMER, "product_code").orderBy("position")
+
+    def month_no(month: Column) -> Column:
+        return month.substr(1, 4).cast("int") * 12 + month.substr(5, 2).cast("int")
 
     def usual(name: str) -> Column:
-        months = (F.coalesce(F.lag(name, back).over(in_time), F.col(name)) for back in (1, 2))
+        months = (F.coalesce(F.lag(name, back).over(of_product), F.col(name)) for back in (1, 2))
         return F.greatest(F.sort_array(F.array(name, *months))[1], F.lit(0))
 
-    is_current = F.col("position") == len(period) - 1
-    is_added = F.col("first") > F.col("joined")
+    of_product = Window.partitionBy(CUSTOMER, "product_code").orderBy("month_no")
+    of_customer = Window.partitionBy(CUSTOMER).orderBy("month_no")
+    goes_on = (F.lead("month_no").over(of_customer) == F.col("month_no") + 1) & (
+        F.col("month_no") < 0
+    )
     return (
-        policies.where(period.contains())
+        policies.where(is_valid_month(MONTH))
         .groupBy(*SNAPSHOT_KEY, "product_code")
         .agg(*(total_in_soles(name, usd_rate).alias(name) for name in _AMOUNTS))
         # At most one row per product and month is left of a customer, so they can lie together.
         .repartition(CUSTOMER)
-        .withColumn("position", period.position())
+        .withColumn("month_no", month_no(F.col(MONTH)) - month_no(F.lit(last_month)))
+        .withColumn("is_new", F.row_number().over(of_product) == 1)
         .withColumns({name: usual(name) for name in _AMOUNTS})
-        .groupBy(CUSTOMER, "product_code")
+        .groupBy(CUSTOMER, "month_no")
         .agg(
-            F.min("position").alias("first"),
-            F.max("position").alias("last"),
-            *(F.sum(F.when(is_current, F.col(name))).alias(name) for name in _AMOUNTS),
-        )
-        .withColumn("joined", F.min("first").over(Window.partitionBy(CUSTOMER)))
-        .groupBy(CUSTOMER)
-        .agg(
-            (F.max("last") - F.min("first")).alias("later_months"),
+            F.collect_set("product_code").alias("products"),
             *(total(name).alias(f"monthly_{name}") for name in _AMOUNTS),
-            *(total(F.when(is_added, F.col(name))).alias(f"added_{name}") for name in _AMOUNTS),
+            *(total(F.when(F.col("is_new"), F.col(name))).alias(name) for name in _AMOUNTS),
+        )
+        .withColumns(
+            {f"next_{name}": F.when(goes_on, F.lead(name).over(of_customer)) for name in _AMOUNTS}
         )
     )
 
 
+def _accounts(holdings: DataFrame) -> DataFrame:
+    """Per customer: their ``paused_months``, and the monthly amounts and growth of their products.
+
+    Those are the products of their last month up to month 0, or else of their first month after
+    it. Growth is what the holders of each product added in an average month, averaged over them.
+    """
+    growth = (
+        holdings.withColumn("product_code", F.explode("products"))
+        .groupBy("product_code")
+        .agg(*(F.avg(f"next_{name}").alias(f"growth_{name}") for name in _AMOUNTS))
+    )
+    monthly = [f"monthly_{name}" for name in _AMOUNTS]
+    ranked = holdings.select(
+        CUSTOMER,
+        (F.col("month_no") <= 0).alias("is_known"),
+        (-F.abs("month_no")).alias("nearness"),
+        F.greatest(-F.col("month_no"), F.lit(0)).alias("paused_months"),
+        "products",
+        *monthly,
+    )
+    return (
+        last_per_key(ranked, [CUSTOMER], ["is_known", "nearness"])
+        .withColumn("product_code", F.explode_outer("products"))
+        .join(broadcast_if_small(materialize(growth)), "product_code", "left")
+        .groupBy(CUSTOMER, "paused_months", *monthly)
+        .agg(*(F.avg(f"growth_{name}").alias(f"growth_{name}") for name in _AMOUNTS))
+    )
+
+
+def _return_rates(holdings: DataFrame) -> list[float]:
+    """After 1, 2, ... months of pause, the share of customers who held a policy a quarter later."""
+    months, then = F.col("months"), F.col("then")
+    last_seen = F.array_max(F.filter(months, lambda month: month <= then))
+    rates = (
+        holdings.where("month_no <= 0")
+        .groupBy(CUSTOMER)
+        .agg(F.collect_set("month_no").alias("months"))
+        .where(F.array_min(months) < -LAPSE_MONTHS)
+        .withColumn("then", F.explode(F.sequence(F.array_min(months), F.lit(-LAPSE_MONTHS))))
+        .groupBy(F.least(then - last_seen, F.lit(_LONG_PAUSE)).alias("pause"))
+        .agg(F.avg(F.array_contains(months, then + LAPSE_MONTHS).cast("int")))
+    )
+    by_pause = dict(rates.collect())
+    return [by_pause.get(pause, 0.0) for pause in range(1, _LONG_PAUSE + 1)]
+
+
 def _annuities(factor: Column, months: int) -> tuple[Column, Column]:
     """The sums of ``factor**t`` and of ``t * factor**t`` for t from 1 to ``months``."""
     # The closed forms divide by 1 - factor, so a factor of 1 is moved a hair below it.

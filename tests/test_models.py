@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from policymart.config import CLOSED_MONTHS, TRAINING_MONTHS
 from policymart.definitions import sql_definition
+from policymart.operators import clustering
 from policymart.plans.models import queries
 from policymart.plans.models.forecast import premium_backtest
 from policymart.plans.models.lapse import lapse_backtest
@@ -149,12 +150,15 @@ def test_one_mistyped_month_does_not_bend_the_forecast(spark):
 def test_lifetime_value_foretells_the_held_out_quarter(spark, large_dir):
     histories = read_histories(ParquetFolder(spark, large_dir))
     next_quarter = Valuation(horizon_months=3, annual_discount_rate=0.0)
-    rows = lifetime_values(histories, TRAINING_MONTHS, next_quarter).collect()
+    rows = lifetime_values([*map(without_the_future, histories)], TRAINING_MONTHS, next_quarter).collect()
     paid = premium_by("customer_id", large_dir, "201010", "201012")
     expected = np.array([row.future_premium for row in rows])
     actual = np.array([paid[row[:1]] for row in rows])
     assert expected.sum() == pytest.approx(actual.sum(), rel=0.03)
     assert np.abs(expected - actual).sum() < 0.2 * actual.sum()
+    last_month = premium_by("customer_id", large_dir, "201009", "201009")
+    carried_forward = np.array([3 * last_month[row[:1]] for row in rows])
+    assert np.square(expected - actual).sum() < np.square(carried_forward - actual).sum()
 
 
 def test_lifetime_value_is_a_discounted_sum_over_the_months_survived(spark):
@@ -165,8 +169,35 @@ def test_lifetime_value_is_a_discounted_sum_over_the_months_survived(spark):
     histories = [history(spark, feed, *loyal, *added, *gone) for feed in FEEDS]
     active, lapsed = sorted(lifetime_values(histories).collect())
 
-    staying, growth = (1 - active.lapse_probability) ** (1 / 3), 24 / (11 + 1)
+    staying, growth = (1 - active.lapse_probability) ** (1 / 3), (24 / (11 + 1) + 0 / 2) / 2
     by_month = (staying**t * (124 + growth * t) / 1.1 ** (t / 12) for t in range(1, 61))
     assert active.future_premium == pytest.approx(sum(by_month), abs=0.01)
     assert 0 < active.loyalty_budget < active.future_commission < active.future_premium
     assert (lapsed.is_active, lapsed.future_premium, lapsed.loyalty_budget) == (False, 0, 0)
+
+
+def test_lifetime_value_covers_paused_new_and_uninsured_customers(spark):
+    def holding(customer, product, months):
+        return [{"customer_id": customer, "product_code": product, MONTH: it} for it in months]
+
+    months = CLOSED_MONTHS.months
+    rows = [
+        *holding("back", "0001", months[:3] + months[4:]),
+        *holding("back", "0003", months[8:]),
+        *holding("grower", "0001", months),
+        *holding("new", "0002", ["201101"]),
+        *holding("paused", "0002", ["200912", *months[:-1]]),
+        *holding("steady", "0002", months),
+    ]
+    customers = history(spark, FEEDS[0], *rows, {"customer_id": "uninsured"})
+    histories = [customers, *(history(spark, feed, *rows) for feed in FEEDS[1:])]
+    _, grower, new, paused, steady, uninsured = sorted(lifetime_values(histories).collect())
+    assert grower.cross_sell_premium > steady.cross_sell_premium == 0
+    assert new.is_active and new.future_premium > 0 == uninsured.future_premium
+    assert not paused.is_active and paused.return_probability == 1 and paused.future_premium > 0
+
+
+def test_unsettled_clusters_are_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_STEPS", 2)
+    with pytest.raises(RuntimeError, match="not settled"):
+        clustering.k_means(spark.range(1000), ["id"], 2, start=F.col("id") > 0)
