@@ -11,15 +11,24 @@ from pyspark.sql import SparkSession
 from policymart.catalogue import find_queries
 from policymart.config import AS_OF, CALENDAR, CLOSED_MONTHS, USD_RATE
 from policymart.functions.months import Period, checked_month
-from policymart.plans.history.reload import control_totals, import_histories
+from policymart.plans.history.reload import HISTORY_TABLES, control_totals, import_histories
+from policymart.plans.quality.checks import publication_summary, publish_checked
 from policymart.plans.reports.dashboard import publish_dashboard
 from policymart.plans.rfm.jobs import SUMMARY_TABLES, daily_run, segment_customers
+from policymart.plans.rfm.restatement import RESTATED_TABLE, restate
 from policymart.plans.warehouse.dimensions import add_missing_members, refresh_dimensions
-from policymart.plans.warehouse.fact import refresh_fact_months
-from policymart.plans.warehouse.refresh import load_warehouse
+from policymart.plans.warehouse.fact import fact_rows, statements
+from policymart.plans.warehouse.masters import update_master_dimensions
+from policymart.plans.warehouse.refresh import build_warehouse, catch_up_fact, load_warehouse
+from policymart.plans.warehouse.star import Star
+from policymart.plans.warehouse.transfer import transfer_totals
+from policymart.schemas import CUSTOMER, FEEDS, MASTER_SCHEMAS
 from policymart.session import build_session
 from policymart.sources.database import Database
-from policymart.sources.tables import ParquetFolder, read_histories
+from policymart.sources.feed_files import read_feed
+from policymart.sources.jdbc import JdbcDatabase, JdbcSource
+from policymart.sources.scratch import scratch_scope
+from policymart.sources.tables import ParquetFolder, literal_table, read_histories
 from policymart.sources.warehouse import Warehouse
 from policymart.streaming.ingest import ingest_files
 
@@ -34,7 +43,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     # Stored tables must be found again by the next run, which takes a persistent catalog.
     catalog = "in-memory" if options.run is _query else "hive"
     settings = {"spark.sql.catalogImplementation": catalog}
-    options.run(spark or build_session(f"policymart {options.command}", settings=settings), options)
+    spark = spark or build_session(f"policymart {options.command}", settings=settings)
+    with scratch_scope():
+        options.run(spark, options)
 
 
 def _import_history(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -44,6 +55,14 @@ def _import_history(spark: SparkSession, options: argparse.Namespace) -> None:
     control_totals(warehouse).orderBy("table_name", "snapshot_month").show(_SHOWN_ROWS)
 
 
+def _import_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build the warehouse from the outside database that spark.policymart.jdbc.url names."""
+    names = {table: f"{options.schema}.{table}" for table in (*HISTORY_TABLES, *MASTER_SCHEMAS)}
+    source = JdbcSource(JdbcDatabase.from_session(spark), names, options.calendar)
+    warehouse = build_warehouse(source, options.warehouse, options.calendar)
+    transfer_totals(warehouse).orderBy("table_name", "snapshot_month").show(_SHOWN_ROWS)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reload history from feed files and rebuild the star schema."""
     load_warehouse(
@@ -64,11 +83,40 @@ def _dimensions(spark: SparkSession, options: argparse.Namespace) -> None:
     add_missing_members(warehouse, histories=warehouse, masters=masters).show(_SHOWN_ROWS)
 
 
+def _masters(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the master dimensions with a later delivery, but for members that the fact uses."""
+    warehouse = Warehouse.at(spark, options.warehouse)
+    members = update_master_dimensions(warehouse, ParquetFolder(spark, options.masters))
+    members.groupBy("dimension_name", "change_kind").count().orderBy(1, 2).show(_SHOWN_ROWS)
+
+
+def _publish_checked(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the fact with only the rows that pass every rule, and hold the others back."""
+    warehouse = Warehouse.at(spark, options.warehouse)
+    publish_checked(warehouse, Star.stored(warehouse, fact_rows(*read_histories(warehouse))))
+    publication_summary(warehouse).orderBy(1).show(_SHOWN_ROWS)
+
+
+def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the feed files' rows from before the cut month, and list whose figures change."""
+    warehouse = Warehouse.at(spark, options.warehouse)
+    deliveries = {feed: read_feed(spark, options.feeds, feed) for feed in FEEDS}
+    restate(warehouse, deliveries, options.cut_month, options.as_of, options.usd_rate)
+    warehouse.read(RESTATED_TABLE).show(_SHOWN_ROWS)
+
+
+def _statement(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show some customers' premiums month by month."""
+    customers = literal_table(spark, zip(options.customers), f"{CUSTOMER} string")
+    months = statements(Warehouse.at(spark, options.warehouse), customers, options.usd_rate)
+    months.orderBy(1, 2).show(_SHOWN_ROWS * len(options.customers))
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load only new feed files, then rebuild the fact from the cut month on."""
+    """Load only new feed files, then rebuild the fact months that they changed."""
     warehouse = Warehouse.at(spark, options.warehouse)
     ingest_files(warehouse, options.feeds, options.checkpoint, options.cut_month)
-    refresh_fact_months(warehouse, read_histories(warehouse), options.cut_month)
+    catch_up_fact(warehouse)
 
 
 def _segment(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -87,6 +135,7 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         ParquetFolder(spark, options.masters),
         options.calendar,
+        options.strict,
     )
     _show_summaries(marts)
 
@@ -130,17 +179,24 @@ _OPTIONS = {
     "usd-rate": {"type": Decimal, "default": USD_RATE, "help": "default: %(default)s"},
     "calendar": {"type": _period, "default": CALENDAR, "metavar": "yyyyMM-yyyyMM"},
     "closed-months": {"type": _period, "default": CLOSED_MONTHS, "metavar": "yyyyMM-yyyyMM"},
-    "strict": {"action": "store_true", "help": "fail on a rejected line, don't quarantine it"},
+    "strict": {"action": "store_true", "help": "refuse a delivery with any bad line or fact row"},
+    "schema": {"required": True, "help": "schema of the histories and masters in that database"},
+    "customers": {"required": True, "nargs": "+", "metavar": "ID"},
     "save": {"help": "new folder for the whole result as Parquet; default: show its first rows"},
 }
 
 _COMMANDS = {
     "import-history": (_import_history, "inputs warehouse"),
+    "import-database": (_import_database, "schema warehouse calendar"),
     "load": (_load, "feeds cut-month warehouse masters calendar strict"),
     "dimensions": (_dimensions, "warehouse masters calendar"),
+    "masters": (_masters, "warehouse masters"),
+    "publish-checked": (_publish_checked, "warehouse"),
+    "restate": (_restate, "feeds cut-month warehouse as-of usd-rate"),
+    "statement": (_statement, "warehouse customers usd-rate"),
     "ingest": (_ingest, "feeds cut-month warehouse checkpoint"),
     "segment": (_segment, "warehouse output as-of usd-rate"),
-    "daily": (_daily, "feeds cut-month output masters as-of usd-rate calendar"),
+    "daily": (_daily, "feeds cut-month output masters as-of usd-rate calendar strict"),
     "dashboard": (_dashboard, "warehouse output as-of usd-rate closed-months"),
     "query": (_query, "inputs save"),
 }

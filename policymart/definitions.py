@@ -2,7 +2,8 @@
 
 Each statement is a file in the ``sql`` folder beside its query. A ``-- uses: a, b`` line lets it
 read other statements as tables. An ``-- after reload: a`` line gives it ``reloaded_a``, which is
-statement ``a`` over the histories as a reload of the feeds leaves them.
+statement ``a`` over the histories as a reload of the feeds leaves them. Likewise,
+``-- after restatement: a`` gives it ``restated_a``, over the histories with the late rows merged in.
 """
 
 import re
@@ -10,11 +11,13 @@ from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
 
-_RELOADED_HISTORIES = {
-    "customer_history": "reloaded_customers",
-    "policy_history": "reloaded_policies",
-    "flag_history": "reloaded_flags",
+# For each history, the ending of the statements that give it after a change.
+_HISTORIES = {
+    "customer_history": "customers",
+    "policy_history": "policies",
+    "flag_history": "flags",
 }
+_CHANGES = {"after reload": "reloaded", "after restatement": "restated"}
 
 
 def sql_definition(name: str) -> str:
@@ -29,19 +32,26 @@ def has_sql_definition(name: str) -> bool:
 
 @cache
 def _statements() -> dict[str, str]:
-    files = Path(__file__).parent.glob("**/sql/*.sql")
+    folders = (Path(__file__).parent / package for package in ("plans", "streaming"))
+    files = (file for folder in folders for file in folder.glob("**/sql/*.sql"))
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
 def _tables_of(name: str) -> dict[str, str]:
     """The statements that one reads, directly or not, each after those that it needs itself."""
-    reloaded = _listed(name, "after reload")
     tables = {}
-    for used in [*_listed(name, "uses"), *(_RELOADED_HISTORIES.values() if reloaded else ())]:
-        tables |= {**_tables_of(used), used: _statements()[used]}
-    histories = {table: f"FROM {source}\n" for table, source in _RELOADED_HISTORIES.items()}
-    for used in reloaded:
-        tables[f"reloaded_{used}"] = _over(histories, sql_definition(used))
+
+    def include(used: str) -> None:
+        tables.update({**_tables_of(used), used: _statements()[used]})
+
+    for used in _listed(name, "uses"):
+        include(used)
+    for heading, changed in _CHANGES.items():
+        histories = {table: f"FROM {changed}_{ending}\n" for table, ending in _HISTORIES.items()}
+        for used in _listed(name, heading):
+            for ending in _HISTORIES.values():
+                include(f"{changed}_{ending}")
+            tables[f"{changed}_{used}"] = _over(histories, sql_definition(used))
     return tables
 
 

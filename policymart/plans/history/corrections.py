@@ -1,4 +1,4 @@
-"""Merging late and corrected customer rows into history, key by key."""
+"""Merging late and corrected rows into history, key by key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from policymart.config import CUT_MONTH
 from policymart.operators.aggregates import last_per_key
 from policymart.operators.joins import broadcast_if_small
-from policymart.plans.history.cleansing import clean_customers, default_district
+from policymart.plans.history.cleansing import clean_customers, cleanser, default_district
+from policymart.plans.history.reload import months_of
 from policymart.plans.history.screening import quarantine
-from policymart.schemas import CUSTOMER_FEED, MONTH, SNAPSHOT_KEY
-from policymart.sources.warehouse import Warehouse
+from policymart.schemas import CUSTOMER_FEED, MONTH, SNAPSHOT_KEY, Feed
+from policymart.sources.scratch import Scratch
+from policymart.sources.warehouse import HISTORY_LAYOUT, Warehouse
 
 # Of two rows for one key, the one that is greater in this order was delivered later.
 DELIVERY_ORDER = ("arrived_at", "file_name", "line_no")
@@ -22,22 +24,36 @@ _HISTORY = CUSTOMER_FEED.history
 def merge_corrections(warehouse: Warehouse, rows: DataFrame, cut_month: str = CUT_MONTH) -> None:
     """Let the latest delivered row of each customer and month replace all stored rows with its key.
 
-    The winning rows are kept in ``customer_corrections`` with their ``origin``, and only the months
-    that they fall into are rewritten.
+    The winning rows are kept in ``customer_corrections`` with their ``origin``, which stays what it
+    was when the same line is merged again. Only the months that they fall into are rewritten.
     """
-    key = list(SNAPSHOT_KEY)
+    key, line = list(SNAPSHOT_KEY), [*SNAPSHOT_KEY, *DELIVERY_ORDER]
     quarantine(warehouse, rows, CUSTOMER_FEED)
     changes = clean_customers(rows, _pinned_district(warehouse, cut_month))
-    months = [row[MONTH] for row in changes.select(MONTH).distinct().collect()]
-    stored = warehouse.read(_HISTORY).where(F.col(MONTH).isin(months))
-
+    stored = warehouse.read(_HISTORY).where(F.col(MONTH).isin(months_of(changes)))
     known = stored.select(*key).distinct().withColumn("origin", F.lit("updated"))
     winners = last_per_key(changes, key, DELIVERY_ORDER).join(known, key, "left")
+    if warehouse.exists(CORRECTIONS_TABLE):
+        warehouse.recover(CORRECTIONS_TABLE)
+        merged = warehouse.read(CORRECTIONS_TABLE).select(*line, F.col("origin").alias("earlier"))
+        winners = winners.join(merged, line, "left")
+        winners = winners.withColumn("origin", F.coalesce("earlier", "origin")).drop("earlier")
     warehouse.replace(CORRECTIONS_TABLE, winners.fillna({"origin": "inserted"}))
+    _replace_keys(warehouse, CUSTOMER_FEED, warehouse.read(CORRECTIONS_TABLE))
+
 
-    corrections = warehouse.read(CORRECTIONS_TABLE).select(*CUSTOMER_FEED.fields)
-    kept = stored.join(broadcast_if_small(corrections.select(*key)), key, "left_anti")
-    warehouse.replace_partitions(_HISTORY, kept.unionByName(corrections))
+def merge_late_rows(
+    warehouse: Warehouse, rows: DataFrame, feed: Feed, cut_month: str = CUT_MONTH
+) -> None:
+    """Give each customer and month before the cut that has delivered rows exactly those rows."""
+    quarantine(warehouse, rows, feed)
+    if feed == CUSTOMER_FEED:
+        cleansed = clean_customers(rows, _pinned_district(warehouse, cut_month))
+    else:
+        cleansed = cleanser(feed, warehouse)(rows)
+    with Scratch(warehouse.spark) as scratch:
+        late = scratch.materialize(cleansed.where(F.col(MONTH) < cut_month))
+        _replace_keys(warehouse, feed, late)
 
 
 def history_with_origin(warehouse: Warehouse) -> DataFrame:
@@ -47,6 +63,17 @@ def history_with_origin(warehouse: Warehouse) -> DataFrame:
     return marked.fillna({"origin": "kept"}).select(*CUSTOMER_FEED.fields, "origin")
 
 
+def _replace_keys(warehouse: Warehouse, feed: Feed, changes: DataFrame) -> None:
+    """Put stored changes in the place of the history rows with their customers and months."""
+    key, months = list(SNAPSHOT_KEY), months_of(changes)
+    warehouse.recover(feed.history)
+    stored = warehouse.read(feed.history).where(F.col(MONTH).isin(months))
+    kept = stored.join(broadcast_if_small(changes.select(*key).distinct()), key, "left_anti")
+    merged = kept.unionByName(changes.select(*feed.fields))
+    warehouse.note_changes(feed, months)
+    warehouse.revise(feed.history, merged, HISTORY_LAYOUT, months)
+
+
 def _pinned_district(warehouse: Warehouse, cut_month: str) -> str | None:
     """The default district as the first merge under this cut month found it.
 

@@ -52,4 +52,4 @@ def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product combinations of any size that many persons hold, as candidates for bundles."""
-    return baskets.frequent_bundles(Star.from_inputs(spark, data_dir, dated=False).fact)
+    return baskets.frequent_bundles(Star.undated_sums(spark, data_dir).fact)

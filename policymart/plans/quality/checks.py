@@ -1,8 +1,8 @@
 """The warehouse's integrity rules: unique keys, required values, widths and known codes."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policymart.concurrency import for_each
@@ -43,11 +43,14 @@ FACT_RULES = tuple(
 )
 
 
-def key_report(source: TableSource, code_tables: Mapping[str, str]) -> DataFrame:
+def key_report(
+    source: TableSource, code_tables: Mapping[str, str], months: Collection[str] | None = None
+) -> DataFrame:
     """The null or repeated keys of customer and flag history and of tables keyed by one code."""
     key = ("table_name", "key_code", MONTH)
     histories = (
         source.read(feed.history)
+        .where(F.lit(True) if months is None else F.col(MONTH).isin(list(months)))
         .withColumnRenamed(CUSTOMER, "key_code")
         .withColumn("table_name", F.lit(feed.history))
         for feed in (CUSTOMER_FEED, FLAG_FEED)
@@ -72,30 +75,36 @@ def orphan_report(star: Star) -> DataFrame:
     return constraints.orphan_report(star.fact, _members_by_column(star))
 
 
-def write_integrity_reports(warehouse: Warehouse, star: Star) -> None:
-    """Store the reports on the warehouse's keys and on a fact that is about to be published."""
+def write_integrity_reports(
+    warehouse: Warehouse, star: Star, months: Collection[str] | None = None
+) -> None:
+    """Store the reports on fact rows that are about to be published, and on their months' keys."""
     keys = {dimension.table: dimension.key for dimension in DIMENSIONS}
     reports = {
-        "key_report": lambda: key_report(warehouse, keys),
+        "key_report": lambda: key_report(warehouse, keys, months),
         "column_report": lambda: column_report(star.fact),
         "orphan_report": lambda: orphan_report(star),
     }
     for_each(warehouse.spark, reports, lambda table: warehouse.replace(table, reports[table]()))
 
 
-def publish_checked(warehouse: Warehouse, star: Star) -> None:
-    """Publish the fact rows that pass every rule and hold the others back in ``fact_held``.
+def with_faults(star: Star) -> DataFrame:
+    """The fact with each row's columns at fault in ``invalid_columns`` and ``orphan_columns``."""
+    marked = constraints.with_orphan_columns(star.fact, _members_by_column(star))
+    return marked.withColumn("invalid_columns", constraints.broken_column_rules(FACT_RULES))
 
-    A held row names the columns at fault in ``invalid_columns`` and ``orphan_columns``.
-    """
-    marked = constraints.with_orphan_columns(star.fact, _members_by_column(star)).withColumn(
-        "invalid_columns", constraints.broken_column_rules(FACT_RULES)
-    )
-    is_sound = (F.col("invalid_columns") == "") & (F.col("orphan_columns") == "")
+
+def is_sound() -> Column:
+    """Whether a row of ``with_faults`` passes every rule."""
+    return (F.col("invalid_columns") == "") & (F.col("orphan_columns") == "")
+
+
+def publish_checked(warehouse: Warehouse, star: Star) -> None:
+    """Publish the fact rows that pass every rule, and hold the others back in ``fact_held``."""
     with Scratch(warehouse.spark) as scratch:
-        checked = scratch.materialize(marked)
-        warehouse.replace(HELD_TABLE, checked.where(~is_sound))
-        store_fact(warehouse, checked.where(is_sound).select(*FACT_COLUMNS))
+        checked = scratch.materialize(with_faults(star))
+        warehouse.replace(HELD_TABLE, checked.where(~is_sound()))
+        store_fact(warehouse, checked.where(is_sound()).select(*FACT_COLUMNS))
 
 
 def publication_summary(warehouse: Warehouse) -> DataFrame:

@@ -41,13 +41,13 @@ def audit_snapshot_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_fact_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why premium in the fact differs from premium in policy history, per month and currency."""
-    fact = Star.from_inputs(spark, data_dir, dated=False).fact
+    fact = Star.undated_sums(spark, data_dir).fact
     return as_doubles(audits.premium_reconciliation(ParquetFolder(spark, data_dir), fact))
 
 
 def audit_signup_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where comparing sign-up dates as text gives another recency than comparing them as dates."""
-    return audits.signup_recency_audit(Star.from_inputs(spark, data_dir, dated=False).fact)
+    return audits.signup_recency_audit(Star.from_inputs(spark, data_dir).fact)
 
 
 def find_premium_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,17 +22,17 @@ def report_channel_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_product_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by their share of premium, with the commission that they earn."""
-    return as_doubles(sales.product_share(Star.from_inputs(spark, data_dir, dated=False)))
+    return as_doubles(sales.product_share(Star.undated_sums(spark, data_dir)))
 
 
 def report_channel_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten agencies with most premium in each sales channel."""
-    return as_doubles(sales.top_agencies(Star.from_inputs(spark, data_dir, dated=False)))
+    return as_doubles(sales.top_agencies(Star.undated_sums(spark, data_dir)))
 
 
 def report_geo_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium and customers at every level of the map, from district to country."""
-    return as_doubles(sales.geo_premium(Star.from_inputs(spark, data_dir, dated=False)))
+    return as_doubles(sales.geo_premium(Star.undated_sums(spark, data_dir)))
 
 
 def report_premium_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,17 +45,17 @@ def report_premium_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium and customers per closed month, with each change and the mean change."""
-    return as_doubles(trends.monthly_growth(Star.from_inputs(spark, data_dir, dated=False).fact))
+    return as_doubles(trends.monthly_growth(Star.undated_sums(spark, data_dir).fact))
 
 
 def report_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's monthly premium by linear trend: in total and per product, channel and agency."""
-    return trends.sales_forecast(Star.from_inputs(spark, data_dir, dated=False).fact)
+    return trends.sales_forecast(Star.undated_sums(spark, data_dir).fact)
 
 
 def forecast_premium_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next quarter's premium per agency and product, weighted toward recent months."""
-    return trends.smoothed_forecast(Star.from_inputs(spark, data_dir, dated=False).fact)
+    return trends.smoothed_forecast(Star.undated_sums(spark, data_dir).fact)
 
 
 def report_vip_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +98,5 @@ def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = segments(Star.from_inputs(spark, data_dir).fact)
-    return customer_mart(Star.from_inputs(spark, data_dir, dated=False), scored)
+    star = Star.from_inputs(spark, data_dir).materialized()
+    return customer_mart(star, segments(star.fact))

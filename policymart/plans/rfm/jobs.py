@@ -51,10 +51,14 @@ def daily_run(
     location: str,
     masters: TableSource,
     calendar: Period = CALENDAR,
+    strict: bool = False,
 ) -> Database:
     """Load the feed files into ``<location>/warehouse``, then segment into ``<location>/mart``.
 
-    A load that fails raises, so the mart is never rebuilt from half a load.
+    A load that fails raises, so the mart is never rebuilt from half a load. So does a ``strict``
+    one that refuses the delivery, which leaves both databases as they were.
     """
-    warehouse = load_warehouse(feed_folder, cut_month, f"{location}/warehouse", masters, calendar)
+    warehouse = load_warehouse(
+        feed_folder, cut_month, f"{location}/warehouse", masters, calendar, strict
+    )
     return segment_customers(warehouse, as_of, usd_rate, f"{location}/mart")

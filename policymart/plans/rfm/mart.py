@@ -1,5 +1,6 @@
 """The customer mart: each person's segment with their profile and totals of their latest month."""
 
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,9 +11,11 @@ from policymart.config import USD_RATE
 from policymart.functions.bands import generation
 from policymart.functions.money import total_in_soles
 from policymart.operators.aggregates import last_per_key
+from policymart.operators.joins import rows_with_keys
 from policymart.plans.rfm.metrics import is_person, person_rows
 from policymart.plans.rfm.scoring import METRICS
 from policymart.plans.warehouse.dimensions import AGE_BAND, CHANNEL, DISTRICT, INCOME_BAND, STATUS
+from policymart.plans.warehouse.fact import fact_side
 from policymart.plans.warehouse.star import Star
 from policymart.schemas import (
     CUSTOMER,
@@ -23,6 +26,7 @@ from policymart.schemas import (
     POLICY_TERMS,
     SNAPSHOT_KEY,
 )
+from policymart.sources.scratch import materialize
 
 _NOT_ATTRIBUTES = (*SNAPSHOT_KEY, "signup_date", *POLICY_TERMS, *FACT_AMOUNTS)
 _ATTRIBUTES = tuple(name for name in FACT_COLUMNS if name not in _NOT_ATTRIBUTES)
@@ -42,21 +46,19 @@ _DEMOGRAPHICS = (
 _MEASURES = (*_DEMOGRAPHICS, "channel", "agency_code", "segment_code", *FACT_AMOUNTS, *FLAGS)
 
 
-def latest_rows(fact: DataFrame, persons: DataFrame | None = None) -> DataFrame:
-    """All fact rows of the last month in which each customer was a person.
+def latest_rows(fact: DataFrame) -> DataFrame:
+    """All rows of a stored fact for the last month in which each customer was a person.
 
-    ``persons`` has each one's ``last_month`` if that is already known. A window would bring all
-    rows of the largest customer into one task; this join is one that adaptive execution can split.
+    A window would bring all rows of the largest customer into one task. In this join, the rows of
+    a large customer-month are spread over many tasks by their policy terms.
     """
-    if persons is None:
-        persons = person_rows(fact).groupBy(CUSTOMER).agg(F.max(MONTH).alias("last_month"))
-    last_months = persons.select(CUSTOMER, F.col("last_month").alias(MONTH))
-    return fact.join(last_months, list(SNAPSHOT_KEY), "left_semi").select(*FACT_COLUMNS)
+    last_months = person_rows(fact).groupBy(CUSTOMER).agg(F.max(MONTH).alias(MONTH))
+    return rows_with_keys(fact_side(fact), materialize(last_months)).select(*FACT_COLUMNS)
 
 
-def profiles(latest: DataFrame, star: Star) -> DataFrame:
-    """Each distinct description of a customer in the latest rows, with its codes decoded."""
-    described = _decoded(latest.select(CUSTOMER, *_ATTRIBUTES).distinct(), star)
+def profiles(star: Star) -> DataFrame:
+    """Each distinct description of a person in their latest month, with its codes decoded."""
+    described = _decoded(_per_latest_profile(star.fact), star)
     return described.select(CUSTOMER, *_DEMOGRAPHICS, "agency_code", "segment_code", *FLAGS)
 
 
@@ -68,21 +70,23 @@ def latest_totals(fact: DataFrame, usd_rate: Decimal = USD_RATE) -> DataFrame:
 
 def preferred_channels(star: Star) -> DataFrame:
     """Each person's preferred channel in their latest month; none if that code is unknown."""
-    choices = _of_latest_month(star.fact, [_first_choice()["channel_code"].alias("channel_code")])
+    first_choice = F.min(_channel_order())["channel_code"].alias("channel_code")
+    choices = _of_latest_month(star.fact, [first_choice])
     return star.decode(choices, CHANNEL).select(CUSTOMER, "channel_code", "channel")
 
 
-def measures(latest: DataFrame, star: Star, usd_rate: Decimal = USD_RATE) -> DataFrame:
+def measures(star: Star, usd_rate: Decimal = USD_RATE) -> DataFrame:
     """Profile, totals and preferred channel side by side: the mart without the segmentation.
 
     Policies are summed per profile first. The window then joins up a customer's few conflicting
-    profiles, so the latest rows are read only once.
+    profiles, so the fact is read only once.
     """
     customer = Window.partitionBy(CUSTOMER)
     sums = (total_in_soles(name, usd_rate).alias(name) for name in FACT_AMOUNTS)
     measured = (
-        latest.groupBy(CUSTOMER, *_ATTRIBUTES)
-        .agg(_first_choice().alias("choice"), *sums)
+        _per_latest_profile(star.fact, [_channel_order().alias("choice")], sums)
+        .groupBy(CUSTOMER, *_ATTRIBUTES)
+        .agg(F.min("choice").alias("choice"), *(F.sum(name).alias(name) for name in FACT_AMOUNTS))
         .withColumn("channel_code", F.min("choice").over(customer)["channel_code"])
         .withColumns({name: F.round(F.sum(name).over(customer), 2) for name in FACT_AMOUNTS})
     )
@@ -91,9 +95,21 @@ def measures(latest: DataFrame, star: Star, usd_rate: Decimal = USD_RATE) -> Dat
 
 def customer_mart(star: Star, scored: DataFrame, usd_rate: Decimal = USD_RATE) -> DataFrame:
     """One row per scored person and distinct latest profile."""
-    latest = latest_rows(star.fact, scored)
     segmentation = scored.select(CUSTOMER, *METRICS, "rfm_segment")
-    return segmentation.join(measures(latest, star, usd_rate), CUSTOMER)
+    return segmentation.join(measures(star, usd_rate), CUSTOMER)
+
+
+def _per_latest_profile(
+    fact: DataFrame, keys: Iterable[Column] = (), aggregates: Iterable[Column] = ()
+) -> DataFrame:
+    """The rows that ``latest_rows`` gives, grouped by customer, attributes and further keys.
+
+    All months are grouped first, which combines a group account's rows before any shuffle. The
+    month is then chosen among the few rows that are left of each customer.
+    """
+    groups = fact.groupBy(*SNAPSHOT_KEY, *_ATTRIBUTES, *keys).agg(F.count("*"), *aggregates)
+    last_month = F.max(F.when(is_person(), F.col(MONTH))).over(Window.partitionBy(CUSTOMER))
+    return groups.withColumn("last_month", last_month).where(F.col(MONTH) == F.col("last_month"))
 
 
 def _of_latest_month(fact: DataFrame, aggregates: list[Column]) -> DataFrame:
@@ -107,7 +123,7 @@ def _decoded(attributes: DataFrame, star: Star) -> DataFrame:
     return labelled.withColumn("generation", generation(F.col("age")))
 
 
-def _first_choice() -> Column:
-    """Aggregate: rows in soles come first, then the lowest ``channel_code``, with null last."""
+def _channel_order() -> Column:
+    """Rows in soles come first, then the lowest ``channel_code``, with null last."""
     is_foreign = ~F.col("currency").eqNullSafe(NATIONAL_CURRENCY)
-    return F.min(F.struct(is_foreign, F.isnull("channel_code"), "channel_code"))
+    return F.struct(is_foreign, F.isnull("channel_code"), "channel_code")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from policymart.config import AS_OF, CUT_MONTH, USD_RATE
 from policymart.functions.money import as_doubles
 from policymart.plans.history.cleansing import reloaded_months
-from policymart.plans.rfm import jobs, mart, metrics, scoring, summaries
+from policymart.plans.history.reload import import_histories
+from policymart.plans.rfm import jobs, mart, metrics, restatement, scoring, summaries
 from policymart.plans.rfm.scoring import METRICS, SCORED_COLUMNS
 from policymart.plans.warehouse.dimensions import CODE_DIMENSIONS, DISTRICT
 from policymart.plans.warehouse.fact import fact_rows
@@ -15,7 +16,7 @@ from policymart.plans.warehouse.star import Star
 from policymart.schemas import CUSTOMER
 from policymart.sources.database import Database
 from policymart.sources.scratch import Scratch
-from policymart.sources.tables import ParquetFolder
+from policymart.sources.tables import ParquetFolder, read_deliveries
 
 
 def rfm_base_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,29 +85,27 @@ def update_rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's current portfolio: all fact rows of their most recent month."""
-    return as_doubles(mart.latest_rows(Star.from_inputs(spark, data_dir).fact))
+    return as_doubles(mart.latest_rows(Star.from_inputs(spark, data_dir).materialized().fact))
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's demographics, place, generation and product flags in their latest month."""
-    star = Star.from_inputs(spark, data_dir, dated=False)
-    return as_doubles(mart.profiles(mart.latest_rows(star.fact), star))
+    return as_doubles(mart.profiles(Star.undated_sums(spark, data_dir)))
 
 
 def customer_latest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's premium, sum insured and commission in soles for their latest month."""
-    return as_doubles(mart.latest_totals(Star.from_inputs(spark, data_dir, dated=False).fact))
+    return as_doubles(mart.latest_totals(Star.undated_sums(spark, data_dir).fact))
 
 
 def preferred_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's preferred sales channel in their latest month, favouring policies in soles."""
-    return mart.preferred_channels(Star.from_inputs(spark, data_dir, dated=False))
+    return mart.preferred_channels(Star.undated_sums(spark, data_dir))
 
 
 def customer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's latest profile, totals and preferred channel, without any scoring."""
-    star = Star.from_inputs(spark, data_dir, dated=False)
-    return as_doubles(mart.measures(mart.latest_rows(star.fact), star))
+    return as_doubles(mart.measures(Star.undated_sums(spark, data_dir)))
 
 
 def rfm_customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +126,12 @@ def daily_refresh_and_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(CUSTOMER, *METRICS, "rfm_segment", "channel", "total_premium")
         .agg(F.count("*").alias("mart_rows"))
     )
+
+
+def restate_from_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feeds' rows for final months, and list the customers whose figures that changes."""
+    source = ParquetFolder(spark, data_dir)
+    warehouse = warehouse_with_fact(source)
+    import_histories(source, warehouse)
+    restatement.restate(warehouse, read_deliveries(source))
+    return as_doubles(warehouse.read(restatement.RESTATED_TABLE))

@@ -1,16 +1,19 @@
 """The insurance fact: one row per customer, month and policy term, and how it is stored."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policymart.config import CUT_MONTH
+from policymart.config import CUT_MONTH, USD_RATE
 from policymart.functions.bands import age_band_id, income_band_id
-from policymart.functions.money import total
+from policymart.functions.money import total, total_in_soles
 from policymart.functions.months import checked_month
 from policymart.functions.parsing import parse_age
-from policymart.operators.joins import JoinSide, broadcast_if_small, join_splitting_hot_keys
+from policymart.operators.joins import JoinSide, join_splitting_hot_keys, rows_with_keys
+from policymart.operators.sizing import bytes_per_task, scanned_bytes
 from policymart.schemas import (
     CUSTOMER,
     FACT_AMOUNTS,
@@ -21,11 +24,13 @@ from policymart.schemas import (
     POLICY_TERMS,
     SNAPSHOT_KEY,
 )
+from policymart.sources.database import Layout
 from policymart.sources.scratch import materialize
-from policymart.sources.warehouse import FACT_LAYOUT, Warehouse
+from policymart.sources.warehouse import Warehouse
 
-# Up to this many requested customers are handed to the Parquet reader as a filter.
-MAX_PUSHED_CUSTOMERS = 1000
+# A new fact gets a customer bucket for so many tasks' worth of history, within these bounds.
+_TASKS_PER_BUCKET = 8
+_MIN_BUCKETS, _MAX_BUCKETS = 4, 4096
 
 
 def customer_snapshot(customers: DataFrame) -> DataFrame:
@@ -62,39 +67,84 @@ def fact_rows(customers: DataFrame, policies: DataFrame, flags: DataFrame) -> Da
     return join_splitting_hot_keys(sides, SNAPSHOT_KEY).select(*FACT_COLUMNS)
 
 
+def fact_side(fact: DataFrame) -> JoinSide:
+    """Fact rows as the side of a join in which a group account is spread by its policy terms."""
+    return JoinSide(fact, spread=F.xxhash64(MONTH, *POLICY_TERMS))
+
+
 def store_fact(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Replace the stored fact, laid out for lookups by customer and month."""
-    warehouse.replace(FACT_TABLE, fact, FACT_LAYOUT)
+    """Replace the stored fact, in folders by month and customer bucket and sorted by customer."""
+    warehouse.replace(FACT_TABLE, fact, _new_layout(fact))
 
 
-def refresh_fact_months(
-    warehouse: Warehouse, histories: Sequence[DataFrame], cut_month: str = CUT_MONTH
-) -> None:
-    """Rebuild the fact from the cut month on, or all of it if none is stored yet.
+def rebuilding_fact(
+    warehouse: Warehouse, histories: Sequence[DataFrame], months: Iterable[str]
+) -> AbstractContextManager[DataFrame]:
+    """Rebuild some months of the fact, or all of it if none is stored yet.
 
-    Every join is within one month, so reloading later months cannot change an earlier one.
+    The new rows are handed over for an audit, and published at the end of the ``with`` block.
+    Every join is within one month, so other months need not be read or written.
     """
     if not warehouse.exists(FACT_TABLE):
-        store_fact(warehouse, fact_rows(*histories))
-        return
-    reloaded = (rows.where(F.col(MONTH) >= checked_month(cut_month)) for rows in histories)
-    warehouse.replace_from(FACT_TABLE, fact_rows(*reloaded), FACT_LAYOUT, cut_month)
+        fact = fact_rows(*histories)
+        return warehouse.replacing(FACT_TABLE, fact, _new_layout(fact))
+    months = sorted(months)
+    fact = fact_rows(*(rows.where(F.col(MONTH).isin(months)) for rows in histories))
+    return warehouse.revising(FACT_TABLE, fact, _stored_layout(warehouse), months)
+
+
+def open_months(warehouse: Warehouse, cut_month: str) -> set[str]:
+    """The months from the cut on that the stored fact has."""
+    stored = warehouse.partitions(FACT_TABLE, MONTH) if warehouse.exists(FACT_TABLE) else []
+    return {month for month in stored if month >= checked_month(cut_month)}
+
+
+def refresh_fact_months(
+    warehouse: Warehouse, histories: Sequence[DataFrame], cut_month: str = CUT_MONTH
+) -> None:
+    """Rebuild the fact from the cut month on, out of histories that need not be stored ones."""
+    _, _, flags = histories
+    # A fact row needs a row of each history, so the narrowest one tells which months can have any.
+    filled = flags.where(F.col(MONTH) >= cut_month).agg(F.collect_set(MONTH)).first()[0]
+    with rebuilding_fact(warehouse, histories, {*filled, *open_months(warehouse, cut_month)}):
+        pass
 
 
 def look_up(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """The stored fact rows of the requested customers and months.
+    """The stored fact rows of the requested customers; in their months, if the requests name any.
 
-    Only requested months are listed. A short list of customers also skips row groups and pages;
-    a longer one leaves that work to the join.
+    However many requests there are, only the folders of their buckets and months are read. Within
+    a file, pages outside the range of the requested customers are skipped.
     """
-    in_stored_month = F.col(MONTH).isin(warehouse.partitions(FACT_TABLE, MONTH))
-    wanted = materialize(requests.where(in_stored_month).select(*SNAPSHOT_KEY).distinct())
-    months, count = wanted.agg(F.collect_set(MONTH), F.count("*")).first()
-    rows = warehouse.read(FACT_TABLE).where(F.col(MONTH).isin(months))
-    if count <= MAX_PUSHED_CUSTOMERS:
-        rows = rows.where(F.col(CUSTOMER).isin(wanted.agg(F.collect_set(CUSTOMER)).first()[0]))
-    found = rows.join(broadcast_if_small(wanted), list(SNAPSHOT_KEY), "left_semi")
-    return found.select(*FACT_COLUMNS)
+    wanted = materialize(requests.select(*set(SNAPSHOT_KEY) & set(requests.columns)).distinct())
+    buckets = F.collect_set(_stored_layout(warehouse).bucket())
+    buckets, lowest, highest = wanted.agg(buckets, F.min(CUSTOMER), F.max(CUSTOMER)).first()
+    rows = warehouse.read_buckets(FACT_TABLE, buckets)
+    rows = rows.where(F.col(CUSTOMER).between(lowest, highest))
+    if MONTH in wanted.columns:
+        stored = wanted.where(F.col(MONTH).isin(warehouse.partitions(FACT_TABLE, MONTH)))
+        rows = rows.where(F.col(MONTH).isin(stored.agg(F.collect_set(MONTH)).first()[0]))
+    return rows_with_keys(fact_side(rows), wanted).select(*FACT_COLUMNS)
+
+
+def statements(
+    warehouse: Warehouse, customers: DataFrame, usd_rate: Decimal = USD_RATE
+) -> DataFrame:
+    """Month by month, the requested customers' fact rows, products and three amounts in soles.
+
+    A customer without any fact row gets one row of zeros, with an empty month.
+    """
+    requests = materialize(customers.select(CUSTOMER).distinct())
+    months = (
+        look_up(warehouse, requests)
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.count_distinct("product_code").alias("products"),
+            *(total_in_soles(f"total_{name}", usd_rate).alias(name) for name in POLICY_AMOUNTS),
+        )
+    )
+    return requests.join(months, CUSTOMER, "left").fillna({MONTH: ""}).fillna(0)
 
 
 def product_totals(fact: DataFrame) -> DataFrame:
@@ -104,3 +154,12 @@ def product_totals(fact: DataFrame) -> DataFrame:
         F.count_distinct(CUSTOMER).alias("customers"),
         *(total(amount).alias(amount) for amount in FACT_AMOUNTS),
     )
+
+
+def _new_layout(fact: DataFrame) -> Layout:
+    buckets = scanned_bytes(fact) // (_TASKS_PER_BUCKET * bytes_per_task(fact.sparkSession))
+    return Layout([MONTH], [CUSTOMER], min(max(buckets, _MIN_BUCKETS), _MAX_BUCKETS))
+
+
+def _stored_layout(warehouse: Warehouse) -> Layout:
+    return Layout([MONTH], [CUSTOMER], warehouse.bucket_count(FACT_TABLE))

@@ -8,16 +8,26 @@ from pyspark.sql import functions as F
 from policymart.concurrency import run_together
 from policymart.config import CALENDAR, CUT_MONTH
 from policymart.functions.money import as_doubles
+from policymart.operators.aggregates import union_all
 from policymart.plans.history.cleansing import reloaded_months
 from policymart.plans.history.reload import HISTORY_TABLES, control_totals, import_histories
-from policymart.plans.warehouse import dimensions, fact, star
+from policymart.plans.history.screening import rejected_rows
+from policymart.plans.warehouse import dimensions, fact, masters, star
 from policymart.plans.warehouse.dimensions import Dimension
 from policymart.plans.warehouse.refresh import load_warehouse, reload_step
 from policymart.plans.warehouse.star import Star
-from policymart.schemas import CUSTOMER_FEED, FACT_TABLE, MONTH, POLICY_FEED
+from policymart.schemas import (
+    CUSTOMER,
+    CUSTOMER_FEED,
+    FACT_TABLE,
+    LATER_MASTER,
+    MASTER_SCHEMAS,
+    MONTH,
+    POLICY_FEED,
+)
 from policymart.sources.replay import write_empty_deliveries, write_feed_files
 from policymart.sources.scratch import Scratch
-from policymart.sources.tables import ParquetFolder, read_deliveries, read_histories
+from policymart.sources.tables import ParquetFolder, Tables, read_deliveries, read_histories
 from policymart.sources.warehouse import Warehouse
 
 
@@ -56,6 +66,15 @@ def fact_customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(fact.look_up(warehouse_with_fact(source), late_lines))
 
 
+def customer_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-by-month statements from the stored fact for everyone with a rejected feed line."""
+    source = ParquetFolder(spark, data_dir)
+    rejected = (rejected_rows(rows, feed) for feed, rows in read_deliveries(source).items())
+    customers = union_all(rows.select(F.rtrim(CUSTOMER).alias(CUSTOMER)) for rows in rejected)
+    named = customers.where(F.col(CUSTOMER) != "")
+    return as_doubles(fact.statements(warehouse_with_fact(source), named))
+
+
 def decode_fact_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact flattened for analysis, with place names and labels in place of codes."""
     return as_doubles(star.labelled_fact(Star.from_inputs(spark, data_dir)))
@@ -68,6 +87,14 @@ def build_master_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.master_members(warehouse)
 
 
+def refresh_master_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the stored master dimensions from the later masters, and list each member's change."""
+    source = ParquetFolder(spark, data_dir)
+    warehouse = warehouse_with_fact(source, *dimensions.MASTER_DIMENSIONS)
+    later = Tables(spark, {name: source.read(name + LATER_MASTER) for name in MASTER_SCHEMAS})
+    return masters.update_master_dimensions(warehouse, later)
+
+
 def build_code_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five code lists, and count the fact rows of each member."""
     source, warehouse = ParquetFolder(spark, data_dir), Warehouse.in_scratch(spark)

@@ -1,6 +1,6 @@
 """The fact together with its dimensions: what the mart, the checks and the reports read."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -15,9 +15,12 @@ from policymart.plans.warehouse import dimensions
 from policymart.plans.warehouse.dimensions import Dimension
 from policymart.plans.warehouse.fact import fact_rows
 from policymart.schemas import FACT_TABLE, FEEDS, MONTH, SNAPSHOT_KEY
+from policymart.sources.scratch import materialize
 from policymart.sources.tables import ParquetFolder, TableSource, read_histories
 from policymart.sources.warehouse import Warehouse
 
+_NAME_LEVELS = ("member_name", "parent_name", "top_name")
+
 
 @dataclass(frozen=True)
 class Star:
@@ -33,18 +36,31 @@ class Star:
         return cls(rows, lambda dimension: warehouse.read(dimension.table))
 
     @classmethod
-    def from_inputs(cls, spark: SparkSession, data_dir: str, dated: bool = True) -> "Star":
-        """The star that a folder's histories and masters give, without storing anything.
+    def from_inputs(cls, spark: SparkSession, data_dir: str) -> "Star":
+        """The star that a folder's histories and masters give, without storing anything."""
+        source = ParquetFolder(spark, data_dir)
+        return cls.with_masters(fact_rows(*read_histories(source)), source)
 
-        Work that neither counts fact rows nor reads policy dates can do without those dates. Terms
-        then merge into fewer and narrower rows with the same sums, which are cheaper to shuffle.
+    @classmethod
+    def undated_sums(cls, spark: SparkSession, data_dir: str) -> "Star":
+        """Like ``from_inputs``, for work that only adds amounts up and never counts fact rows.
+
+        The terms of a product merge into fewer and narrower rows, which are cheaper to shuffle.
+        That is another grain, so all date columns are left out: scoring it by mistake fails.
         """
-        source = ParquetFolder(spark, data_dir)
+        source, term = ParquetFolder(spark, data_dir), ("start_date", "expiry_date")
         customers, policies, flags = read_histories(source)
-        if not dated:
-            policies = policies.withColumns({"start_date": F.lit(""), "expiry_date": F.lit("")})
-        fact = fact_rows(customers, policies, flags)
-        return cls(fact, lambda dimension: dimensions.derive_members(dimension, source))
+        sums = fact_rows(customers, policies.withColumns(dict.fromkeys(term, F.lit(""))), flags)
+        return cls.with_masters(sums.drop(*term, "signup_date"), source)
+
+    @classmethod
+    def with_masters(cls, fact: DataFrame, masters: TableSource) -> "Star":
+        """Fact rows among the dimensions that the masters give."""
+        return cls(fact, lambda dimension: dimensions.derive_members(dimension, masters))
+
+    def materialized(self) -> "Star":
+        """The same star with its fact computed once, for work that reads it several times."""
+        return Star(materialize(self.fact), self.members)
 
     def decode(self, rows: DataFrame, *decoded: Dimension, how: str = "inner") -> DataFrame:
         """Add the dimensions' labels. In an inner join, a null or unknown code drops its row."""
@@ -81,14 +97,27 @@ def labelled_fact(star: Star, usd_rate: Decimal = USD_RATE) -> DataFrame:
 
 def master_members(warehouse: Warehouse) -> DataFrame:
     """The members of the four master dimensions in one list, with up to three levels of names."""
-    levels = ("member_name", "parent_name", "top_name")
     members = union_all(
-        warehouse.read(dimension.table)
-        .withColumnsRenamed({dimension.key: "code", **dict(zip(dimension.labels, levels))})
-        .withColumn("dimension_name", F.lit(dimension.name))
+        as_member_list(warehouse.read(dimension.table), dimension)
         for dimension in dimensions.MASTER_DIMENSIONS
     )
-    return members.select("dimension_name", "code", *levels, "is_placeholder")
+    return members.select("dimension_name", "code", *_NAME_LEVELS, "is_placeholder")
+
+
+def as_member_list(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """A dimension's rows under the column names that ``master_members`` has for all."""
+    names = {dimension.key: "code", **dict(zip(dimension.labels, _NAME_LEVELS))}
+    return members.withColumnsRenamed(names).withColumn("dimension_name", F.lit(dimension.name))
+
+
+def fact_rows_per_code(fact: DataFrame, coded: Sequence[Dimension]) -> DataFrame:
+    """The ``fact_rows`` of each ``dimension_name`` and ``code`` in use, from one pass."""
+    codes = [F.col(dimension.key).cast("string").alias(dimension.name) for dimension in coded]
+    return (
+        fact.unpivot([], codes, "dimension_name", "code")
+        .groupBy("dimension_name", "code")
+        .agg(F.count("*").alias("fact_rows"))
+    )
 
 
 def code_usage(star: Star) -> DataFrame:
@@ -102,18 +131,7 @@ def code_usage(star: Star) -> DataFrame:
         )
         for dimension in code_lists
     )
-    usage = (
-        star.fact.groupBy(*(dimension.key for dimension in code_lists))
-        .count()
-        .unpivot(
-            "count",
-            [F.col(dimension.key).cast("string").alias(dimension.name) for dimension in code_lists],
-            "dimension_name",
-            "code",
-        )
-        .groupBy("dimension_name", "code")
-        .agg(F.sum("count").alias("fact_rows"))
-    )
+    usage = fact_rows_per_code(star.fact, code_lists)
     return members.join(usage, ["dimension_name", "code"], "left").fillna(0, "fact_rows")
 
 

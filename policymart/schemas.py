@@ -91,12 +91,20 @@ FACT_COLUMNS = (
     *FLAGS,
 )
 
-INPUT_SCHEMAS = {
-    **{feed.table: feed.schema for feed in FEEDS},
-    **{feed.history: feed.history_schema for feed in FEEDS},
-    "landing_lines": "file_path string, line_no bigint, line_text string",
+MASTER_SCHEMAS = {
     "agency_master": "agency_code string, agency_name string",
     "segment_master": "segment_code string, segment_name string, segment_group string",
     "district_master": "geo_code string, department string, province string, district string",
     "product_master": "product_code string, product_name string",
 }
+
+# A complete later delivery of a master lies under its name with this ending.
+LATER_MASTER = "_next"
+
+INPUT_SCHEMAS = {
+    **{feed.table: feed.schema for feed in FEEDS},
+    **{feed.history: feed.history_schema for feed in FEEDS},
+    "landing_lines": "file_path string, line_no bigint, line_text string",
+    **MASTER_SCHEMAS,
+    **{master + LATER_MASTER: schema for master, schema in MASTER_SCHEMAS.items()},
+}

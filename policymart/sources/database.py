@@ -8,20 +8,28 @@ Tables are managed by the catalog, which refuses to take over a folder that hold
 import hashlib
 import json
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from policymart.sources.filesystem import hadoop_path
-from policymart.sources.scratch import Scratch
+from policymart.sources.scratch import Scratch, on_release
 
 # A table's replacement is written under its name with this ending, and then renamed.
-SUCCESSOR_SUFFIX = "__next"
+_SUCCESSOR = "__next"
 
+# New content for some partitions of a table is written under this ending, and then copied over.
+_REVISION = "__revision"
+
+BUCKET = "key_bucket"
+
+_BUCKET_COUNT = "policymart.buckets"
+_REVISED = "policymart.revised"
 _UNFINISHED = "policymart.unfinished"
 _OVERWRITE_MODE = "partitionOverwriteMode"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -29,20 +37,37 @@ _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's partition columns, and the columns by which its files are sorted."""
+    """A table's partition columns, the columns by which its files are sorted, and its properties.
+
+    With ``buckets``, each partition is divided further by a hash of the sort columns, so that a
+    lookup by those has to list and open the files of only one bucket.
+    """
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    buckets: int = 0
+    properties: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def folders(self) -> list[str]:
+        """All columns by which the files are divided into folders."""
+        return [*self.partition_by, BUCKET] if self.buckets else list(self.partition_by)
+
+    def bucket(self) -> Column:
+        """The bucket of a row that has the sort columns."""
+        return F.pmod(F.xxhash64(*self.sort_by), F.lit(self.buckets)).cast("int")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """For a sorted table, cut each partition into sorted pieces of even size.
+        """For a sorted table, cut each folder's rows into sorted pieces of even size.
 
         A rebalance does that. A range partitioning would compute the rows twice, to sample them.
         """
         if not self.sort_by:
             return rows
-        pieces = rows.hint("rebalance", *self.partition_by)
-        return pieces.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        if self.buckets:
+            rows = rows.withColumn(BUCKET, self.bucket())
+        pieces = rows.hint("rebalance", *self.folders)
+        return pieces.sortWithinPartitions(*self.folders, *self.sort_by)
 
 
 FLAT = Layout()
@@ -63,27 +88,33 @@ class Database:
         system, path = hadoop_path(spark, location)
         folder = system.makeQualified(path).toString()
         stem = re.sub("[^a-z0-9]+", "_", folder.rpartition("/")[2].lower())
-        return cls(spark, f"{stem}_{hashlib.sha256(folder.encode()).hexdigest()[:10]}", folder)
+        name = f"{stem}_{hashlib.sha256(folder.encode()).hexdigest()[:10]}"
+        on_release(folder, lambda: spark.sql(f"DROP DATABASE IF EXISTS `{name}` CASCADE"))
+        return cls(spark, name, folder)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Self:
-        """A new, empty database on shared storage, whose files last until the application ends."""
+        """A new, empty database on shared storage, which lasts as long as a ``Scratch``."""
         return cls.at(spark, Scratch(spark).path("scratch"))
 
     def read(self, table: str) -> DataFrame:
-        """The table's current rows, including what other sessions have written."""
-        self.spark.catalog.refreshTable(self._qualified(table))
-        return self.spark.table(self._qualified(table))
+        """The table's current rows, including what other sessions have written.
+
+        If a writer stopped halfway through putting new rows in place, these are the new rows.
+        """
+        return self._current(table, self._catalog_rows)
 
     def snapshot(self, table: str) -> DataFrame:
-        """The table's files as they are now. If it is rewritten, readers fail rather than mix."""
-        schema = self.spark.table(self._qualified(table)).schema
-        return self.spark.read.schema(schema).parquet(self._describe(table)["location"])
+        """``read`` with the files fixed now. If they are rewritten, readers fail rather than mix."""
+        return self._current(table, self._file_rows)
 
     def exists(self, table: str) -> bool:
         """Whether the table is there and was filled to the end."""
-        self._complete_broken_swap(table)
-        return self._is_finished(table)
+        return self._is_finished(self._holder(table))
+
+    def bucket_count(self, table: str) -> int:
+        """The ``buckets`` of the layout that the table was created with."""
+        return int(self.get_property(table, _BUCKET_COUNT) or 0)
 
     def tables(self) -> list[str]:
         """The names of all tables, sorted."""
@@ -92,7 +123,18 @@ class Database:
 
     def partitions(self, table: str, column: str) -> list[str]:
         """The values of a partition column, sorted as text."""
-        return sorted({partition[column] for partition in self._partitions(table)})
+        holders = [self._holder(table), *filter(self._is_finished, [table + _REVISION])]
+        return sorted({part[column] for holder in holders for part in self._partitions(holder)})
+
+    def recover(self, table: str) -> None:
+        """Finish putting rows in place where a writer stopped halfway.
+
+        Every write does this first. One whose rows read the table must do it before that read.
+        """
+        if self._holder(table) != table:
+            self._promote_successor(table)
+        if self._is_finished(table + _REVISION):
+            self._apply_revision(table)
 
     def create_if_absent(self, table: str, rows: DataFrame, layout: Layout = FLAT) -> bool:
         """Create and fill the table unless it exists. Returns whether it was created."""
@@ -104,12 +146,14 @@ class Database:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matched to the table's columns by name and cast to their types."""
+        self.recover(table)
         self._insert(table, rows, overwrite=False)
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = FLAT) -> None:
         """Replace a whole table, schema included. ``rows`` may read the old table."""
         if not self.create_if_absent(table, rows, layout):
-            self._fill_anew(table + SUCCESSOR_SUFFIX, rows, layout)
+            self.recover(table)
+            self._fill_anew(table + _SUCCESSOR, rows, layout)
             self._swap_in_successor(table)
 
     @contextmanager
@@ -118,24 +162,38 @@ class Database:
 
         They take the table's place at the end of the ``with`` block, unless it raises.
         """
-        successor = table + SUCCESSOR_SUFFIX
-        self._complete_broken_swap(table)
-        try:
-            self._fill_anew(successor, rows, layout)
-            yield self.snapshot(successor)
-        except Exception:
-            self.drop(successor)
-            raise
+        successor = table + _SUCCESSOR
+        with self._candidate(table, successor, rows, layout) as candidate:
+            yield candidate
         self._swap_in_successor(table)
 
+    @contextmanager
+    def revising(
+        self, table: str, rows: DataFrame, layout: Layout, values: Iterable[str]
+    ) -> Iterator[DataFrame]:
+        """Like ``replacing``, but only for these values of the first partition column.
+
+        ``rows`` become their whole content, and may read the table. They are computed once and
+        stored beside it until they are in place, so the change happens entirely or not at all.
+        """
+        revision, column, values = table + _REVISION, layout.partition_by[0], sorted(set(values))
+        with self._candidate(table, revision, rows, layout) as candidate:
+            if strays := set(self.partitions(revision, column)) - set(values):
+                raise ValueError(f"rows for {table} have another {column}: {sorted(strays)}")
+            yield candidate
+        self.set_property(revision, _REVISED, json.dumps([column, values, list(layout.sort_by)]))
+        self.set_property(revision, _UNFINISHED, None)
+        self._apply_revision(table)
+
+    def revise(self, table: str, rows: DataFrame, layout: Layout, values: Iterable[str]) -> None:
+        """``revising`` without an audit."""
+        with self.revising(table, rows, layout, values):
+            pass
+
     def replace_partitions(self, table: str, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and leave all others alone."""
-        options = self._describe(table).get("storage_properties", {})
-        modes = [mode for key, mode in options.items() if key.lower() == _OVERWRITE_MODE.lower()]
-        mode = modes[0] if modes else self.spark.conf.get(f"spark.sql.sources.{_OVERWRITE_MODE}")
-        if mode.lower() != "dynamic":
-            raise ValueError(f"{table} needs {_OVERWRITE_MODE}=dynamic to keep other partitions")
-        self._insert(table, rows, overwrite=True)
+        self.recover(table)
+        self._overwrite_partitions(table, rows)
 
     def replace_from(self, table: str, rows: DataFrame, layout: Layout, first: str) -> None:
         """Make ``rows`` the whole content of the partitions from ``first`` on.
@@ -153,11 +211,9 @@ class Database:
 
     def drop_partitions(self, table: str, column: str, values: Iterable[str]) -> None:
         """Take the rows with these values of a partition column out of the table."""
-        # Each partition is named in full, since not every catalog matches a partial name.
+        self.recover(table)
         unwanted = set(values)
-        dropped = [_spec(part) for part in self._partitions(table) if part[column] in unwanted]
-        if dropped:
-            self._alter(table, f"DROP {', '.join(dropped)}")
+        self._drop_each(table, [it for it in self._partitions(table) if it[column] in unwanted])
 
     def drop(self, table: str) -> None:
         """Drop the table if it is there."""
@@ -166,8 +222,8 @@ class Database:
 
     def get_property(self, table: str, key: str) -> str | None:
         """A table property, or None if it is not set."""
-        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(table)}").collect()
-        return dict(listed).get(key)
+        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(self._holder(table))}")
+        return dict(listed.collect()).get(key)
 
     def set_property(self, table: str, key: str, value: str | None) -> None:
         """Set a table property, or unset it with None."""
@@ -176,31 +232,93 @@ class Database:
         else:
             self._alter(table, f"SET TBLPROPERTIES ({_text(key)} = {_text(value)})")
 
+    def _presented(self, table: str, rows: DataFrame) -> DataFrame:
+        """Stored rows as readers of the table get them."""
+        return rows
+
+    def _holder(self, table: str) -> str:
+        """The name under which the table's rows lie: its successor's during a swap."""
+        is_swapping = not self._is_registered(table) and self._is_finished(table + _SUCCESSOR)
+        return table + _SUCCESSOR if is_swapping else table
+
+    def _current(self, table: str, rows_of: Callable[[str], DataFrame]) -> DataFrame:
+        rows = rows_of(self._holder(table))
+        if self._is_finished(table + _REVISION):
+            column, values, _ = json.loads(self.get_property(table + _REVISION, _REVISED))
+            is_revised = F.coalesce(F.col(column).cast("string"), F.lit("")).isin(values)
+            rows = rows.where(~is_revised).unionByName(rows_of(table + _REVISION))
+        return self._presented(table, rows)
+
+    def _catalog_rows(self, table: str) -> DataFrame:
+        self.spark.catalog.refreshTable(self._qualified(table))
+        return self.spark.table(self._qualified(table))
+
+    def _file_rows(self, table: str) -> DataFrame:
+        schema = self.spark.table(self._qualified(table)).schema
+        return self.spark.read.schema(schema).parquet(self._describe(table)["location"])
+
+    @contextmanager
+    def _candidate(
+        self, table: str, name: str, rows: DataFrame, layout: Layout
+    ) -> Iterator[DataFrame]:
+        """Write rows for a table under another name, and drop them if anything goes wrong."""
+        self.recover(table)
+        try:
+            self._fill_anew(name, rows, layout)
+            yield self._presented(table, self._file_rows(name))
+        except Exception:
+            self.drop(name)
+            raise
+
     def _fill_anew(self, table: str, rows: DataFrame, layout: Layout) -> None:
         # The table is registered first, marked as unfinished. Were it written first, a crash would
         # leave files that the catalog doesn't know and that block the next attempt.
         self.drop(table)
+        rows = layout.arrange(rows)
         columns = ", ".join(f"{_identifier(name)} {kind}" for name, kind in rows.dtypes)
-        partitioning = ", ".join(map(_identifier, layout.partition_by))
+        partitioning = ", ".join(map(_identifier, layout.folders))
+        properties = {**layout.properties, _BUCKET_COUNT: str(layout.buckets), _UNFINISHED: "true"}
+        settings = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in properties.items())
         self.spark.sql(
             f"CREATE TABLE {self._qualified(table)} ({columns}) USING parquet "
             f"OPTIONS ({_OVERWRITE_MODE} 'dynamic') "
             + (f"PARTITIONED BY ({partitioning}) " if partitioning else "")
-            + f"TBLPROPERTIES ('{_UNFINISHED}' = 'true')"
+            + f"TBLPROPERTIES ({settings})"
         )
-        self.append(table, layout.arrange(rows))
+        self._insert(table, rows, overwrite=False)
 
     def _swap_in_successor(self, table: str) -> None:
-        self.set_property(table + SUCCESSOR_SUFFIX, _UNFINISHED, None)
+        self.set_property(table + _SUCCESSOR, _UNFINISHED, None)
         self.drop(table)
         self._promote_successor(table)
 
-    def _complete_broken_swap(self, table: str) -> None:
-        if not self._is_registered(table) and self._is_finished(table + SUCCESSOR_SUFFIX):
-            self._promote_successor(table)
+    def _apply_revision(self, table: str) -> None:
+        revision = table + _REVISION
+        column, values, sort_by = json.loads(self.get_property(revision, _REVISED))
+        folders, filled = self._describe(revision)["partition_columns"], self._partitions(revision)
+        rows = self._catalog_rows(revision).sortWithinPartitions(*folders, *sort_by)
+        self._overwrite_partitions(table, rows)
+        kept = set(map(_spec, filled))
+        stored = (part for part in self._partitions(table) if part[column] in values)
+        self._drop_each(table, [part for part in stored if _spec(part) not in kept])
+        self.set_property(revision, _UNFINISHED, "true")
+        self.drop(revision)
+
+    def _overwrite_partitions(self, table: str, rows: DataFrame) -> None:
+        options = self._describe(table).get("storage_properties", {})
+        modes = [mode for key, mode in options.items() if key.lower() == _OVERWRITE_MODE.lower()]
+        mode = modes[0] if modes else self.spark.conf.get(f"spark.sql.sources.{_OVERWRITE_MODE}")
+        if mode.lower() != "dynamic":
+            raise ValueError(f"{table} needs {_OVERWRITE_MODE}=dynamic to keep other partitions")
+        self._insert(table, rows, overwrite=True)
+
+    def _drop_each(self, table: str, partitions: Sequence[Mapping[str, str]]) -> None:
+        # Each partition is named in full, since not every catalog matches a partial name.
+        if partitions:
+            self._alter(table, f"DROP {', '.join(map(_spec, partitions))}")
 
     def _promote_successor(self, table: str) -> None:
-        self._alter(table + SUCCESSOR_SUFFIX, f"RENAME TO {self._qualified(table)}")
+        self._alter(table + _SUCCESSOR, f"RENAME TO {self._qualified(table)}")
         # The in-memory catalog moves a table's folder but keeps its partitions' old locations.
         if self._describe(table).get("partition_columns"):
             self.spark.sql(f"REPAIR TABLE {self._qualified(table)} SYNC PARTITIONS")

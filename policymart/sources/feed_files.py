@@ -15,6 +15,9 @@ from policymart.schemas import FIELD_SEPARATOR, Feed
 from policymart.sources.filesystem import Entry, list_folder
 from policymart.sources.scratch import Scratch
 
+# A stream ignores files a week older than its newest one, but a copied file may keep its date.
+ANY_FILE_AGE = {"maxFileAge": f"{2**62}ms"}
+
 
 def list_feed_files(spark: SparkSession, folder: str, feed: Feed) -> list[Entry]:
     """The files directly in a folder whose names match the feed's pattern, in any letter case."""
@@ -41,9 +44,7 @@ def stream_feed_lines(spark: SparkSession, folder: str, feed: Feed, batch_bytes:
     """The lines of the feed's files as they land. Pass each batch to ``feed_rows``."""
     glob = "*".join(_any_case(part) for part in feed.file_pattern.split("*"))
     reader = spark.readStream.options(pathGlobFilter=glob, maxBytesPerTrigger=batch_bytes)
-    # Spark ignores files a week older than the newest one, but a copied file may keep its date.
-    reader = reader.option("maxFileAge", "36500d")
-    return _with_origin(reader.text(f"{_escape_glob(folder)}/{glob}"))
+    return _with_origin(reader.options(**ANY_FILE_AGE).text(f"{_escape_glob(folder)}/{glob}"))
 
 
 def feed_rows(lines: DataFrame, feed: Feed, scratch: Scratch) -> DataFrame:

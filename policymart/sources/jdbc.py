@@ -1,4 +1,4 @@
-"""Staging tables in an outside relational database."""
+"""Reading from and staging into an outside relational database."""
 
 import uuid
 from collections.abc import Mapping, Sequence
@@ -7,7 +7,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from policymart.config import CALENDAR
+from policymart.functions.months import Period
+from policymart.schemas import INPUT_SCHEMAS, MONTH
 from policymart.sources.scratch import runs_in_one_process
 
 URL_SETTING = "spark.policymart.jdbc.url"
@@ -39,16 +43,14 @@ class JdbcDatabase:
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
 
     def recreate(self, table: str, rows: DataFrame, widths: Mapping[str, int]) -> None:
-        """Replace a table with the rows, as VARCHAR columns of the given widths.
+        """Replace a table with the rows. Columns with a given width become VARCHAR.
 
         Each task commits on its own, so one whose executor is lost right after its commit is
         loaded twice. The table is therefore counted, and loaded anew if the count is off.
         """
-        writer = rows.write.options(
-            createTableColumnTypes=", ".join(f"{name} VARCHAR({n})" for name, n in widths.items()),
-            batchsize=BATCH_ROWS,
-            numPartitions=self.connections,
-        )
+        writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=self.connections)
+        if types := ", ".join(f"{name} VARCHAR({n})" for name, n in widths.items()):
+            writer = writer.option("createTableColumnTypes", types)
         expected = rows.count()
         for _ in range(LOAD_ATTEMPTS):
             writer.jdbc(self.url, table, "overwrite", dict(self.properties))
@@ -58,7 +60,8 @@ class JdbcDatabase:
 
     def read(self, table: str) -> DataFrame:
         """A table by its qualified name, over one connection."""
-        return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
+        reader = self.spark.read.option("fetchsize", BATCH_ROWS)
+        return reader.jdbc(self.url, table, properties=dict(self.properties))
 
     def read_in_ranges(self, table: str, column: str, bounds: Sequence[str]) -> DataFrame:
         """A table over one connection per range of a text column.
@@ -70,3 +73,29 @@ class JdbcDatabase:
             ranges.append(rest.where(key < bound))
             rest = rest.where((key >= bound) | key.isNull())
         return reduce(DataFrame.union, [*ranges, rest])
+
+
+@dataclass(frozen=True)
+class JdbcSource:
+    """Histories and masters that an outside database holds under these qualified ``names``.
+
+    A history is read in one query per month of the calendar, over as many connections as the
+    database allows. Rows of any other month come with the first or the last query.
+    """
+
+    database: JdbcDatabase
+    names: Mapping[str, str]
+    calendar: Period = CALENDAR
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that reads."""
+        return self.database.spark
+
+    def read(self, table: str) -> DataFrame:
+        """All rows of a table, under its declared schema."""
+        schema = StructType.fromDDL(INPUT_SCHEMAS[table])
+        bounds = self.calendar.months[1:] if MONTH in schema.names else []
+        rows = self.database.read_in_ranges(self.names[table], MONTH, bounds)
+        typed = rows.select(*(F.col(it.name).cast(it.dataType).alias(it.name) for it in schema))
+        return typed.coalesce(self.database.connections)

@@ -1,6 +1,6 @@
 """Input tables, by name."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -33,6 +33,18 @@ class ParquetFolder:
         return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{self.path}/{table}.parquet")
 
 
+@dataclass(frozen=True)
+class Tables:
+    """Any DataFrames, by name."""
+
+    spark: SparkSession
+    by_name: Mapping[str, DataFrame]
+
+    def read(self, table: str) -> DataFrame:
+        """The rows given for a table."""
+        return self.by_name[table]
+
+
 def read_histories(source: TableSource) -> list[DataFrame]:
     """Customer, policy and flag history, in that order."""
     return [source.read(feed.history) for feed in FEEDS]

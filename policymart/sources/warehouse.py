@@ -1,32 +1,50 @@
 """The database that holds the histories, the dimensions and the fact."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policymart.schemas import CUSTOMER, FACT_COLUMNS, FACT_TABLE, FEEDS, MONTH
-from policymart.sources.database import SUCCESSOR_SUFFIX, Database, Layout
+from policymart.schemas import FACT_COLUMNS, FACT_TABLE, FEEDS, MONTH, Feed
+from policymart.sources.database import BUCKET, Database, Layout
 
 HISTORY_LAYOUT = Layout(partition_by=[MONTH])
 
-# With each file sorted by customer, a lookup reads about one page per file of its month.
-FACT_LAYOUT = Layout(partition_by=[MONTH], sort_by=[CUSTOMER])
-
 _MONTHLY_TABLES = {FACT_TABLE: FACT_COLUMNS, **{feed.history: feed.fields for feed in FEEDS}}
 
+# On a history: the months that have changed since the fact was last brought up to date.
+_CHANGED_MONTHS = "policymart.changed_months"
+
 
 class Warehouse(Database):
     """A ``Database`` whose month-partitioned tables read back exactly as they were written."""
 
-    def read(self, table: str) -> DataFrame:
-        return _as_declared(table, super().read(table))
-
-    def snapshot(self, table: str) -> DataFrame:
-        return _as_declared(table, super().snapshot(table))
-
-
-def _as_declared(table: str, rows: DataFrame) -> DataFrame:
-    # Partitioning moves the month to the end and turns an empty one into null.
-    columns = _MONTHLY_TABLES.get(table.removesuffix(SUCCESSOR_SUFFIX))
-    if columns is None:
-        return rows
-    return rows.withColumn(MONTH, F.coalesce(MONTH, F.lit(""))).select(*columns)
+    def read_buckets(self, table: str, buckets: Iterable[int]) -> DataFrame:
+        """The rows in some buckets of a table. No file of another bucket is listed or opened."""
+        stored = Database(self.spark, self.name).read(table)
+        return self._presented(table, stored.where(F.col(BUCKET).isin(list(buckets))))
+
+    def note_changes(self, feed: Feed, months: Iterable[str]) -> None:
+        """Record, before writing them, that months of a history are ahead of the fact."""
+        changed = sorted({*self._changed(feed), *months})
+        self.set_property(feed.history, _CHANGED_MONTHS, json.dumps(changed))
+
+    def changed_months(self) -> set[str]:
+        """The months that ``note_changes`` has recorded for any history."""
+        return {month for feed in FEEDS for month in self._changed(feed)}
+
+    def forget_changes(self) -> None:
+        """Record that the fact has caught up with the histories."""
+        for feed in filter(self._changed, FEEDS):
+            self.set_property(feed.history, _CHANGED_MONTHS, None)
+
+    def _changed(self, feed: Feed) -> list[str]:
+        listed = self.exists(feed.history) and self.get_property(feed.history, _CHANGED_MONTHS)
+        return json.loads(listed or "[]")
+
+    def _presented(self, table: str, rows: DataFrame) -> DataFrame:
+        # Partitioning moves the month to the end and turns an empty one into null.
+        if table not in _MONTHLY_TABLES:
+            return rows
+        return rows.withColumn(MONTH, F.coalesce(MONTH, F.lit(""))).select(*_MONTHLY_TABLES[table])

@@ -11,18 +11,19 @@ from policymart.plans.history.cleansing import clean_customers
 from policymart.plans.history.corrections import DELIVERY_ORDER
 from policymart.schemas import CUSTOMER, CUSTOMER_FEED, MONTH
 from policymart.sources.database import Database
-from policymart.streaming.runs import BATCH, run_batches, store_batch
+from policymart.streaming.runs import BATCH, Batch, run_batches, store_batch, stream_of
 
 DISTINCT_LINES_TABLE = "distinct_customer_lines"
 CURRENT_TABLE = "current_customer"
 
 
-def drop_resent_lines(stream: DataFrame, database: Database, checkpoint: str) -> None:
+def drop_resent_lines(rows: DataFrame, database: Database, checkpoint: str) -> None:
     """Append each distinct raw line to ``distinct_customer_lines`` once, whenever it is resent."""
-    run_batches(stream, checkpoint, partial(append_new_lines, database))
+    stream = stream_of(checkpoint, database, DISTINCT_LINES_TABLE)
+    run_batches(rows, checkpoint, stream, partial(append_new_lines, database))
 
 
-def append_new_lines(database: Database, rows: DataFrame, batch_id: int) -> None:
+def append_new_lines(database: Database, rows: DataFrame, batch: Batch) -> None:
     """Append the lines of one batch that no earlier batch had.
 
     Streaming ``dropDuplicates`` would keep every line a second time as state, and send all copies
@@ -30,35 +31,39 @@ def append_new_lines(database: Database, rows: DataFrame, batch_id: int) -> None
     stored lines of their own month only.
     """
     month = F.when(is_valid_month(MONTH), F.col(MONTH)).otherwise("none").alias("filed_under")
-    lines = rows.select(*CUSTOMER_FEED.fields, month, F.lit(batch_id).alias(BATCH))
+    lines = rows.select(*CUSTOMER_FEED.fields, month, F.lit(batch.number).alias(BATCH))
     if database.exists(DISTINCT_LINES_TABLE):
+        database.recover(DISTINCT_LINES_TABLE)
         months = rows.agg(F.collect_set(month)).first()[0]
         stored = database.read(DISTINCT_LINES_TABLE).where(F.col("filed_under").isin(months))
-        lines = lines.unionByName(stored.where(F.col(BATCH) < batch_id))
+        lines = lines.unionByName(stored.where(F.col(BATCH) < batch.number))
     first_seen = lines.groupBy(*CUSTOMER_FEED.fields, "filed_under").agg(F.min(BATCH).alias(BATCH))
-    new_lines = first_seen.where(F.col(BATCH) == batch_id)
-    store_batch(database, DISTINCT_LINES_TABLE, new_lines, batch_id, ["filed_under"])
+    new_lines = first_seen.where(F.col(BATCH) == batch.number)
+    store_batch(database, DISTINCT_LINES_TABLE, new_lines, batch, ["filed_under"])
 
 
 def upsert_current_customers(
-    stream: DataFrame, default_district: str | None, database: Database, checkpoint: str
+    rows: DataFrame, default_district: str | None, database: Database, checkpoint: str
 ) -> None:
-    """Keep in ``current_customer`` each customer's row of the newest month, as last delivered."""
-    cleansed = clean_customers(stream, default_district)
-    run_batches(cleansed, checkpoint, partial(merge_current_customers, database))
+    """Keep each customer's row of the newest month, as last delivered, for ``current_customers``."""
+    cleansed = clean_customers(rows, default_district)
+    stream = stream_of(checkpoint, database, CURRENT_TABLE)
+    run_batches(cleansed, checkpoint, stream, partial(merge_current_customers, database))
 
 
-def merge_current_customers(database: Database, rows: DataFrame, batch_id: int) -> None:
-    """Merge one batch of cleansed rows. The table itself is the state, so there is no second copy.
+def merge_current_customers(database: Database, rows: DataFrame, batch: Batch) -> None:
+    """Store the winning row of each customer in one batch of cleansed rows, and touch no others.
 
-    It is swapped in whole and carries the number of its last batch, so a repeated batch is skipped
-    and ``rows_seen`` counts nothing twice.
+    A row that it supersedes is passed over by readers until compaction removes it.
     """
-    candidates = rows.withColumn("rows_seen", F.lit(1))
-    if database.exists(CURRENT_TABLE):
-        current = database.read(CURRENT_TABLE)
-        if not current.where(F.col(BATCH) == batch_id).isEmpty():
-            return
-        candidates = candidates.unionByName(current.drop(BATCH))
-    latest = last_per_key(candidates, [CUSTOMER], [MONTH, *DELIVERY_ORDER], summed=["rows_seen"])
-    database.replace(CURRENT_TABLE, latest.withColumn(BATCH, F.lit(batch_id)))
+    winners = _newest(rows.withColumn("rows_seen", F.lit(1)))
+    store_batch(database, CURRENT_TABLE, winners, batch, fold=_newest)
+
+
+def current_customers(database: Database) -> DataFrame:
+    """Each customer's current row, with the number of their ``rows_seen`` so far."""
+    return _newest(database.read(CURRENT_TABLE).drop(BATCH))
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    return last_per_key(rows, [CUSTOMER], [MONTH, *DELIVERY_ORDER], summed=["rows_seen"])

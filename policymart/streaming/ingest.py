@@ -1,6 +1,7 @@
 """The scheduled incremental load of feed files into history."""
 
-from functools import partial
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +9,18 @@ from pyspark.sql import functions as F
 from policymart.concurrency import for_each
 from policymart.config import CUT_MONTH
 from policymart.functions.months import checked_month
-from policymart.plans.history.cleansing import loadable_rows
-from policymart.plans.history.reload import ensure_history
+from policymart.operators.joins import broadcast_if_small
+from policymart.plans.history import reload
+from policymart.plans.history.cleansing import cleanser
 from policymart.plans.history.screening import rejected_rows
 from policymart.schemas import FEEDS, MONTH, Feed
 from policymart.sources.feed_files import feed_rows, stream_feed_lines
 from policymart.sources.scratch import Scratch
 from policymart.sources.warehouse import Warehouse
-from policymart.streaming.runs import BATCH_BYTES, months_of_batch, run_batches, store_batch
+from policymart.streaming.runs import BATCH_BYTES, Batch, run_batches, store_batch, stream_of
+
+# On a history: the last batch that began to add rows, and the time of the newest file before that.
+_APPENDING = "policymart.appending"
 
 
 def ingest_files(
@@ -27,41 +32,68 @@ def ingest_files(
 ) -> None:
     """Load the feed files that no earlier run with this checkpoint has loaded.
 
-    Loaded rows are kept by batch in ``<feed>_ingested``. Each history month that a batch touches is
-    then rewritten from there, so it holds all its files so far and none of its provisional rows,
-    also when a batch is repeated. Rows that are not loaded go to ``<feed>_ingest_quarantine``.
+    A month's first files replace its imported, provisional rows. Later ones are added to what is
+    there, so reloads and corrections in between stay in force, and a file that a reload has already
+    brought in under the same name is skipped. Rows that are not loaded go to
+    ``<feed>_ingest_quarantine``. Any other checkpoint than the first raises ``WrongCheckpoint``.
     """
     checked_month(cut_month)
+    progress = {feed: f"{checkpoint}/{feed.name}" for feed in FEEDS}
+    streams = {f: stream_of(progress[f], warehouse, ingest_quarantine_table(f)) for f in FEEDS}
 
     def ingest(feed: Feed) -> None:
-        ensure_history(warehouse, feed)
+        reload.ensure_history(warehouse, feed)
         lines = stream_feed_lines(warehouse.spark, feed_folder, feed, batch_bytes)
-        load = partial(_load_batch, warehouse, feed, cut_month)
-        run_batches(lines, f"{checkpoint}/{feed.name}", load)
+        cleansing = cache(partial(cleanser, feed, warehouse, cut_month))
+        load = partial(_load_batch, warehouse, feed, cut_month, cleansing)
+        run_batches(lines, progress[feed], streams[feed], load)
 
     for_each(warehouse.spark, FEEDS, ingest)
 
 
-def ingested_table(feed: Feed) -> str:
-    """The table of all rows that incremental runs have loaded."""
-    return f"{feed.name}_ingested"
-
-
 def ingest_quarantine_table(feed: Feed) -> str:
     """The table of all rows that incremental runs have set aside."""
     return f"{feed.name}_ingest_quarantine"
 
 
 def _load_batch(
-    warehouse: Warehouse, feed: Feed, cut_month: str, lines: DataFrame, batch_id: int
+    warehouse: Warehouse,
+    feed: Feed,
+    cut_month: str,
+    cleansing: Callable[[], Callable[[DataFrame], DataFrame]],
+    lines: DataFrame,
+    batch: Batch,
 ) -> None:
     with Scratch(warehouse.spark) as scratch:
         rows = feed_rows(lines, feed, scratch)
         rejected = rejected_rows(rows, feed, cut_month)
-        store_batch(warehouse, ingest_quarantine_table(feed), rejected, batch_id)
-        loadable = loadable_rows(rows, feed, warehouse, cut_month)
-        store_batch(warehouse, ingested_table(feed), loadable, batch_id, [MONTH])
+        store_batch(warehouse, ingest_quarantine_table(feed), rejected, batch)
 
-    ingested = warehouse.read(ingested_table(feed))
-    months = months_of_batch(ingested, batch_id)
-    warehouse.replace_partitions(feed.history, ingested.where(F.col(MONTH).isin(months)))
+        loaded = reload.loaded_files(warehouse, feed)
+        new = cleansing()(rows).where(F.col(MONTH) >= cut_month)
+        new = new.join(broadcast_if_small(loaded), ["file_name", MONTH], "left_anti")
+        files = scratch.materialize(reload.files_of(new))
+        months, begun = set(reload.months_of(files)), set(reload.months_of(loaded))
+        warehouse.note_changes(feed, months)
+        if months - begun:
+            warehouse.replace_partitions(feed.history, new.where(~F.col(MONTH).isin(begun)))
+        if months & begun:
+            _append_once(warehouse, feed, new, months & begun, batch)
+        reload.record_files(warehouse, feed, files, keep=F.lit(True))
+
+
+def _append_once(
+    warehouse: Warehouse, feed: Feed, rows: DataFrame, months: set[str], batch: Batch
+) -> None:
+    """Add a batch's rows of some months, except those that an earlier attempt at it got in."""
+    warehouse.recover(feed.history)
+    rows = rows.where(F.col(MONTH).isin(months)).select(*feed.fields)
+    stored = warehouse.read(feed.history).where(F.col(MONTH).isin(months))
+    written_at = F.unix_micros("_metadata.file_modification_time")
+    attempted, _, since = (warehouse.get_property(feed.history, _APPENDING) or "").rpartition(" ")
+    if attempted == str(batch):
+        rows = rows.exceptAll(stored.where(written_at > int(since)).select(*feed.fields))
+    else:
+        newest = stored.agg(F.max(written_at)).first()[0] or 0
+        warehouse.set_property(feed.history, _APPENDING, f"{batch} {newest}")
+    warehouse.append(feed.history, rows)

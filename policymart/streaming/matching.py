@@ -8,14 +8,16 @@ the rows wait in a Parquet table instead, and each batch is a pruned, skew-safe
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policymart.concurrency import for_each
 from policymart.operators.aggregates import union_all
-from policymart.operators.joins import JoinSide, is_small, join_splitting_hot_keys
+from policymart.operators.joins import JoinSide, join_splitting_hot_keys, prefilter_by_keys
 from policymart.schemas import CUSTOMER_FEED, FLAG_FEED, MONTH, POLICY_FEED, SNAPSHOT_KEY, Feed
 from policymart.sources.database import Database
-from policymart.streaming.runs import BATCH, months_of_batch, run_batches, store_batch
+from policymart.sources.scratch import Scratch
+from policymart.streaming.runs import BATCH, Batch, run_batches, store_batch, stream_of
 
 ARRIVED_TABLE = "arrived_rows"
 MATCHED_TABLE = "matched_policy_lines"
@@ -43,25 +45,31 @@ def match_feeds(cleansed: Mapping[Feed, DataFrame], database: Database, checkpoi
         cleansed[feed].select(F.lit(feed.name).alias("feed"), *SNAPSHOT_KEY, *columns)
         for feed, columns in _CONTRIBUTED.items()
     )
-    run_batches(arrivals, checkpoint, partial(match_batch, database))
+    stream = stream_of(checkpoint, database, ARRIVED_TABLE, MATCHED_TABLE)
+    run_batches(arrivals, checkpoint, stream, partial(match_batch, database))
 
 
-def match_batch(database: Database, rows: DataFrame, batch_id: int) -> None:
-    """Store a batch, then the matches whose last member came in it, so that each is made once."""
-    store_batch(database, ARRIVED_TABLE, rows, batch_id, [MONTH])
-    arrived = database.read(ARRIVED_TABLE)
-    concerned = arrived.where(F.col(MONTH).isin(months_of_batch(arrived, batch_id)))
-    new_keys = arrived.where(F.col(BATCH) == batch_id).select(*SNAPSHOT_KEY)
-    if is_small(new_keys):
-        concerned = concerned.join(F.broadcast(new_keys), list(SNAPSHOT_KEY), "left_semi")
+def match_batch(database: Database, rows: DataFrame, batch: Batch) -> None:
+    """Store a batch, then the matches that have a member from it. No older match is made again.
 
-    def side(feed: Feed) -> JoinSide:
-        batch = F.col(BATCH).alias(f"{feed.name}_batch")
-        own_rows = concerned.where(F.col("feed") == feed.name)
+    Of the stored rows, only the batch's months are read, and hardly more than its keys shuffled.
+    """
+    store_batch(database, ARRIVED_TABLE, rows, batch, [MONTH])
+    arrived, is_new = database.read(ARRIVED_TABLE), F.col(BATCH) == batch.number
+    new_keys = arrived.where(is_new).select(*SNAPSHOT_KEY)
+    in_months = arrived.where(F.col(MONTH).isin(new_keys.agg(F.collect_set(MONTH)).first()[0]))
+    feeds = list(_CONTRIBUTED)
+
+    def side(feed: Feed, age: Column) -> JoinSide:
+        own_rows = concerned.where((F.col("feed") == feed.name) & age)
         spread = F.xxhash64("file_name", "line_no") if feed == POLICY_FEED else None
-        return JoinSide(own_rows.select(*SNAPSHOT_KEY, *_CONTRIBUTED[feed], batch), spread)
+        return JoinSide(own_rows.select(*SNAPSHOT_KEY, *_CONTRIBUTED[feed]), spread)
+
+    def first_new_in(place: int) -> DataFrame:
+        ages = [*[~is_new] * place, is_new, *[F.lit(True)] * (len(feeds) - place - 1)]
+        return join_splitting_hot_keys(list(map(side, feeds, ages)), SNAPSHOT_KEY)
 
-    matches = join_splitting_hot_keys([side(feed) for feed in _CONTRIBUTED], SNAPSHOT_KEY)
-    completed_in = F.greatest(*(f"{feed.name}_batch" for feed in _CONTRIBUTED))
-    completed = matches.where(completed_in == batch_id).select(*MATCHED_COLUMNS)
-    store_batch(database, MATCHED_TABLE, completed, batch_id)
+    with Scratch(database.spark) as scratch:
+        concerned = scratch.materialize(prefilter_by_keys(in_months, new_keys))
+        matches = union_all(for_each(database.spark, range(len(feeds)), first_new_in))
+        store_batch(database, MATCHED_TABLE, matches.select(*MATCHED_COLUMNS), batch)

@@ -67,7 +67,7 @@ def stream_latest_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     district = default_district(source.read(CUSTOMER_FEED.history))
     for streams, checkpoint in _runs(source, [CUSTOMER_FEED]):
         customers.upsert_current_customers(streams[CUSTOMER_FEED], district, database, checkpoint)
-    current = database.read(customers.CURRENT_TABLE)
+    current = customers.current_customers(database)
     return as_doubles(current.select(*CUSTOMER_FEED.fields, "rows_seen"))
 
 

@@ -1,25 +1,48 @@
 """What all incremental jobs share: reading an inbox, running to its end, and writing once."""
 
+import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policymart.schemas import MONTH, Feed
+from policymart.schemas import Feed
 from policymart.sources.database import Database, Layout
+from policymart.sources.feed_files import ANY_FILE_AGE
+from policymart.sources.filesystem import hadoop_path, list_folder
 
 BATCH = "batch_id"
 
 # A backlog is worked off in batches of about this much input, each saved before the next begins.
 BATCH_BYTES = 256 * 2**30
 
+# So many stored batches are folded into one, and so many of those again, and so on.
+BATCHES_PER_FOLD = 8
+
+# On a table: the stream whose batch numbers it holds.
+STREAM = "policymart.stream"
+
+_STREAM_MARK = "stream-"
+
+
+class WrongCheckpoint(ValueError):
+    """A table was filled under other saved progress than the one given."""
+
+
+class Batch(NamedTuple):
+    """A batch's number, which means something only within its stream."""
+
+    stream: str
+    number: int
+
 
 def stream_feed(
     spark: SparkSession, inbox: str, feed: Feed, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in the feed's folder of an inbox."""
-    reader = spark.readStream.schema(feed.schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(inbox_folder(inbox, feed))
+    """The rows of the Parquet files that arrive in the feed's folder of an inbox, of any date."""
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
+    return reader.schema(feed.schema).parquet(inbox_folder(inbox, feed))
 
 
 def inbox_folder(inbox: str, feed: Feed) -> str:
@@ -27,37 +50,78 @@ def inbox_folder(inbox: str, feed: Feed) -> str:
     return f"{inbox}/{feed.table}"
 
 
+def stream_of(checkpoint: str, database: Database, *tables: str) -> str:
+    """The id of the stream that saves its progress in ``checkpoint`` and writes these tables.
+
+    Under another checkpoint batch numbers start again, and would overwrite or hide stored rows.
+    So this raises ``WrongCheckpoint`` if one of the tables belongs to another stream.
+    """
+    system, location = hadoop_path(database.spark, checkpoint)
+    entries = list_folder(database.spark, checkpoint) if system.exists(location) else []
+    marks = (entry.name for entry in entries if entry.name.startswith(_STREAM_MARK))
+    stream = next(marks, _STREAM_MARK + uuid.uuid4().hex)
+    for table in filter(database.exists, tables):
+        if database.get_property(table, STREAM) != stream:
+            raise WrongCheckpoint(f"{table} was not filled under the checkpoint {checkpoint}")
+    system.mkdirs(location.suffix(f"/{stream}"))
+    return stream
+
+
 def run_batches(
-    stream: DataFrame,
+    rows: DataFrame,
     checkpoint: str,
-    write: Callable[[DataFrame, int], None],
+    stream: str,
+    write: Callable[[DataFrame, Batch], None],
     output_mode: str = "append",
 ) -> None:
     """Hand ``write`` each batch that has arrived since the progress in ``checkpoint``, and stop.
 
     After a failure, ``write`` may get the same batch again.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    writer = rows.writeStream.foreachBatch(lambda new, number: write(new, Batch(stream, number)))
+    writer = writer.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def keep_totals(totals: DataFrame, database: Database, table: str, checkpoint: str) -> None:
     """Keep a table equal to a streaming aggregate that has few groups and accepts any lateness."""
-    run_batches(totals, checkpoint, lambda rows, _: database.replace(table, rows), "complete")
+
+    def publish(rows: DataFrame, batch: Batch) -> None:
+        database.replace(table, rows, Layout(properties={STREAM: batch.stream}))
+
+    run_batches(totals, checkpoint, stream_of(checkpoint, database, table), publish, "complete")
 
 
 def store_batch(
-    database: Database, table: str, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()
+    database: Database,
+    table: str,
+    rows: DataFrame,
+    batch: Batch,
+    partition_by: Sequence[str] = (),
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Add rows under their batch number, in place of anything that an earlier attempt left."""
-    numbered = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-    if not database.create_if_absent(table, numbered, Layout([BATCH, *partition_by])):
-        stored = database.partitions(table, BATCH)
-        database.drop_partitions(table, BATCH, (no for no in stored if int(no) >= batch_id))
-        database.append(table, numbered)
+    """Add rows under their batch number, in place of anything that an earlier attempt left.
 
-
-def months_of_batch(stored: DataFrame, batch_id: int) -> list[str]:
-    """The months for which a batch has stored rows."""
-    return stored.where(F.col(BATCH) == batch_id).agg(F.collect_set(MONTH)).first()[0]
+    Earlier batches are compacted like the digits of a counter, through ``fold``, and then carry
+    the number of the last of them. A table thus holds a few partitions per digit of the batch
+    number, and a row is rewritten once per digit.
+    """
+    layout = Layout([BATCH, *partition_by], properties={STREAM: batch.stream})
+    if database.create_if_absent(table, _numbered(rows, batch.number), layout):
+        return
+    database.drop_partitions(table, BATCH, [str(batch.number)])
+    database.append(table, _numbered(rows, batch.number))
+
+    span = 1
+    while batch.number and batch.number % (span * BATCHES_PER_FOLD) == 0:
+        span *= BATCHES_PER_FOLD
+    if span > 1:
+        due = range(batch.number - span, batch.number)
+        stored = [number for number in map(int, database.partitions(table, BATCH)) if number in due]
+        folded = fold(database.read(table).where(F.col(BATCH).isin(stored)).drop(BATCH))
+        folded = _numbered(folded, due[-1]).hint("rebalance", *partition_by)
+        database.revise(table, folded, layout, map(str, [*stored, due[-1]]))
+
+
+def _numbered(rows: DataFrame, number: int) -> DataFrame:
+    return rows.withColumn(BATCH, F.lit(number).cast("long"))

@@ -4,21 +4,30 @@ from collections import Counter
 from datetime import UTC, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from policymart.config import CUT_MONTH
 from policymart.operators.constraints import ConstraintError
 from policymart.operators.sizing import TASK_SIZE_SETTING
 from policymart.plans.history import corrections
-from policymart.plans.history.reload import HISTORY_TABLES, import_histories, reload_history
+from policymart.plans.history.reload import (
+    HISTORY_TABLES,
+    import_histories,
+    loaded_files_table,
+    reload_history,
+)
 from policymart.plans.history.screening import quarantine_table
 from policymart.plans.landing import staging
 from policymart.plans.quality import checks
-from policymart.plans.warehouse import dimensions, fact
+from policymart.plans.rfm import restatement
+from policymart.plans.warehouse import dimensions, fact, gate, masters
 from policymart.plans.warehouse.queries import LoadStopped
-from policymart.plans.warehouse.refresh import load_warehouse, reload_step
+from policymart.plans.warehouse.refresh import build_warehouse, load_warehouse, reload_step
 from policymart.plans.warehouse.star import Star
+from policymart.plans.warehouse.transfer import transfer_totals
 from policymart.schemas import CUSTOMER_FEED, FACT_COLUMNS, FACT_TABLE, FEEDS, MONTH, POLICY_FEED
+from policymart.sources.jdbc import JdbcDatabase, JdbcSource
 from policymart.sources.tables import ParquetFolder, literal_table, read_histories
 from policymart.sources.warehouse import HISTORY_LAYOUT
 from tests.awkward_tables import write_tables
@@ -80,6 +89,7 @@ def test_a_load_stopped_at_each_step_in_turn_still_completes(loaded, awkward, tm
         FACT_TABLE,
         *HISTORY_TABLES,
         *map(quarantine_table, FEEDS),
+        *map(loaded_files_table, FEEDS),
         *(dimension.table for dimension in dimensions.DIMENSIONS),
         *(f"{kind}_report" for kind in ("key", "column", "orphan")),
     }
@@ -118,6 +128,23 @@ def test_a_strict_load_fails_on_a_rejected_line(loaded, awkward, tmp_path):
     assert loaded.read(POLICY_FEED.history).count() == loaded.read(FACT_TABLE).count() == 3
 
 
+def test_a_strict_load_changes_nothing_until_all_codes_are_known(loaded, awkward, tmp_path):
+    folders = str(tmp_path / "feeds"), CUT_MONTH, str(tmp_path / "warehouse")
+    stored = files_in(tmp_path / "warehouse")
+    for feed in FEEDS:
+        land_file(tmp_path / "feeds", feed, "_1", {"product_code": "77"})
+    with pytest.raises(gate.DeliveryRefused) as refusal:
+        load_warehouse(*folders, masters=awkward, strict=True)
+    assert (refusal.value.bad_lines, refusal.value.faulty_rows) == (0, 1)
+    assert bag(loaded.read(gate.REFUSED_ROWS_TABLE), "orphan_columns") == {("product_code",): 1}
+    assert stored < files_in(tmp_path / "warehouse")
+
+    land_file(tmp_path / "feeds", POLICY_FEED, "_1", {"premium": "7"})
+    load_warehouse(*folders, masters=awkward, strict=True)
+    assert set(bag(loaded.read(FACT_TABLE), "total_premium")) == {(100,), (7,)}
+    assert not loaded.exists(gate.REFUSED_ROWS_TABLE)
+
+
 def test_an_incremental_fact_leaves_earlier_months_unwritten(spark, loaded, tmp_path):
     october = files_in(tmp_path / "warehouse/fact/snapshot_month=201010")
     fact.refresh_fact_months(loaded, [history(spark, feed, {"premium": "7"}) for feed in FEEDS])
@@ -126,13 +153,25 @@ def test_an_incremental_fact_leaves_earlier_months_unwritten(spark, loaded, tmp_
     assert october and files_in(tmp_path / "warehouse/fact/snapshot_month=201010") == october
 
 
-def test_a_lookup_prunes_months_and_pushes_customers_into_the_scan(spark, loaded):
-    requests = [("1", "201010"), ("1", "201010"), ("2", "201010"), ("1", None)]
-    schema = "customer_id string, snapshot_month string"
-    found = fact.look_up(loaded, literal_table(spark, requests, schema))
-    scan = next(line for line in plan_of(found).splitlines() if f".{FACT_TABLE}[" in line)
-    assert "snapshot_month=201010]" in scan and "In(customer_id" in scan
-    assert bag(found, "customer_id", MONTH) == {("1", "201010"): 1}
+def test_a_lookup_opens_only_the_files_of_its_bucket_and_month(spark, warehouse, tmp_path):
+    rows = [{"customer_id": str(n), **month} for n in range(200) for month in (OCTOBER, DECEMBER)]
+    with settings(spark, {TASK_SIZE_SETTING: "1k"}):
+        fact.store_fact(warehouse, fact.fact_rows(*(history(spark, it, *rows) for it in FEEDS)))
+    files = files_in(tmp_path / "warehouse/fact")
+    own = {file for file in files if "7" in pq.ParquetFile(file).read()["customer_id"].to_pylist()}
+    assert len(own) == 2 and len(files) > 20
+
+    def look_up(*requests, schema="customer_id string, snapshot_month string"):
+        found = fact.look_up(warehouse, literal_table(spark, requests, schema))
+        return bag(found, "customer_id", MONTH)
+
+    # The other files are corrupted on purpose, so that opening one would fail.
+    for file in files - own:
+        file.write_text("not Parquet")
+    assert set(look_up(["7"], schema="customer_id string")) == {("7", "201010"), ("7", "201012")}
+    max(own).write_text("not Parquet")
+    requests = [("7", "201010"), ("7", "201010"), ("7", None), *(("7", str(n)) for n in range(2000))]
+    assert look_up(*requests) == {("7", "201010"): 1}
 
 
 def test_merging_twice_fills_blanks_alike_though_the_commonest_district_changed(spark, loaded):
@@ -147,6 +186,70 @@ def test_merging_twice_fills_blanks_alike_though_the_commonest_district_changed(
             ("1", "201011", "41", "0101001"): 1,
             ("1", "201012", "40", "0101001"): 1,
         }
+        origins = bag(corrections.history_with_origin(loaded), "customer_id", "origin")
+        assert origins == {("1", "updated"): 2, ("2", "inserted"): 1, ("1", "kept"): 1}
+
+
+def test_a_load_rebuilds_only_open_and_corrected_months(spark, loaded, awkward, tmp_path):
+    def load():
+        load_warehouse(str(tmp_path / "feeds"), CUT_MONTH, str(tmp_path / "warehouse"), awkward)
+        assert bag(loaded.read(FACT_TABLE)) == bag(fact.fact_rows(*read_histories(loaded)))
+        return files_in(tmp_path / "warehouse/fact/snapshot_month=201010")
+
+    for feed in FEEDS:
+        land_file(tmp_path / "feeds", feed, "_1", {"premium": "7"}, {MONTH: "201101"})
+    october = files_in(tmp_path / "warehouse/fact/snapshot_month=201010")
+    assert october and load() == october
+    corrections.merge_corrections(loaded, delivery(spark, CUSTOMER_FEED, OCTOBER | {"age": "77"}))
+    assert load() != october
+
+
+def test_a_restatement_that_stopped_still_lists_what_changed(spark, loaded, tmp_path, monkeypatch):
+    november = files_in(tmp_path / "warehouse/fact/snapshot_month=201011")
+    late = [OCTOBER | {"premium": "1", "currency": "usd"}, OCTOBER | {"premium": "2"}]
+    deliveries = {POLICY_FEED: delivery(spark, POLICY_FEED, *late, {"premium": "555"})}
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(restatement, "_changes", lambda _: 1 / 0)
+        restatement.restate(loaded, deliveries)
+    restatement.restate(loaded, deliveries)
+    changes = loaded.read(restatement.RESTATED_TABLE)
+    assert bag(changes, "old_rows", "new_rows", "premium_change") == {(3, 4, Decimal("-94.21")): 1}
+    assert november and files_in(tmp_path / "warehouse/fact/snapshot_month=201011") == november
+
+
+def test_later_masters_drop_only_unused_members(spark, loaded, awkward, tmp_path):
+    dimensions.create_dimensions(loaded, awkward, dimensions.MASTER_DIMENSIONS)
+    later = {"agency_master": [("0002", ""), ("0003", "NORTE"), ("7", "")]}
+    broken = write_tables(tmp_path, later | {"product_master": [(None, "SIN CÓDIGO")]})
+    stored = files_in(tmp_path / "warehouse")
+    with pytest.raises(ConstraintError):
+        masters.update_master_dimensions(loaded, ParquetFolder(spark, broken))
+    assert files_in(tmp_path / "warehouse") == stored
+
+    sound = ParquetFolder(spark, write_tables(tmp_path, later))
+    agencies = masters.update_master_dimensions(loaded, sound).where("dimension_name = 'agency'")
+    assert set(bag(agencies, "code", "change_kind", "fact_rows")) == {
+        ("0001", "retained", 3),
+        ("0002", "updated", 0),
+        ("0003", "unchanged", 0),
+        ("0007", "removed", 0),
+        ("7", "added", 0),
+    }
+    assert loaded.read(dimensions.AGENCY.table).count() == 4
+
+
+def test_an_outside_database_gives_the_same_warehouse_as_a_folder(spark, awkward, tmp_path):
+    outside = JdbcDatabase.from_session(spark)
+    tables = (*HISTORY_TABLES, *(dimension.master for dimension in dimensions.MASTER_DIMENSIONS))
+    for table in tables:
+        widths = {MONTH: 20} if table in HISTORY_TABLES else {}
+        outside.recreate(f"core.{table}", awkward.read(table), widths)
+    source = JdbcSource(outside, {table: f"core.{table}" for table in tables})
+    warehouse = build_warehouse(source, str(tmp_path / "warehouse"))
+    assert list(map(bag, read_histories(warehouse))) == list(map(bag, read_histories(awkward)))
+    assert bag(warehouse.read(FACT_TABLE)) == bag(fact.fact_rows(*read_histories(awkward)))
+    agencies = transfer_totals(warehouse).where("table_name = 'agency'")
+    assert bag(agencies) == {("agency", "", 4, 0, 1, 4 * 4 + 2 * len("NORTE")): 1}
 
 
 def test_an_import_leaves_existing_history_alone(loaded, awkward):
@@ -179,23 +282,23 @@ def test_inferred_members_are_added_once_and_leave_no_orphans(spark, warehouse,
 
 def test_only_a_refresh_changes_a_stored_dimension(spark, warehouse, awkward, tmp_path):
     changed = {"agency_master": [("0001", "RENAMED"), ("0500", "NEW")]}
-    masters, agencies = ParquetFolder(spark, write_tables(tmp_path, changed)), [dimensions.AGENCY]
+    later, agencies = ParquetFolder(spark, write_tables(tmp_path, changed)), [dimensions.AGENCY]
 
     def names():
         return {row[0]: row[1] for row in warehouse.read(dimensions.AGENCY.table).collect()}
 
     dimensions.create_dimensions(warehouse, awkward, agencies)
     before = names()
-    dimensions.create_dimensions(warehouse, masters, agencies)
+    dimensions.create_dimensions(warehouse, later, agencies)
     assert names() == before
-    dimensions.refresh_dimensions(warehouse, masters, agencies)
+    dimensions.refresh_dimensions(warehouse, later, agencies)
     assert names() == before | dict(changed["agency_master"])
 
 
 def test_a_master_with_a_repeated_key_is_not_stored(spark, warehouse, tmp_path):
-    masters = write_tables(tmp_path, {"agency_master": [("0001", "UNO"), ("0001", "OTRO")]})
+    folder = write_tables(tmp_path, {"agency_master": [("0001", "UNO"), ("0001", "OTRO")]})
     with pytest.raises(ConstraintError):
-        dimensions.create_dimensions(warehouse, ParquetFolder(spark, masters), [dimensions.AGENCY])
+        dimensions.create_dimensions(warehouse, ParquetFolder(spark, folder), [dimensions.AGENCY])
     assert warehouse.tables() == []
 
 

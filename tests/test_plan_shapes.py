@@ -51,6 +51,11 @@ def test_scans_read_only_the_columns_and_rows_needed(plan):
     assert "flag_vip" not in scan_of(text, "flag_history")
 
 
+@pytest.mark.parametrize("name", ["customer_profile", "customer_measures"])
+def test_the_latest_month_is_chosen_in_one_pass_over_the_policies(plan, name):
+    assert plan(name).count("policy_history.parquet") == 1
+
+
 def test_a_month_filter_reaches_all_three_histories(plan):
     text = plan("report_monthly_growth")
     for table in ("customer_history", "policy_history", "flag_history"):

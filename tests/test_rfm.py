@@ -2,15 +2,22 @@
 
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from policymart.functions.months import Period
+from policymart.operators import joins
+from policymart.operators.sizing import TASK_SIZE_SETTING
 from policymart.plans.quality.audits import signup_recency_audit
 from policymart.plans.rfm import mart, metrics, scoring
 from policymart.plans.warehouse.fact import fact_rows
 from policymart.plans.warehouse.star import Star
 from policymart.schemas import CUSTOMER_FEED, FLAG_FEED, MONTH, POLICY_FEED
+from policymart.sources.scratch import materialize
+from tests.plans import NO_AUTOMATIC_BROADCAST, fixed_partitions, settings
 from tests.rows import bag, history
 
 
@@ -83,3 +90,18 @@ def test_an_update_replaces_the_previous_one_and_ignores_final_months(spark, war
         metrics.update_metrics(warehouse, fact_of(spark, {"premium": premium}, {MONTH: "201009"}))
         updated = bag(warehouse.read(metrics.METRICS_TABLE), "frequency", "monetary", "new_rows")
         assert updated == {(2, mean, 1): 1}
+
+
+def test_no_task_gets_all_rows_of_a_hot_latest_month(spark):
+    number = F.explode(F.sequence(F.lit(0), F.lit(3999)))
+    rows = fact_of(spark, {}).withColumn("product_code", number)
+    fact = materialize(rows.withColumn("customer_id", F.greatest("product_code", F.lit(1999))))
+    spread_out = fixed_partitions(16) | NO_AUTOMATIC_BROADCAST | {TASK_SIZE_SETTING: "16k"}
+    with settings(spark, spread_out), patch.object(joins, "BROADCAST_BYTES", 0):
+        tasks = bag(mart.latest_rows(fact).select(F.spark_partition_id().alias("task")))
+    assert tasks.total() == 4000 and max(tasks.values()) < 1000
+
+
+def test_undated_sums_cannot_be_scored_by_mistake(spark, empty_dir):
+    with pytest.raises(AnalysisException, match="signup_date"):
+        scoring.segments(Star.undated_sums(spark, empty_dir).fact)

@@ -4,6 +4,7 @@ The file contents, sound and corrupted, are made up for the tests.
 """
 
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -13,16 +14,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from policymart.concurrency import for_each
 from policymart.operators.sizing import TASK_SIZE_SETTING
+from policymart.plans.history.screening import rejected_rows
 from policymart.schemas import FEEDS, FLAG_FEED, INPUT_SCHEMAS
 from policymart.sources.database import Database, Layout
 from policymart.sources.feed_files import list_feed_files, read_feed
 from policymart.sources.jdbc import JdbcDatabase
 from policymart.sources.replay import in_arrival_waves, write_feed_files, write_line_files
-from policymart.sources.scratch import Scratch, shared_folder
+from policymart.sources.scratch import Scratch, materialize, scratch_scope, shared_folder
 from policymart.sources.tables import literal_table, read_deliveries
 from tests.plans import settings
-from tests.rows import bag, files_in, land_file
+from tests.rows import bag, delivery, files_in, land_file
 
 BY_MONTH = Layout(["month"])
 
@@ -70,13 +73,20 @@ def test_replayed_feeds_read_back_unchanged(spark, awkward, tmp_path):
         assert bag(replayed, *columns) == bag(deliveries[feed], *columns)
 
 
-def test_a_long_file_is_replayed_in_volumes(spark, awkward, tmp_path):
-    rows = awkward.read(FLAG_FEED.table)
+def test_quarantine_names_the_true_file_and_line_at_any_task_size(spark, awkward, tmp_path):
+    rows, place = awkward.read(FLAG_FEED.table), ("file_name", "line_no", "reason")
     with settings(spark, {TASK_SIZE_SETTING: "2k"}):
         write_feed_files({FLAG_FEED: rows}, str(tmp_path))
-    assert len(list_feed_files(spark, str(tmp_path), FLAG_FEED)) > len(bag(rows, "file_name"))
-    replayed = read_feed(spark, str(tmp_path), FLAG_FEED)
-    assert bag(replayed, *FLAG_FEED.fields) == bag(rows, *FLAG_FEED.fields)
+        replayed = bag(rejected_rows(read_feed(spark, str(tmp_path), FLAG_FEED), FLAG_FEED), *place)
+    assert len(list_feed_files(spark, str(tmp_path), FLAG_FEED)) == len(bag(rows, "file_name"))
+    assert replayed and replayed == bag(rejected_rows(rows, FLAG_FEED), *place)
+
+
+@pytest.mark.parametrize("sizes", [[1, 50], [2, 1, 50]])
+def test_a_dominant_last_file_still_gives_several_waves(spark, sizes):
+    days = [day for day, size in enumerate(sizes, 1) for _ in range(size)]
+    rows = delivery(spark, FLAG_FEED, *({"arrived_at": datetime(2010, 12, day)} for day in days))
+    assert [wave[FLAG_FEED].count() for wave in in_arrival_waves({FLAG_FEED: rows}, 3)] == sizes
 
 
 def test_waves_hold_whole_files_in_order_of_arrival(awkward):
@@ -161,8 +171,31 @@ def test_a_replacement_that_died_before_its_last_step_is_completed(spark, wareho
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(warehouse, "drop", drop_and_die)
         warehouse.replace("t", months(spark, ("new", "201011")))
+    assert bag(warehouse.snapshot("t"), "note") == bag(warehouse.read("t"), "note") == {("new",): 1}
     assert warehouse.exists("t")
-    assert bag(warehouse.read("t"), "note") == {("new",): 1}
+    warehouse.append("t", months(spark))
+    assert warehouse.tables() == ["t"]
+
+
+def test_a_revision_that_died_while_overwriting_is_read_whole_and_completed(
+    spark, warehouse, monkeypatch
+):
+    old = months(spark, ("old", ""), ("old", "201010"), ("old", "201011"), ("old", "201012"))
+    warehouse.replace("t", old, BY_MONTH)
+    doubled = warehouse.read("t").where("month = '201011'").union(months(spark, ("new", "201011")))
+
+    def lose_the_month_and_die(table, rows):
+        spark.sql(f"ALTER TABLE {warehouse.name}.{table} DROP PARTITION (month = '201011')")
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(warehouse, "_overwrite_partitions", lose_the_month_and_die)
+        warehouse.revise("t", doubled, BY_MONTH, ["", "201011", "201012"])
+    revised = Counter([("old", "201010"), ("old", "201011"), ("new", "201011")])
+    assert bag(warehouse.read("t")) == bag(warehouse.snapshot("t")) == revised
+    with pytest.raises(ValueError, match="another month"):
+        warehouse.revise("t", months(spark, ("stray", "201010")), BY_MONTH, ["201011"])
+    assert bag(warehouse.read("t")) == revised and warehouse.tables() == ["t"]
 
 
 def test_a_half_filled_table_does_not_count_as_present(spark, warehouse):
@@ -198,6 +231,19 @@ def test_scratch_removes_its_own_folder_only(spark):
     assert not folder.exists() and kept.count() == 3
 
 
+def test_a_scope_releases_the_folders_and_databases_made_within_it(spark, warehouse):
+    earlier = materialize(spark.range(3))
+    with scratch_scope():
+        (rows,) = for_each(spark, [3], lambda count: materialize(spark.range(count)))
+        database = Database.in_scratch(spark)
+        database.replace("t", rows)
+        warehouse.replace("t", rows)
+        files = [Path(urlparse(it).path) for it in rows.union(database.read("t")).inputFiles()]
+    assert files and not any(file.exists() for file in files)
+    assert not spark.catalog.databaseExists(database.name)
+    assert earlier.count() == warehouse.read("t").count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder_and_its_database():
     named = session_on("yarn", **{"spark.checkpoint.dir": "hdfs:///shared/"})
     assert shared_folder(named) == "hdfs:///shared"

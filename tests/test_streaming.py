@@ -1,12 +1,17 @@
 """Incremental jobs across restarts and repeated batches. The feed rows here are made up."""
 
+import os
+import time
 from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from policymart.concurrency import run_together
 from policymart.plans.history.cleansing import clean_customers, clean_flags, clean_policies
+from policymart.plans.history.reload import reload_history
 from policymart.schemas import CUSTOMER_FEED, FEEDS, FLAG_FEED, MONTH, POLICY_FEED
+from policymart.sources.feed_files import read_feed
 from policymart.sources.warehouse import HISTORY_LAYOUT
 from policymart.streaming import customers, ingest, matching, runs, totals
 from tests.plans import settings
@@ -29,8 +34,8 @@ def die_after(monkeypatch, module, step, run):
     """Let a run do one batch's writes and die before it has saved its progress."""
     original = getattr(module, step)
 
-    def write_and_die(*arguments):
-        original(*arguments)
+    def write_and_die(*arguments, **options):
+        original(*arguments, **options)
         raise ConnectionError("made-up failure")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
@@ -73,7 +78,7 @@ def test_a_late_row_never_overwrites_a_newer_month(arrive, warehouse, tmp_path,
     arrive(CUSTOMER_FEED, {"age": "40", "arrived_at": datetime(2011, 2, 1, tzinfo=UTC)})
     die_after(monkeypatch, customers, "merge_current_customers", run)
     run()
-    current = warehouse.read(customers.CURRENT_TABLE)
+    current = customers.current_customers(warehouse)
     assert bag(current, MONTH, "age", "rows_seen") == {("201012", "41", 2): 1}
 
 
@@ -126,3 +131,79 @@ def test_arrival_days_are_utc_in_any_session_time_zone(spark):
     with settings(spark, {"spark.sql.session.timeZone": "America/Lima"}):
         days = bag(totals.daily_arrivals({FLAG_FEED: rows}), "arrival_day")
     assert days == {(date(2010, 12, 2),): 1}
+
+
+def start_all_jobs(streams, warehouse, progress):
+    """A function for each of the five jobs on an inbox, which runs it."""
+    cleansed = {
+        CUSTOMER_FEED: clean_customers(streams[CUSTOMER_FEED], None),
+        POLICY_FEED: clean_policies(streams[POLICY_FEED]),
+        FLAG_FEED: clean_flags(streams[FLAG_FEED]),
+    }
+    premium, lines = totals.monthly_premium(streams[POLICY_FEED]), streams[CUSTOMER_FEED]
+    return [
+        lambda: runs.keep_totals(premium, warehouse, "premium", f"{progress}/1"),
+        lambda: runs.keep_totals(totals.daily_arrivals(streams), warehouse, "days", f"{progress}/2"),
+        lambda: customers.drop_resent_lines(lines, warehouse, f"{progress}/3"),
+        lambda: customers.upsert_current_customers(lines, None, warehouse, f"{progress}/4"),
+        lambda: matching.match_feeds(cleansed, warehouse, f"{progress}/5"),
+    ]
+
+
+def test_an_old_file_reaches_every_job_and_a_new_checkpoint_none(arrive, warehouse, tmp_path):
+    streams = {feed: arrive(feed, {}) for feed in FEEDS}
+    run_together(warehouse.spark, *start_all_jobs(streams, warehouse, tmp_path / "progress"))
+    earlier = files_in(tmp_path)
+    for feed in FEEDS:
+        arrive(feed, {"customer_id": "2"})
+    for file in files_in(tmp_path) - earlier:
+        os.utime(file, (time.time() - 30 * 24 * 60 * 60,) * 2)
+
+    written = files_in(tmp_path / "warehouse")
+    for job in start_all_jobs(streams, warehouse, tmp_path / "other"):
+        with pytest.raises(runs.WrongCheckpoint):
+            job()
+    assert files_in(tmp_path / "warehouse") == written
+
+    run_together(warehouse.spark, *start_all_jobs(streams, warehouse, tmp_path / "progress"))
+    assert bag(warehouse.read("premium"), "line_count") == {(2,): 1}
+    assert bag(warehouse.read("days"), "line_count") == {(2,): 3}
+    for table in (customers.DISTINCT_LINES_TABLE, customers.CURRENT_TABLE, matching.MATCHED_TABLE):
+        assert bag(warehouse.read(table), "customer_id") == {("1",): 1, ("2",): 1}
+
+
+def test_a_reload_between_two_ingests_stays_in_force(spark, warehouse, tmp_path, monkeypatch):
+    feeds = tmp_path / "feeds"
+
+    def run(progress="progress"):
+        ingest.ingest_files(warehouse, str(feeds), str(tmp_path / progress))
+
+    land_file(feeds, POLICY_FEED, "_1", {"premium": "9900"})
+    run()
+    land_file(feeds, POLICY_FEED, "_1", {"premium": "99"})
+    land_file(feeds, POLICY_FEED, "_2", {"premium": "2"})
+    reload_history(warehouse, read_feed(spark, str(feeds), POLICY_FEED), POLICY_FEED)
+    reloaded = files_in(tmp_path / "warehouse/policy_history")
+    land_file(feeds, POLICY_FEED, "_3", {"premium": "2"}, {"premium": "3"})
+    with pytest.raises(runs.WrongCheckpoint):
+        run("other")
+    die_after(monkeypatch, ingest, "_append_once", run)
+    run()
+    assert bag(warehouse.read(POLICY_FEED.history), "premium") == {(99,): 1, (2,): 2, (3,): 1}
+    assert reloaded < files_in(tmp_path / "warehouse/policy_history")
+
+
+def test_batches_leave_stored_files_alone_until_they_are_folded(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(runs, "BATCHES_PER_FOLD", 2)
+    stored = []
+    for number in (0, 1, 2, 2, 3, 4):
+        earlier = files_in(tmp_path)
+        rows = delivery(spark, CUSTOMER_FEED, {"age": str(number), "line_no": number})
+        customers.merge_current_customers(warehouse, rows, runs.Batch("made up", number))
+        stored.append("".join(warehouse.partitions(customers.CURRENT_TABLE, runs.BATCH)))
+        assert number % 2 == 0 or earlier < files_in(tmp_path)
+    assert stored == ["0", "01", "12", "12", "123", "34"]
+    assert warehouse.read(customers.CURRENT_TABLE).count() == 2
+    assert bag(customers.current_customers(warehouse), "age", "rows_seen") == {("4", 5): 1}
