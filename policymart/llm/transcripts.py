@@ -2,8 +2,8 @@
 
 Transcripts mark speakers in many ways or not at all, and a line within a turn may look like a
 marker. A hidden Markov model therefore reads each line as opening or continuing a turn of some
-role. It sees the line's marker, what precedes it, how it ends and how long it is, and the Viterbi
-algorithm picks the likeliest reading of the whole transcript.
+role. It sees the line's marker, what precedes it, how it ends and how long it and its paragraph
+are, and the Viterbi algorithm picks the likeliest reading of the whole transcript.
 """
 
 import re
@@ -45,8 +45,9 @@ _STATES = 2 * len(ROLES)
 _SPEAKERS = len(ROLES) + 3
 
 # The values of the features: no marker, or a speaker in the transcript's own style or in another;
-# first line, after a blank one or after text; blank, question, sentence or other; four lengths.
-_FEATURE_SIZES = 1 + 2 * _SPEAKERS, 3, 4, 4
+# first line, after a blank one or after text; blank, question, sentence or other; four lengths of
+# line; and for the first line of a paragraph, six lengths of that.
+_FEATURE_SIZES = 1 + 2 * _SPEAKERS, 3, 4, 4, 7
 
 # Each state has a row of counts: how often it came first, each next state, each feature value.
 _CUTS = np.cumsum([1, _STATES, *_FEATURE_SIZES])
@@ -109,7 +110,12 @@ def line_features(lines: Sequence[str]) -> np.ndarray:
         ending = {"": 0, "?": 1, ".": 2, "!": 2}.get(body[-1:], 3)
         rows.append((kind, before, ending, min(len(body) // 64, 3)))
         before = 2 if body else 1
-    return np.array(rows)
+    features = np.array(rows)
+    firsts = np.flatnonzero((features[:, 0] > 0) | (features[:, 1] < 2))
+    characters = np.add.reduceat([len(line) for line in lines], firsts)
+    paragraphs = np.zeros(len(lines), int)
+    paragraphs[firsts] = np.digitize(characters, [0, 50, 100, 200, 400, 800])
+    return np.column_stack([features, paragraphs])
 
 
 def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
@@ -180,7 +186,7 @@ def _prior_counts() -> np.ndarray:
     A count of zero stays impossible: only a role's own turn can be continued.
     """
     counts, own = np.ones((_STATES, _CUTS[-1])), np.eye(len(ROLES))
-    first, moves, markers, before, _, _ = np.split(counts, _CUTS[:-1], axis=1)
+    first, moves, markers, before, *_ = np.split(counts, _CUTS[:-1], axis=1)
     user, assistant = ROLES.index("user"), ROLES.index("assistant")
     first[user], first[_CONTINUING] = 5, 0
     moves[:, _CONTINUING] = 20 * np.vstack([own, own])
