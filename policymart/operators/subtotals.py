@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from policymart.operators.aggregates import union_all
+from policymart.operators.aggregates import most_frequent, union_all
 from policymart.sources.scratch import materialize
 
 _BITS_PER_MASK = 63
@@ -38,46 +38,48 @@ def cube(
 ) -> DataFrame:
     """The ``sums`` and the distinct ``members`` for every subset of the dimensions.
 
-    The first dimension must have few values, and should be one in which members recur, such as
-    the month. Its values become bits of a mask, so that all of them are unfolded as a single row.
+    The first dimension should be one in which members recur, such as the month. Its 63 commonest
+    values become bits of a mask, so that all of them are unfolded as a single row. Any further
+    values are unfolded one by one.
     """
     cells = materialize(rows.groupBy(*dimensions).agg(*_named(sums)))
     level = F.grouping_id().cast("int").alias("level")
-    totals = cells.cube(*dimensions).agg(level, *_added_up(sums))
-    values = [row[0] for row in cells.select(dimensions[0]).distinct().collect()]
-    members = _distinct_members(rows, dimensions, member, values or [None])
-    both = union_all([totals, members])
-    return both.groupBy("level", *dimensions).agg(*_added_up(["members", *sums]))
+    commonest = most_frequent(cells, dimensions[0], _BITS_PER_MASK)
+    values = [row[0] for row in commonest.collect()] or [None]
+    parts = [
+        cells.cube(*dimensions).agg(level, *_added_up(sums)),
+        _distinct_members(rows, dimensions, member, values),
+    ]
+    if len(values) == _BITS_PER_MASK:
+        rest = rows.where(_own_bit(dimensions[0], values) == 0).select(member, *dimensions)
+        levels = range(2 ** (len(dimensions) - 1))
+        unfolded = _by_member_and_level(rest.distinct(), dimensions, levels, member).count()
+        parts.append(unfolded.groupBy("level", *dimensions).agg(F.count(member).alias("members")))
+    return union_all(parts).groupBy("level", *dimensions).agg(*_added_up(["members", *sums]))
+
+
+def _own_bit(column: str, values: Sequence) -> Column:
+    matches = (F.when(F.col(column).eqNullSafe(it), 1 << bit) for bit, it in enumerate(values))
+    return F.coalesce(*matches, F.lit(0)).cast("long")
 
 
 def _distinct_members(
     rows: DataFrame, dimensions: Sequence[str], member: str, values: Sequence
 ) -> DataFrame:
+    """The members for each of these values of the first dimension, and over all of its values."""
     packed, *others = dimensions
-    masks = {
-        f"_mask_{start}": values[start : start + _BITS_PER_MASK]
-        for start in range(0, len(values), _BITS_PER_MASK)
-    }
-
-    def own_bit(mask: str) -> Column:
-        matches = (F.when(F.col(packed).eqNullSafe(v), 1 << i) for i, v in enumerate(masks[mask]))
-        return F.coalesce(*matches, F.lit(0)).cast("long")
 
     def entry(value, level_offset: int, applies: Column) -> Column:
         level = F.col("level") + level_offset
         return F.struct(F.lit(value).alias(packed), level.alias("level"), applies.alias("applies"))
 
-    per_value = (
-        entry(value, 0, F.bit_get(mask, F.lit(bit)) == 1)
-        for mask, mask_values in masks.items()
-        for bit, value in enumerate(mask_values)
-    )
+    per_value = (entry(it, 0, F.bit_get("_mask", F.lit(bit)) == 1) for bit, it in enumerate(values))
     over_all_values = entry(None, 2 ** len(others), F.lit(True))
-    cells = rows.groupBy(member, *others).agg(*(F.bit_or(own_bit(m)).alias(m) for m in masks))
+    cells = rows.groupBy(member, *others).agg(F.bit_or(_own_bit(packed, values)).alias("_mask"))
     return (
         _by_member_and_level(cells, others, range(2 ** len(others)), member)
-        .agg(*(F.bit_or(mask).alias(mask) for mask in masks))
-        .groupBy("level", *others, *masks)
+        .agg(F.bit_or("_mask").alias("_mask"))
+        .groupBy("level", *others, "_mask")
         .agg(F.count(member).alias("members"))
         .select(*others, "members", F.inline(F.array(*per_value, over_all_values)))
         .where("applies")
