@@ -57,15 +57,16 @@ def similar_pairs(texts: pa.Array, width: int, percent: int) -> tuple[np.ndarray
 
 
 def are_similar(left: pa.Array, right: pa.Array, width: int, percent: int) -> np.ndarray:
-    """Row by row, whether two texts with words are similar. ``right`` has few distinct texts."""
+    """Row by row, whether two texts with words are similar. ``right`` may repeat texts cheaply."""
+
+    def sets_of(texts: pa.Array) -> list[np.ndarray]:
+        shingles, bounds = shingle_sets(texts, width)
+        return np.split(shingles, bounds[1:-1])
+
+    def are_close(own: np.ndarray, theirs: np.ndarray) -> bool:
+        common = len(np.intersect1d(own, theirs, assume_unique=True))
+        return reaches(common, len(own) + len(theirs), percent)
+
     partners = right.dictionary_encode()
-    shingles, bounds = shingle_sets(left, width)
-    partner_of, sizes = partners.indices.to_numpy(), np.diff(bounds)
-    owners, common, summed_sizes = row_numbers(bounds), np.zeros_like(sizes), sizes.copy()
-    for number in range(len(partners.dictionary)):
-        theirs, _ = shingle_sets(partners.dictionary[number : number + 1], width)
-        compared = np.flatnonzero(partner_of[owners] == number)
-        shared = compared[np.isin(shingles[compared], theirs)]
-        common += np.bincount(owners[shared], minlength=len(left))
-        summed_sizes[partner_of == number] += len(theirs)
-    return reaches(common, summed_sizes, percent)
+    known, places = sets_of(partners.dictionary), partners.indices.to_pylist()
+    return np.array([are_close(own, known[place]) for own, place in zip(sets_of(left), places)])
