@@ -22,6 +22,7 @@ Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _MEMO_BYTES = 64 * 2**20
 _TASK_BYTES = 128 * 2**20
+_UNKNOWN_SIZE = 2**62
 _LIBRARY_BATCH = 4096
 _SPACING_PROBE = " It's 42,\tsaid  Zoë.\n\n(a-b)\r\n\x0b7 7\x0c! ! a ́e "
 
@@ -42,8 +43,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 def encoding_tasks(docs: DataFrame) -> int:
     """As few tasks as keep all cores busy with at most 128 MB each: long ones repeat more words."""
-    needed = min(scanned_bytes(docs) // _TASK_BYTES + 1, docs.rdd.getNumPartitions())
-    return max(needed, docs.sparkSession.sparkContext.defaultParallelism)
+    spark, size = docs.sparkSession, scanned_bytes(docs)
+    if size >= _UNKNOWN_SIZE:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(size // _TASK_BYTES + 1, spark.sparkContext.defaultParallelism)
 
 
 def encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
