@@ -30,7 +30,8 @@ def recall_of(found, matrix, k):
     found, expected = sorted(found.collect()), brute_force(matrix, k)
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert found == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
-    assert [row.score for row in found] == pytest.approx([matrix[q] @ matrix[n] for q, _, n, _ in found])
+    products = [matrix[row.query_id] @ matrix[row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(products, rel=1e-12)
     return len({row[::2] for row in found} & {row[::2] for row in expected}) / len(expected)
 
 

@@ -50,8 +50,8 @@ def test_measures_equal_plain_counting(spark):
 def test_each_rule_rejects_its_own_fault_only(spark):
     docs = documents(spark, enumerate([CLEAN, *FAULTY.values()]))
     for rule in quality.RULES:
-        kept = {row.text for row in quality.keep_good_documents(docs, in_given_order(rule)).collect()}
-        assert {CLEAN, *FAULTY.values()} - kept == {FAULTY[rule.name]}
+        kept = quality.keep_good_documents(docs, in_given_order(rule)).collect()
+        assert {CLEAN, *FAULTY.values()} - {row.text for row in kept} == {FAULTY[rule.name]}
 
 
 def test_clean_rows_stay_unchanged_without_python(spark):

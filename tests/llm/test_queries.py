@@ -16,10 +16,14 @@ from tests.llm.test_secret_scan import known_shapes
 from tests.llm.test_token_files import library_ids
 
 
+def texts_in(spark, data_dir):
+    rows = queries.read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return dict(sorted(rows.collect()))
+
+
 @pytest.fixture(scope="module")
 def texts(spark, small_dir):
-    rows = queries.read_table(spark, small_dir, "documents").select("doc_id", "text")
-    return dict(sorted(rows.collect()))
+    return texts_in(spark, small_dir)
 
 
 def checksum(ids):
@@ -39,7 +43,7 @@ def test_query_matches_its_sql_definition(spark, small_dir, query):
 
 
 def test_secret_digests(spark, large_dir):
-    texts = dict(queries.read_table(spark, large_dir, "documents").select("doc_id", "text").collect())
+    texts = texts_in(spark, large_dir)
     found = queries.secret_findings(spark, large_dir).collect()
     assert len(found) == len(texts) and any(row.spans for row in found)
     for row in found:
@@ -68,8 +72,8 @@ def test_a_seventh_of_the_documents_is_held_out(spark, small_dir, texts):
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     first, second, third = (" ".join(prose(seed, 100)) for seed in range(3))
     # The password is made up for the test.
-    rows = [(1, first), (2, f"{first} again"), (3, f"{first} {second}"), (4, f"{third} passwd=abcdef")]
-    docs = with_extras(documents(spark, [*rows, (1, first), *enumerate(ODD_TEXTS, 10), (None, None)]))
+    given = [first, f"{first} again", f"{first} {second}", f"{third} passwd=abcdef", *ODD_TEXTS]
+    docs = with_extras(documents(spark, [*enumerate(given, 1), (1, first), (None, None)]))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     left = {1: first, 3: second, 4: f"{third} passwd=[SECRET]"}
     ids = [[*row, 0] for row in library_ids(queries.WORD_TOKENIZER, left.values())]

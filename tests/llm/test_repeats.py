@@ -58,7 +58,8 @@ def test_dense_chance_repeats(spark, width):
 
 def test_a_repeat_is_one_maximal_span(spark):
     passage = " ".join(prose(1, 333))
-    (found,) = find_repeats(documents(spark, [(1, f"a {passage}"), (2, f"b c {passage} d")])).collect()
+    docs = documents(spark, [(1, f"a {passage}"), (2, f"b c {passage} d")])
+    (found,) = find_repeats(docs).collect()
     assert (found.doc_id, found.spans) == (2, [(2, 335)])
 
 

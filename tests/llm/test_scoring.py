@@ -50,7 +50,8 @@ def expected_rows(rows, order):
     for doc_id, text in rows:
         seen = [counts[token] for token in [*words(lower(text)), None]]
         base = sum(math.log10((n + 1) / (total + len(counts) + 1)) for n in seen)
-        score = sum(n * math.log10(probability(followers, *it)) for it, n in events(text, order).items())
+        coded = events(text, order).items()
+        score = sum(times * math.log10(probability(followers, *event)) for event, times in coded)
         yield doc_id, is_training(doc_id), len(seen), sum(map(bool, seen)), total, base, score
 
 

@@ -30,22 +30,25 @@ def field(number, value):
 
 def small_model(algorithm, byte_fallback, squeezes_spaces):
     chance = random.Random(0)
-    spelled = [lead + "".join(it) for n in (1, 2, 3) for it in product("abc", repeat=n) for lead in ("", "▁")]
+    spelled = ["".join(it) for length in (1, 2, 3) for it in product(("", "▁"), *["abc"] * length)]
     pieces = [("<unk>", 0.0, piece_model.UNKNOWN), ("<s>", 0.0, piece_model.CONTROL)]
     pieces += [(f"<0x{n:02X}>", 0.0, piece_model.BYTE) for n in range(256 * byte_fallback)]
     # Scores are multiples of a power of two, so that sums tie in single and double precision alike.
     scores = (-n / 64 for n in chance.sample(range(100, 900), 200))
     pieces += [(text, next(scores), piece_model.NORMAL) for text in [*"▁<>s0x41", *spelled]]
-    entries = (field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces)
+    vocabulary = b"".join(
+        field(1, field(1, text.encode()) + field(2, score) + field(3, kind))
+        for text, score, kind in pieces
+    )
     trainer = field(3, algorithm) + field(35, byte_fallback)
-    return b"".join(field(1, it) for it in entries) + field(2, trainer) + field(3, field(4, squeezes_spaces))
+    return vocabulary + field(2, trainer) + field(3, field(4, squeezes_spaces))
 
 
 def assert_parity(path, texts):
     codec, original = PieceCodec(path), SentencePieceProcessor(model_file=str(path))
     ids, bounds = codec.start()(pa.array(texts))
     expected = original.encode(texts)
-    assert dict(zip(texts, (ids[a:b].tolist() for a, b in pairwise(bounds)))) == dict(zip(texts, expected))
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
     chance = random.Random(1)
     expected += [chance.choices(range(min(codec.vocabulary_size, 400)), k=6) for _ in range(500)]
     decoded = codec.start_decoding()(pa.array(expected, pa.list_(pa.int32())))
@@ -58,7 +61,7 @@ def noise(alphabet, count):
 
 
 def test_a_public_model_on_runs_noise_and_rare_characters():
-    runs = [lead + char * n + tail for char in " .-=a*\n" for n in range(70) for lead, tail in ("xy", ("", ""))]
+    runs = [edge + char * n + edge for char in " .-=a*\n" for n in range(70) for edge in ("x", "")]
     rare = [chr(n) for n in range(0, 0x2FFFF, 37) if not 0xD800 <= n < 0xE000]
     texts = [*ODD_TEXTS[1:], *runs, *noise("the an.,\n\t▁é1 ", 3000), *noise(rare, 500)]
     assert_parity(tokenizer_file(PIECE_MODEL), texts)
@@ -104,5 +107,6 @@ def test_a_disagreement_fails_the_job(spark):
             encode = super().start()
             return lambda texts: (encode(texts)[0] + 1, encode(texts)[1])
 
+    codec = Skewed(tokenizer_file(PIECE_MODEL))
     with pytest.raises(PythonException, match="differ from sentencepiece"):
-        encode_documents(documents(spark, [(1, "a")]), Skewed(tokenizer_file(PIECE_MODEL))).collect()
+        encode_documents(documents(spark, [(1, "a")]), codec).collect()

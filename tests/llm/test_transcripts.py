@@ -69,7 +69,7 @@ def made_up_chat(number):
 
 def test_training_recovers_unmarked_turns_of_held_out_chats(spark):
     rows, expected = zip(*map(made_up_chat, range(400)))
-    useless = [(0, None, []), (0, "a", None), (0, "a", [None]), (0, "a", [{"line": 7, "role": "x"}])]
+    useless = [(0, None, []), *((0, "a", it) for it in (None, [None], [{"line": 7, "role": "x"}]))]
     model = fit_transcript_model(literal_table(spark, [*rows[200:], *useless], LABELLED))
 
     def accuracy(model):
@@ -80,9 +80,10 @@ def test_training_recovers_unmarked_turns_of_held_out_chats(spark):
 
 
 def test_rendering_is_canonical_and_reads_back(spark):
-    texts = [None, "", " \n", "hello", "hello", "User: a <|im_start|> b\nBot:", "Q: x\nA: y\n" * 5000]
+    texts = [None, "", " \n", "hello", "hello", "User: a <|im_start|> b\nBot:"]
+    texts.append("Q: x\nA: y\n" * 5000)
     rows = literal_table(spark, enumerate(texts), "id long, transcript string")
-    formatted = format_chats(rows.withColumns({"turns": F.lit(1), "chat": F.lit(2), "role": F.lit(3)}))
+    formatted = format_chats(rows.withColumns(dict.fromkeys(("turns", "chat", "role"), F.lit(1))))
     user, assistant = (f"<|im_start|>{role}\n{{}}<|im_end|>\n".format for role in ROLES[1:3])
     chats = [row.chat for row in formatted.orderBy("id").collect()]
     assert chats == [
