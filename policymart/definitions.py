@@ -3,7 +3,7 @@
 Each statement is a file in the ``sql`` folder beside its query. A ``-- uses: a, b`` line lets it
 read other statements as tables. An ``-- after reload: a`` line gives it ``reloaded_a``, which is
 statement ``a`` over the histories as a reload of the feeds leaves them. Likewise,
-``-- after restatement: a`` gives it ``restated_a``, over the histories with the late rows merged in.
+``-- after restatement: a`` gives it ``restated_a``, over the histories with late rows merged in.
 """
 
 import re

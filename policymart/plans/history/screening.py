@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from policymart.functions.parsing import is_readable_amount, is_valid_month
 from policymart.functions.text import is_blank
-from policymart.operators.constraints import ConstraintError
 from policymart.schemas import CUSTOMER, FIELD_SEPARATOR, MAX_FIELD_WIDTH, MONTH, Feed
 from policymart.sources.database import Database
 
@@ -43,13 +42,6 @@ def rejected_rows(rows: DataFrame, feed: Feed, cut_month: str | None = None) ->
     return rows.withColumn("reason", rejection_reason(feed, cut_month)).where(F.isnotnull("reason"))
 
 
-def require_all_accepted(rows: DataFrame, feed: Feed) -> None:
-    """Raise ``ConstraintError``, naming one of the lines, if any row would be rejected."""
-    row = rejected_rows(rows, feed).first()
-    if row:
-        raise ConstraintError(f"{row.file_name}, line {row.line_no}: {row.reason}")
-
-
 def quarantine_table(feed: Feed) -> str:
     """The table that holds what the feed's latest load set aside."""
     return f"{feed.name}_quarantine"

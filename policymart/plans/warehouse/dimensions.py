@@ -126,6 +126,7 @@ def refresh_dimensions(
 
     def refresh(dimension: Dimension) -> None:
         members = derive_members(dimension, masters, calendar)
+        warehouse.recover(dimension.table)
         if warehouse.exists(dimension.table):
             retired = warehouse.read(dimension.table).join(members, dimension.key, "left_anti")
             members = members.unionByName(retired)

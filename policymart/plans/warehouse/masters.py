@@ -25,11 +25,11 @@ def update_master_dimensions(warehouse: Warehouse, masters: TableSource) -> Data
     usage = scratch.materialize(fact_rows_per_code(warehouse.read(FACT_TABLE), MASTER_DIMENSIONS))
 
     def compare(dimension: Dimension) -> DataFrame:
-        listed = masters.read(dimension.master)
+        stored, listed = warehouse.read(dimension.table), masters.read(dimension.master)
         require_unique_key(listed, [dimension.key], dimension.master)
         used = usage.where(F.col("dimension_name") == dimension.name)
         used = used.select(F.col("code").alias(dimension.key), "fact_rows")
-        return scratch.materialize(_compare(dimension, warehouse.read(dimension.table), listed, used))
+        return scratch.materialize(_compare(dimension, stored, listed, used))
 
     compared = dict(zip(MASTER_DIMENSIONS, for_each(spark, MASTER_DIMENSIONS, compare)))
     is_removed = F.col("change_kind") == "removed"
@@ -41,8 +41,8 @@ def update_master_dimensions(warehouse: Warehouse, masters: TableSource) -> Data
     for_each(spark, MASTER_DIMENSIONS, store)
     changes = union_all(as_member_list(rows, dimension) for dimension, rows in compared.items())
     outcomes = changes.select("dimension_name", "code", "change_kind", "fact_rows")
-    stored = master_members(warehouse).join(outcomes, ["dimension_name", "code"])
-    return stored.unionByName(changes.where(is_removed))
+    written = master_members(warehouse).join(outcomes, ["dimension_name", "code"])
+    return written.unionByName(changes.where(is_removed))
 
 
 def _compare(

@@ -8,7 +8,7 @@ Tables are managed by the catalog, which refuses to take over a folder that hold
 import hashlib
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Self
@@ -105,7 +105,7 @@ class Database:
         return self._current(table, self._catalog_rows)
 
     def snapshot(self, table: str) -> DataFrame:
-        """``read`` with the files fixed now. If they are rewritten, readers fail rather than mix."""
+        """``read`` with its files fixed. If they are rewritten, readers fail rather than mix."""
         return self._current(table, self._file_rows)
 
     def exists(self, table: str) -> bool:
@@ -195,18 +195,27 @@ class Database:
         self.recover(table)
         self._overwrite_partitions(table, rows)
 
-    def replace_from(self, table: str, rows: DataFrame, layout: Layout, first: str) -> None:
+    def replace_from(
+        self,
+        table: str,
+        rows: DataFrame,
+        layout: Layout,
+        first: str,
+        filled: Collection[str] | None = None,
+    ) -> None:
         """Make ``rows`` the whole content of the partitions from ``first`` on.
 
         The table has one partition column, of text. Partitions in that range that get no rows are
-        dropped. Earlier ones are not touched, and no row may fall into them.
+        dropped. Earlier ones are not touched, and no row may fall into them. A caller that knows
+        which partitions are ``filled`` spares a pass over the rows.
         """
         (column,) = layout.partition_by
-        filled = {row[0] or "" for row in rows.select(column).distinct().collect()}
+        if filled is None:
+            filled = {row[0] or "" for row in rows.select(column).distinct().collect()}
         if min(filled, default=first) < first:
             raise ValueError(f"rows for {table} must have a {column} from {first} on")
         self.replace_partitions(table, layout.arrange(rows))
-        unfilled = set(self.partitions(table, column)) - filled
+        unfilled = set(self.partitions(table, column)) - set(filled)
         self.drop_partitions(table, column, (value for value in unfilled if value >= first))
 
     def drop_partitions(self, table: str, column: str, values: Iterable[str]) -> None:

@@ -45,7 +45,7 @@ def append_new_lines(database: Database, rows: DataFrame, batch: Batch) -> None:
 def upsert_current_customers(
     rows: DataFrame, default_district: str | None, database: Database, checkpoint: str
 ) -> None:
-    """Keep each customer's row of the newest month, as last delivered, for ``current_customers``."""
+    """Keep each customer's last delivered row of the newest month for ``current_customers``."""
     cleansed = clean_customers(rows, default_district)
     stream = stream_of(checkpoint, database, CURRENT_TABLE)
     run_batches(cleansed, checkpoint, stream, partial(merge_current_customers, database))

@@ -78,7 +78,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "product_master": [(f"000{n}", f"SEGURO {n}" if n > 1 else None) for n in range(1, 6)],
         "agency_master_next": [("0001", "Norte"), ("0002", None), ("3", "NORTE")],
         "segment_master_next": [("999999", "SEGMENTO FALTANTE EN EMPRESAS", "EMPRESAS")],
-        "district_master_next": [("0101001", "COSTA", "RÍO", "PUENTE"), ("1501001", "COSTA", "", "")],
+        "district_master_next": [
+            ("0101001", "COSTA", "RÍO", "PUENTE"),
+            ("1501001", "COSTA", "", ""),
+        ],
         "product_master_next": [("0001", ""), ("0002", "SEGURO 2"), ("0009", None)],
     }
     for feed in FEEDS:

@@ -170,7 +170,7 @@ def test_a_lookup_opens_only_the_files_of_its_bucket_and_month(spark, warehouse,
         file.write_text("not Parquet")
     assert set(look_up(["7"], schema="customer_id string")) == {("7", "201010"), ("7", "201012")}
     max(own).write_text("not Parquet")
-    requests = [("7", "201010"), ("7", "201010"), ("7", None), *(("7", str(n)) for n in range(2000))]
+    requests = [("7", month) for month in ("201010", "201010", None, *map(str, range(2000)))]
     assert look_up(*requests) == {("7", "201010"): 1}
 
 

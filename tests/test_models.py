@@ -150,7 +150,8 @@ def test_one_mistyped_month_does_not_bend_the_forecast(spark):
 def test_lifetime_value_foretells_the_held_out_quarter(spark, large_dir):
     histories = read_histories(ParquetFolder(spark, large_dir))
     next_quarter = Valuation(horizon_months=3, annual_discount_rate=0.0)
-    rows = lifetime_values([*map(without_the_future, histories)], TRAINING_MONTHS, next_quarter).collect()
+    known = [without_the_future(rows) for rows in histories]
+    rows = lifetime_values(known, TRAINING_MONTHS, next_quarter).collect()
     paid = premium_by("customer_id", large_dir, "201010", "201012")
     expected = np.array([row.future_premium for row in rows])
     actual = np.array([paid[row[:1]] for row in rows])

@@ -140,10 +140,11 @@ def start_all_jobs(streams, warehouse, progress):
         POLICY_FEED: clean_policies(streams[POLICY_FEED]),
         FLAG_FEED: clean_flags(streams[FLAG_FEED]),
     }
-    premium, lines = totals.monthly_premium(streams[POLICY_FEED]), streams[CUSTOMER_FEED]
+    premium, days = totals.monthly_premium(streams[POLICY_FEED]), totals.daily_arrivals(streams)
+    lines = streams[CUSTOMER_FEED]
     return [
         lambda: runs.keep_totals(premium, warehouse, "premium", f"{progress}/1"),
-        lambda: runs.keep_totals(totals.daily_arrivals(streams), warehouse, "days", f"{progress}/2"),
+        lambda: runs.keep_totals(days, warehouse, "days", f"{progress}/2"),
         lambda: customers.drop_resent_lines(lines, warehouse, f"{progress}/3"),
         lambda: customers.upsert_current_customers(lines, None, warehouse, f"{progress}/4"),
         lambda: matching.match_feeds(cleansed, warehouse, f"{progress}/5"),

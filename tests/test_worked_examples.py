@@ -31,7 +31,10 @@ EXAMPLES = {
     ),
     "report_product_share": (
         "true",
-        [("0001", "VIDA", 450.0, 13.0, 450 / 1587, 2), ("0002", None, 1137.0, 11.37, 1137 / 1587, 1)],
+        [
+            ("0001", "VIDA", 450.0, 13.0, 450 / 1587, 2),
+            ("0002", None, 1137.0, 11.37, 1137 / 1587, 1),
+        ],
     ),
     "report_channel_agency": (
         "true",
@@ -82,11 +85,18 @@ EXAMPLES = {
     "report_vip_customers": ("true", [("e", 1, 6, 214.5, HIGH, "AGENCIAS", 429.0, 23950.0, 4.79)]),
     "report_employment": (
         "true",
-        [("EMPLEADO FIJO", 4, 1, 489.0, 2.5, 3.0, 68.625), ("PENSIONISTA", 1, 0, 40.0, 5.0, 4.0, 40)],
+        [
+            ("EMPLEADO FIJO", 4, 1, 489.0, 2.5, 3.0, 68.625),
+            ("PENSIONISTA", 1, 0, 40.0, 5.0, 4.0, 40),
+        ],
     ),
     "report_segment_demographics": (
         "trait = 'sex'",
-        [(LOW, "sex", "F", 3, 1, 1.25), (MEDIUM, "sex", "M", 1, 1, 5), (HIGH, "sex", "F", 1, 1, 1.25)],
+        [
+            (LOW, "sex", "F", 3, 1, 1.25),
+            (MEDIUM, "sex", "M", 1, 1, 5),
+            (HIGH, "sex", "F", 1, 1, 1.25),
+        ],
     ),
     "report_cross_sell": ("true", [("e", "flag_tc", "AGENCIAS", 429.0)]),
     "report_retention_risk": ("true", [("d", 5, 4, 40.0, 1, 4, MEDIUM, "201012")]),
@@ -213,6 +223,7 @@ def lines(customer, day, months, premium, **fields):
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
     pensioner = {"sex": "M", "status_code": "P", "geo_code": "01", "channel_code": "03"}
+    pensioner |= {"agency_code": "0002", "expiry_date": "1/4/2011"}
     monthly = [
         *lines("a", 29, [1], "10", start_date="01/02/2009", expiry_date="01/02/2010"),
         *lines("b", 28, [1], "20", start_date="15/02/2009", expiry_date="15/02/2010"),
@@ -220,7 +231,7 @@ def results(spark, tmp_path_factory):
         *lines("c", 30, [10], "20", agency_code="0002"),
         *lines("c", 30, [11], "40", agency_code="0002", segment_code=None),
         *lines("c", 30, [12], "30", agency_code="0002"),
-        *lines("d", 27, range(9, 13), "40", agency_code="0002", expiry_date="1/4/2011", **pensioner),
+        *lines("d", 27, range(9, 13), "40", **pensioner),
         *lines("e", 31, range(10, 13), "50", **dict.fromkeys(FLAGS, "1") | {"flag_tc": "S"}),
     ]
     second = {"product_code": "0002", "currency": "USD", "expiry_date": "02/04/2011"}
@@ -259,7 +270,8 @@ def test_a_bundle_needs_two_persons(spark, tmp_path):
     holders = [{"customer_id": name, "sex": "X" if name == "company" else "F"} for name in baskets]
     held = [{"customer_id": name, "product_code": it} for name in baskets for it in baskets[name]]
     rows = zip(FEEDS, (holders, held, holders))
-    book = write_tables(tmp_path, {it.history: history(spark, it, *own).collect() for it, own in rows})
+    tables = {feed.history: history(spark, feed, *own).collect() for feed, own in rows}
+    book = write_tables(tmp_path, tables)
     assert sorted(find_queries()["frequent_product_bundles"](spark, book).collect()) == [
         ("1+2", 2, 3, 0.75),
         ("1+2+3", 3, 2, 0.5),
