@@ -26,6 +26,7 @@ from policymart.llm.support.exchange import Exchange
 from policymart.llm.support.groups import having_id, lacking_id
 from policymart.llm.support.words import Words, rolling_hashes, scramble
 from policymart.llm.support.workspace import workspace
+from policymart.operators.joins import broadcast_if_small
 from policymart.sources.scratch import materialize
 
 WINDOW_WORDS = 50
@@ -75,7 +76,8 @@ def find_repeats(
         probe = partial(_probes, block, buckets)
         anchored = scratch.materialize(spans_of(texts, probe, _meet_a_block, window - block, 1))
         ids = scratch.materialize(anchored.select("doc_id"))
-        suspects = having_id(texts, ids).join(anchored.drop("text_crc"), "doc_id")
+        anchored = broadcast_if_small(anchored.drop("text_crc"))
+        suspects = having_id(texts, ids).join(anchored, "doc_id")
         extend = partial(_extensions, window, buckets)
         return materialize(spans_of(suspects, extend, _come_later, 0, window))
 
@@ -89,7 +91,7 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     ids = materialize(repeats.select("doc_id"))
     rows = docs.select(F.struct("*").alias("document"), "doc_id", _text_crc(), "text")
     removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
-    cut = having_id(rows, ids).join(repeats, ["doc_id", "text_crc"], "left")
+    cut = having_id(rows, ids).join(broadcast_if_small(repeats), ["doc_id", "text_crc"], "left")
     return cut.select(
         "document",
         F.arrow_udf(_without_spans, "string")("text", "spans").alias("text"),
