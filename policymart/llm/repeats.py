@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policymart.llm.support.arrays import list_array, ranges, run_bounds
-from policymart.llm.support.columns import unwrap
+from policymart.llm.support.columns import WORD, unwrap
 from policymart.llm.support.exchange import Exchange
 from policymart.llm.support.groups import having_id, lacking_id
 from policymart.llm.support.words import Words, rolling_hashes, scramble
@@ -101,7 +101,7 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents without their repeated passages. One that loses all its words is dropped."""
-    has_word = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    has_word = F.col("text").rlike(WORD)
     # Unlike a filter, a generator is not pushed below the step that cuts the text, to run it twice.
     survives = F.array_repeat(F.lit(0), ((F.col("n_removed") == 0) | has_word).cast("int"))
     return unwrap(cut_repeats(docs, window).select("document", "text", F.explode(survives)))
