@@ -83,18 +83,18 @@ def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to bit-packed token files; read each one's place and checksum back."""
     folder, encoder = Scratch(spark).path("tokens"), JsonEncoder(tokenizer_file(WORD_TOKENIZER))
     write_token_files(read_table(spark, data_dir, "documents"), folder, encoder, end_id=1)
-    return _with_checksum(read_token_files(spark, folder))
+    return _with_checksum(read_token_files(spark, folder)).drop("ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    return place_pieces(word_token_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """``packed_pieces`` for any documents. Only a checksum of each piece's ids is shuffled."""
+def word_token_pieces(docs: DataFrame) -> DataFrame:
+    """Documents cut into pieces under the word tokenizer, with their ``ids`` and a checksum."""
     encoder = JsonEncoder(tokenizer_file(WORD_TOKENIZER))
-    return place_pieces(_with_checksum(cut_pieces(docs, encoder, end_id=0)))
+    return _with_checksum(cut_pieces(docs, encoder, end_id=0))
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,4 +110,4 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return rows.withColumn("ids_crc32", F.crc32("ids"))

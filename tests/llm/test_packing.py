@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from policymart.llm.queries import WORD_TOKENIZER, packing_plan
+from policymart.llm.queries import WORD_TOKENIZER, word_token_pieces
 from policymart.llm.tokens.encoding import JsonEncoder, tokenizer_file
 from policymart.llm.tokens.packing import OpenBins, build_sequences, cut_pieces, place_pieces
 from policymart.sources.tables import literal_table
@@ -61,4 +61,4 @@ def test_hardly_any_room_is_wasted(spark):
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert packing_plan(documents(spark, [])).collect() == []
+    assert place_pieces(word_token_pieces(documents(spark, []))).collect() == []
