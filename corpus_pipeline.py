@@ -1,16 +1,18 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the one before it
-kept. All but the last return documents, with the columns that they were given.
+kept. All but the last return documents, with the columns that they were given. The last returns
+each piece of each document with its token ids and its place, for ``build_sequences`` to join up.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from policymart.llm.near_duplicates import drop_near_duplicates
 from policymart.llm.quality import keep_good_documents
-from policymart.llm.queries import packing_plan, read_table
+from policymart.llm.queries import read_table, word_token_pieces
 from policymart.llm.repeats import remove_repeats
 from policymart.llm.secret_scan import redact_secrets
+from policymart.llm.tokens.packing import place_pieces
 from policymart.sources.scratch import materialize
 
 
@@ -36,7 +38,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of 2048. A null text is just the end token."""
-    return packing_plan(docs)
+    return place_pieces(word_token_pieces(docs))
 
 
 STAGES = [
