@@ -1,51 +1,5 @@
 """Scoring documents with language models that are counted from the corpus itself."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from policymart.llm.scoring.documents import score_documents
 
-from policymart.llm.scoring.lexicons import sum_values
-from policymart.llm.scoring.ppm import ORDER, ppm_lexicon
-from policymart.llm.scoring.unigram import unigram_lexicon
-from policymart.llm.support.columns import text_or_empty
-from policymart.llm.support.workspace import workspace
-from policymart.sources.scratch import materialize
-
-BROADCAST_KEYS = 2**19
-
-
-def score_documents(
-    docs: DataFrame, is_training: Column, order: int = ORDER, broadcast_keys: int = BROADCAST_KEYS
-) -> DataFrame:
-    """Learn from the rows where ``is_training`` is true, and score every row, with A-Z lowered.
-
-    Beside ``doc_id`` and ``is_training``, each row gets:
-
-    - ``score``, the log10 probability of its bytes and its end under prediction by partial
-      matching with contexts of up to ``order`` bytes, and the same code length as
-      ``bits_per_byte``;
-    - ``base_score``, the yardstick of an add-one word model, with the row's ``n_tokens`` (its
-      words and its end), the ``n_known`` of them that training saw, and all ``train_tokens``.
-
-    A null text is an empty one. Rows with a repeated or null id are scored, and learned from, like
-    any other. Without training rows every byte is equally likely. Nothing is pruned:
-    ``broadcast_keys`` only bounds the part of each model that tasks hold in memory.
-    """
-    texts = docs.select(
-        F.col("doc_id").cast("long"),
-        F.coalesce(is_training, F.lit(False)).alias("is_training"),
-        text_or_empty().alias("text"),
-    )
-    with workspace(docs.sparkSession) as scratch:
-        words, train_tokens = unigram_lexicon(texts, scratch)
-        lexicons = [words, ppm_lexicon(texts, order, scratch)]
-        scores = sum_values(texts, lexicons, broadcast_keys, scratch).select(
-            "doc_id",
-            "is_training",
-            F.col("n_tokens").cast("long"),
-            F.col("n_known").cast("long"),
-            F.lit(train_tokens).cast("long").alias("train_tokens"),
-            "base_score",
-            "score",
-            (-F.col("score") / F.log10(F.lit(2.0)) / F.col("n_bytes")).alias("bits_per_byte"),
-        )
-        return materialize(scores)
+__all__ = ["score_documents"]

@@ -64,51 +64,64 @@ def sum_values(
     The most frequent keys, at most ``broadcast_keys`` of each lexicon, are looked up within the
     tasks. Only occurrences of the rare rest are joined, so that join has no hot key.
     """
-    broadcast = texts.sparkSession.sparkContext.broadcast
-    thresholds = [_least_broadcast_count(lexicon.table, broadcast_keys) for lexicon in lexicons]
-    heads = [
-        (lexicon.keys_of, lexicon.values, broadcast(_frequent_part(lexicon, threshold)))
-        for lexicon, threshold in zip(lexicons, thresholds)
-    ]
-
-    def sum_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indexes = [pd.Index(head.value["key"]) for _, _, head in heads]
+    heads = [_Head(lexicon, broadcast_keys) for lexicon in lexicons]
+    carried = texts.drop("text")
+    fields = dict(carried.dtypes)
+    for head in heads:
+        fields |= dict.fromkeys(head.values, "double") | {head.rare_column: "array<long>"}
+
+    def sum_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summers = [head.start() for head in heads]
         for slab in slabs(batches):
-            sums = slab.drop_columns("text")
-            for number, (keys_of, names, head) in enumerate(heads):
-                keys, bounds = keys_of(slab["text"])
-                places = indexes[number].get_indexer(keys)
-                for name in names:
-                    totals = np.add.reduceat(head.value[name][places], bounds[:-1])
-                    sums = sums.append_column(name, pa.array(totals))
-                rare = np.flatnonzero(places < 0)
-                rare_keys = list_array(keys[rare], np.searchsorted(rare, bounds))
-                sums = sums.append_column(f"rare_{number}", rare_keys)
-            yield sums
+            sums = [column for sum_up in summers for column in sum_up(slab["text"])]
+            yield pa.record_batch([*slab.drop_columns("text").columns, *sums], names=list(fields))
 
-    carried = texts.drop("text")
-    fields = [f"{name} {kind}" for name, kind in carried.dtypes]
-    for number, lexicon in enumerate(lexicons):
-        fields += [*(f"{name} double" for name in lexicon.values), f"rare_{number} array<long>"]
-    partial = texts.mapInArrow(sum_frequent, ", ".join(fields))
+    rows = texts.mapInArrow(sum_heads, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
     # The row numbers are stored before anything uses them, so no retry can change them.
-    partial = scratch.materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-    summed, totals = partial, []
-    for number, (lexicon, threshold) in enumerate(zip(lexicons, thresholds)):
+    summed = rows = scratch.materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    for lexicon, head in zip(lexicons, heads):
+        head.release()
         rest = (
-            partial.select("row", F.explode(f"rare_{number}").alias("key"))
-            .join(lexicon.table.where(F.col("n_all") < threshold), "key")
+            rows.select("row", F.explode(head.rare_column).alias("key"))
+            .join(lexicon.table.where(F.col("n_all") < head.least_count), "key")
             .groupBy("row")
-            .agg(*(F.sum(name).alias(f"rest_{name}") for name in lexicon.values))
+            .agg(F.struct(*(F.sum(name).alias(name) for name in head.values)).alias("rest"))
         )
-        summed = summed.join(rest, "row", "left")
-        totals += [
-            (F.col(name) + F.coalesce(f"rest_{name}", F.lit(0))).alias(name)
-            for name in lexicon.values
-        ]
-    for _, _, head in heads:
-        head.destroy()
-    return summed.select(*carried.columns, *totals)
+        totals = {name: F.col(name) + F.zeroifnull(f"rest.{name}") for name in head.values}
+        summed = summed.join(rest, "row", "left").withColumns(totals).drop("rest", head.rare_column)
+    return summed.drop("row")
+
+
+class _Head:
+    """The keys of a lexicon that occur at least ``least_count`` times, broadcast with values."""
+
+    def __init__(self, lexicon: Lexicon, max_keys: int) -> None:
+        self._keys_of, self.values = lexicon.keys_of, lexicon.values
+        self.rare_column = f"keys_missing_from_{self.values[0]}"
+        self.least_count = _least_count(lexicon.table, max_keys)
+        table = lexicon.table.where(F.col("n_all") >= self.least_count).toArrow()
+        # Each value ends in a zero, which the place -1 of a missing key finds.
+        values = [np.append(table[name].to_numpy(), 0.0) for name in self.values]
+        context = lexicon.table.sparkSession.sparkContext
+        self._shared = context.broadcast((table["key"].to_numpy(), values))
+
+    def start(self) -> Callable[[pa.Array], list[pa.Array]]:
+        """A function from texts to their sum of each value, followed by their other keys."""
+        known, values = self._shared.value
+        index = pd.Index(known)
+
+        def sum_up(texts: pa.Array) -> list[pa.Array]:
+            keys, bounds = self._keys_of(texts)
+            places = index.get_indexer(keys)
+            sums = (pa.array(np.add.reduceat(value[places], bounds[:-1])) for value in values)
+            rare = np.flatnonzero(places < 0)
+            return [*sums, list_array(keys[rare], np.searchsorted(rare, bounds))]
+
+        return sum_up
+
+    def release(self) -> None:
+        """Free the broadcast on all executors."""
+        self._shared.destroy()
 
 
 def _add_up(parts: list[np.ndarray]) -> np.ndarray:
@@ -123,18 +136,11 @@ def _as_batch(counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(list(counts), names=["key", "n_train", "n_all"])
 
 
-def _least_broadcast_count(table: DataFrame, broadcast_keys: int) -> int:
-    """The lowest power of two that the counts of no more than ``broadcast_keys`` keys reach."""
+def _least_count(table: DataFrame, max_keys: int) -> int:
+    """The lowest power of two that the counts of no more than ``max_keys`` keys reach."""
     taken = 0
     for bits, keys in sorted(table.groupBy(F.length(F.bin("n_all"))).count().collect())[::-1]:
         taken += keys
-        if taken > broadcast_keys:
+        if taken > max_keys:
             return 2**bits
     return 1
-
-
-def _frequent_part(lexicon: Lexicon, threshold: int) -> dict[str, np.ndarray]:
-    """The keys, and each value with a final zero, which the place -1 of a missing key finds."""
-    head = lexicon.table.where(F.col("n_all") >= threshold).drop("n_all").toArrow()
-    values = {name: np.append(head[name].to_numpy(), 0.0) for name in lexicon.values}
-    return {"key": head["key"].to_numpy(), **values}
