@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 from typing import Protocol
@@ -24,6 +25,8 @@ _MEMO_BYTES = 64 * 2**20
 _TASK_BYTES = 128 * 2**20
 _UNKNOWN_SIZE = 2**62
 _LIBRARY_BATCH = 4096
+_WORDS_PER_TEXT = 128
+_WORD_MARK = "^"
 _SPACING_PROBE = " It's 42,\tsaid  Zoë.\n\n(a-b)\r\n\x0b7 7\x0c! ! a ́e "
 
 
@@ -59,11 +62,33 @@ def encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return list_array(ids, bounds_of(np.fromiter(map(len, rows), np.int64)))
 
 
+def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """``encode_each`` for a tokenizer that drops white space, with far less overhead per word.
+
+    Many words are encoded as one text, with a mark between them at which the ids are cut again.
+    Where the marks don't come out as one id each, say as a word holds one, they are encoded singly.
+    """
+    mark = tokenizer.encode(_WORD_MARK, add_special_tokens=False).ids
+    parts = [encode_each(tokenizer, words[:0])]
+    for start in range(0, len(words), _WORDS_PER_TEXT):
+        group = words[start : start + _WORDS_PER_TEXT]
+        text = f" {_WORD_MARK} ".join([*group.to_pylist(), ""])
+        ids = np.uint32(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        cuts = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
+        if len(cuts) == len(group):
+            parts.append(list_array(np.delete(ids, cuts), bounds_of(np.diff(cuts, prepend=-1) - 1)))
+        else:
+            parts.append(encode_each(tokenizer, group))
+    return pa.concat_arrays(parts)
+
+
 class SegmentMemo:
     """The ids of the segments seen so far: words, or other parts that no token reaches across."""
 
-    def __init__(self, tokenizer: Tokenizer, max_bytes: int = _MEMO_BYTES) -> None:
-        self._tokenizer, self._max_bytes = tokenizer, max_bytes
+    def __init__(
+        self, encode_new: Callable[[pa.Array], pa.ListArray], max_bytes: int = _MEMO_BYTES
+    ) -> None:
+        self._encode_new, self._max_bytes = encode_new, max_bytes
         self._segments = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -84,12 +109,12 @@ class SegmentMemo:
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._ids) + np.arange(len(new))
         self._segments = pa.concat_arrays([self._segments, new])
-        self._ids = pa.concat_arrays([self._ids, encode_each(self._tokenizer, new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(new)])
         return self._ids.take(places)
 
 
 class JsonEncoder:
-    """The tokenizer that a ``tokenizer.json`` file describes. Only the driver reads the file.
+    """The tokenizer that a ``tokenizer.json`` file describes. Executors need no copy of it.
 
     If it drops white space, as a probe text shows, texts are encoded word by word through a memo,
     with the same result at a fraction of the cost. Any other tokenizer gets whole texts.
@@ -107,7 +132,8 @@ class JsonEncoder:
 
     def start(self) -> Encode:
         """Load the tokenizer, once per task."""
-        memo = SegmentMemo(self._load())
+        encode_new = encode_words if self.drops_white_space else encode_each
+        memo = SegmentMemo(partial(encode_new, self._load()))
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             if not self.drops_white_space:

@@ -3,6 +3,7 @@
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -16,7 +17,13 @@ from tokenizers import normalizers
 
 from policymart.llm.support.arrays import binary_array, bounds_of, bytes_of, list_array, slabs
 from policymart.llm.support.columns import text_or_empty
-from policymart.llm.tokens.encoding import ENCODING_SLAB_BYTES, Encode, SegmentMemo, encoding_tasks
+from policymart.llm.tokens.encoding import (
+    ENCODING_SLAB_BYTES,
+    Encode,
+    SegmentMemo,
+    encode_each,
+    encoding_tasks,
+)
 from policymart.llm.tokens.piece_model import (
     BYTE,
     CONTROL,
@@ -34,7 +41,7 @@ _UNDECODABLE_BYTE = re.compile("[\udc80-\udcff]")
 
 
 class PieceCodec:
-    """The model in a SentencePiece file. Only the driver reads the file.
+    """The model in a SentencePiece file. Executors need no copy of it.
 
     Each task encodes its batches on ``threads`` threads. The library fixes that number when a
     Python worker first uses it; raise ``spark.task.cpus`` along with it.
@@ -53,8 +60,8 @@ class PieceCodec:
         os.environ["RAYON_NUM_THREADS"] = str(self._threads)
         os.environ["TOKENIZERS_PARALLELISM"] = str(self._threads > 1).lower()
         model = PieceModel.parse(self.serialized)
-        memo, can_cut = SegmentMemo(model.segment_tokenizer()), _cuttable_pairs(model)
-        unknown_id = model.unknown_id
+        memo = SegmentMemo(partial(encode_each, model.segment_tokenizer()))
+        can_cut, unknown_id = _cuttable_pairs(model), model.unknown_id
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             data, text_bounds = bytes_of(_normalize(model, texts))

@@ -2,6 +2,7 @@
 
 import io
 import random
+from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from policymart.llm.queries import WORD_TOKENIZER
 from policymart.llm.tokens import shards, store
-from policymart.llm.tokens.encoding import JsonEncoder, SegmentMemo, tokenizer_file
+from policymart.llm.tokens.encoding import JsonEncoder, SegmentMemo, encode_words, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_extras
 
 
@@ -35,8 +36,9 @@ def test_ids_equal_those_of_whole_texts(name):
 
 
 def test_a_full_memo_forgets_words_and_stays_right():
-    memo = SegmentMemo(Tokenizer.from_file(str(tokenizer_file(WORD_TOKENIZER))), max_bytes=500)
-    texts = [prose(seed, 100) for seed in range(5)]
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(WORD_TOKENIZER)))
+    memo = SegmentMemo(partial(encode_words, tokenizer), max_bytes=500)
+    texts = [[*prose(seed, 99), last] for seed, last in enumerate(["a", "^", "2^x", "", "b"])]
     found = [memo.encode(pa.array(words), np.array([0, 100]))[0].tolist() for words in texts]
     assert found == library_ids(WORD_TOKENIZER, map(" ".join, texts))
 
