@@ -14,6 +14,7 @@ from policymart.llm.tokens.encoding import (
     encode_with_end,
     encoding_tasks,
 )
+from policymart.operators.joins import broadcast_if_small
 from policymart.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -105,8 +106,8 @@ def place_pieces(
     The pieces are dealt by hash into streams of about ``stream_pieces``, so that every stream
     gets the same mix of lengths whatever the sources are. Each stream reaches its own packer in
     order of documents. The packer takes ``lookahead`` pieces at a time and places the longest of
-    them first, which wastes a tenth of the room that taking them singly does. Other columns are
-    carried along.
+    them first, which wastes a tenth of the room that taking them singly does. Packers see only
+    lengths; the other columns, such as the ids, are joined back afterwards.
     """
 
     def place(key, stream):
@@ -118,20 +119,19 @@ def place_pieces(
         sequence_ids = (key[0].as_py() << 32) + numbers
         return pa.table({"row": stream["row"], "sequence_id": sequence_ids, "offset": offsets})
 
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    # The row numbers are stored before anything uses them, so no retry can change them.
+    content = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("content"))
+    stored = materialize(content.withColumn("row", F.monotonically_increasing_id()))
+    sizes = stored.select("row", "content.doc_id", "content.piece", "content.length")
     streams = stored.count() // stream_pieces + 1
-    # A piece without an id is dealt by its place in the stored table, which a retry doesn't change.
-    lot = F.xxhash64(F.coalesce("doc_id", stored.metadataColumn("_metadata").row_index), "piece")
-    dealt = stored.select(
-        F.pmod(lot, F.lit(streams)).alias("stream"),
-        "doc_id",
-        "piece",
-        "length",
-        F.struct("*").alias("row"),
+    lot = F.xxhash64(F.coalesce("doc_id", "row"), "piece")
+    places = materialize(
+        sizes.withColumn("stream", F.pmod(lot, F.lit(streams)))
+        .groupBy("stream")
+        .applyInArrow(place, "row long, sequence_id long, offset long")
     )
-    schema = dealt.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    placed = dealt.groupBy("stream").applyInArrow(place, schema)
-    return placed.select("row.*", "sequence_id", "offset")
+    placed = stored.join(broadcast_if_small(places), "row")
+    return placed.select("content.*", "sequence_id", "offset")
 
 
 def build_sequences(placed: DataFrame) -> DataFrame:
