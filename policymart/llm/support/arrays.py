@@ -67,8 +67,13 @@ def slabs(
         lengths = measure(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES
         for start, end in pairwise(run_bounds(bounds_of(lengths)[1:] // size)):
             yield batch.slice(start, end - start)
-            # Arrow's allocator would otherwise keep its high-water mark, also in an idle worker.
-            pa.default_memory_pool().release_unused()
+            release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Allocators otherwise keep it, also in a worker that lies idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -7,20 +7,30 @@ from pyspark.sql import SparkSession
 
 from policymart.sources.scratch import Scratch
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    # A stored step is never computed again, so its shuffle files can go as soon as it ends. Disk
+    # use is then that of the largest step, not of all.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "5m",
+}
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """A scratch folder on shared storage that lasts for one ``with`` block.
-
-    A stored step is never computed again, so within the block Spark is told to drop a step's
-    shuffle files as soon as it ends. Disk use is then that of the largest step, not of all.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def lean_settings(spark: SparkSession) -> Iterator[None]:
+    """Run the jobs of a ``with`` block, which store their results, on less disk and memory."""
+    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
     try:
-        with Scratch(spark) as scratch:
-            yield scratch
+        for name, value in _LEAN_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Scratch]:
+    """A scratch folder on shared storage, and ``lean_settings``, for one ``with`` block."""
+    with lean_settings(spark), Scratch(spark) as scratch:
+        yield scratch

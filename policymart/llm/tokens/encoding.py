@@ -13,10 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from policymart.llm.support.arrays import bounds_of, list_array
+from policymart.llm.support.arrays import bounds_of, list_array, release_memory
 from policymart.operators.sizing import scanned_bytes
 
-ENCODING_SLAB_BYTES = 6 * 2**20
+ENCODING_SLAB_BYTES = 7 * 2**20
 
 # Texts without nulls to their flat ids and the bounds of each text's.
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -92,6 +92,10 @@ class SegmentMemo:
         self._segments = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
+    def __del__(self) -> None:
+        self._encode_new = self._segments = self._ids = None
+        release_memory()
+
     def encode(self, segments: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and bounds of texts that are given as segments and their bounds."""
         coded = segments.cast(pa.string()).dictionary_encode()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policymart.llm.support.arrays import binary_array, bounds_of, ranges, slabs
+from policymart.llm.support.workspace import lean_settings
 from policymart.llm.tokens.encoding import (
     ENCODING_SLAB_BYTES,
     Encoder,
@@ -121,7 +122,8 @@ def place_pieces(
 
     # The row numbers are stored before anything uses them, so no retry can change them.
     content = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("content"))
-    stored = materialize(content.withColumn("row", F.monotonically_increasing_id()))
+    with lean_settings(pieces.sparkSession):
+        stored = materialize(content.withColumn("row", F.monotonically_increasing_id()))
     sizes = stored.select("row", "content.doc_id", "content.piece", "content.length")
     streams = stored.count() // stream_pieces + 1
     lot = F.xxhash64(F.coalesce("doc_id", "row"), "piece")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from policymart.llm.support.arrays import binary_array, slabs
+from policymart.llm.support.workspace import lean_settings
 from policymart.llm.tokens.encoding import (
     ENCODING_SLAB_BYTES,
     Encoder,
@@ -72,7 +73,8 @@ def write_token_files(
     files = ordered.sortWithinPartitions(*order).mapInArrow(write, _FILES)
     # This window sees one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    files.withColumn("start", start).write.parquet(f"{folder}/manifest")
+    with lean_settings(docs.sparkSession):
+        files.withColumn("start", start).write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
