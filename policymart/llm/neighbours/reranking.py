@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policymart.llm.support.arrays import list_array, ranges, run_bounds
-from policymart.llm.support.groups import with_totals
+from policymart.llm.support.groups import with_totals_of_few_keys
 
 _NEAREST = "query_id long, nearest array<struct<negated_score: double, vec_id: long>>"
 _SCORES_PER_BLOCK = 2**16
-_MERGE_LANES = 256
 
 
 def as_matrix(embeddings: pa.Array, dimension: int) -> np.ndarray:
@@ -40,7 +39,7 @@ def rerank(
     """
     is_query = F.col("is_query")
     rows = candidates.withColumn("is_query", F.lit(False))
-    rows = with_totals(
+    rows = with_totals_of_few_keys(
         rows.unionByName(visits.withColumn("is_query", F.lit(True))),
         "cell",
         "vec_id",
@@ -56,25 +55,33 @@ def rerank(
     tiles = rows.withColumn("query_slice", slices("n_visits", is_query))
     tiles = tiles.withColumn("candidate_slice", slices("n_candidates", ~is_query))
     found = tiles.groupBy("cell", "query_slice", "candidate_slice").applyInArrow(
-        lambda tile: _rank_tile(tile, k, dimension), _NEAREST
-    )
-    # Two steps, since a query in a hot cell gets a list from each of its very many slices.
-    lanes = found.withColumn("lane", F.pmod(F.hash("nearest"), F.lit(_MERGE_LANES)))
-    merge = partial(_merge, k=k)
-    return merge(merge(lanes, ["query_id", "lane"]), ["query_id"])
-
-
-def _merge(found: DataFrame, keys: list[str], k: int) -> DataFrame:
-    ordered = F.col("ordered")
-    distinct = F.filter(ordered, lambda own, at: ~own.eqNullSafe(F.get(ordered, at - 1)))
-    return (
-        found.groupBy(*keys)
-        .agg(F.sort_array(F.flatten(F.collect_list("nearest"))).alias("ordered"))
-        .select(*keys, F.slice(distinct, 1, k).alias("nearest"))
+        lambda tile: pa.table(_rank_tile(tile, k, dimension)), _NEAREST
     )
+    lists = found.repartition("query_id").sortWithinPartitions("query_id")
+    return lists.mapInArrow(partial(_merge, k), _NEAREST)
+
+
+def _merge(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge lists that are sorted by query. However many one query has, only k rows are held."""
+    held = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
+    for batch in filter(len, batches):
+        askers = np.repeat(batch["query_id"].to_numpy(), batch["nearest"].value_lengths())
+        arrived = askers, *(field.to_numpy() for field in batch["nearest"].flatten().flatten())
+        best = _first_of_each(*map(np.concatenate, zip(held, arrived)), k)
+        last_query = run_bounds(best[0])[-2]
+        yield _as_lists(*(column[:last_query] for column in best))
+        held = [column[last_query:] for column in best]
+    yield _as_lists(*held)
+
+
+def _as_lists(query_ids: np.ndarray, negated: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    bounds = run_bounds(query_ids)
+    entries = pa.StructArray.from_arrays([negated, ids], ["negated_score", "vec_id"])
+    nearest = list_array(entries, bounds)
+    return pa.record_batch({"query_id": query_ids[bounds[:-1]], "nearest": nearest})
 
 
-def _rank_tile(tile: pa.Table, k: int, dimension: int) -> pa.Table:
+def _rank_tile(tile: pa.Table, k: int, dimension: int) -> pa.RecordBatch:
     """Matrix products shortlist the candidates, and only those get their final score.
 
     That is summed in a fixed order, so equal vectors tie exactly wherever they are met.
@@ -96,9 +103,7 @@ def _rank_tile(tile: pa.Table, k: int, dimension: int) -> pa.Table:
         negated = -(vectors[left] * vectors[right]).sum(axis=1)
         shortlists.append(_first_of_each(left, negated, ids[right], k))
     queries, negated, found = _first_of_each(*map(np.concatenate, zip(*shortlists)), k)
-    bounds = run_bounds(queries)
-    nearest = pa.StructArray.from_arrays([negated, found], ["negated_score", "vec_id"])
-    return pa.table({"query_id": ids[queries[bounds[:-1]]], "nearest": list_array(nearest, bounds)})
+    return _as_lists(ids[queries], negated, found)
 
 
 def _blocks(buckets: pa.ListArray, is_query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -114,7 +119,9 @@ def _blocks(buckets: pa.ListArray, is_query: np.ndarray) -> Iterator[tuple[np.nd
 
 
 def _first_of_each(queries: np.ndarray, negated: np.ndarray, ids: np.ndarray, k: int) -> tuple:
+    """Each query's k best distinct candidates, in order."""
     order = np.lexsort([ids, negated, queries])
+    order = order[run_bounds(queries[order], ids[order])[:-1]]
     bounds = run_bounds(queries[order])
     first = order[ranges(bounds[:-1], np.minimum(np.diff(bounds), k))]
     return queries[first], negated[first], ids[first]

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from policymart.operators.joins import broadcast_if_small
+from policymart.operators.joins import broadcast_if_small, is_small
+from policymart.sources.scratch import materialize
 
 Total = tuple[Callable[[Column], Column], Column]
 
@@ -29,6 +30,15 @@ def with_totals(rows: DataFrame, key: str, spread: str, **totals: Total) -> Data
     return sliced.join(whole, [key, "_slice"]).drop("_slice")
 
 
+def with_totals_of_few_keys(rows: DataFrame, key: str, spread: str, **totals: Total) -> DataFrame:
+    """``with_totals`` at the cost of a job, but without moving the rows if the keys prove few."""
+    folded = (fold(value).alias(name) for name, (fold, value) in totals.items())
+    whole = materialize(rows.groupBy(key).agg(*folded))
+    if is_small(whole):
+        return rows.join(F.broadcast(whole), key)
+    return with_totals(rows, key, spread, **totals)
+
+
 def having_id(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in a stored table. Texts stay put if that is small."""
     return _filter_by_id(docs, listed, "left_semi")
