@@ -108,7 +108,8 @@ def place_pieces(
     gets the same mix of lengths whatever the sources are. Each stream reaches its own packer in
     order of documents. The packer takes ``lookahead`` pieces at a time and places the longest of
     them first, which wastes a tenth of the room that taking them singly does. Packers see only
-    lengths; the other columns, such as the ids, are joined back afterwards.
+    lengths; the other columns, such as the ids, are joined back afterwards. Rows with a repeated
+    or null id each get a place of their own.
     """
 
     def place(key, stream):
@@ -125,10 +126,8 @@ def place_pieces(
     with lean_settings(pieces.sparkSession):
         stored = materialize(content.withColumn("row", F.monotonically_increasing_id()))
     sizes = stored.select("row", "content.doc_id", "content.piece", "content.length")
-    streams = stored.count() // stream_pieces + 1
-    lot = F.xxhash64(F.coalesce("doc_id", "row"), "piece")
     places = materialize(
-        sizes.withColumn("stream", F.pmod(lot, F.lit(streams)))
+        _deal(sizes, stream_pieces)
         .groupBy("stream")
         .applyInArrow(place, "row long, sequence_id long, offset long")
     )
@@ -147,3 +146,15 @@ def build_sequences(placed: DataFrame) -> DataFrame:
         "length",
         F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
     )
+
+
+def _deal(sizes: DataFrame, stream_pieces: int) -> DataFrame:
+    """Give each piece a ``stream``, by its document so that partitioning has no bearing on it.
+
+    If so many rows share an id that they would flood a stream, all are dealt by row instead.
+    """
+    streams = F.lit(sizes.count() // stream_pieces + 1)
+    by_document = F.pmod(F.xxhash64(F.coalesce("doc_id", "row"), "piece"), streams)
+    by_row = F.pmod(F.xxhash64("row"), streams)
+    flooded = sizes.groupBy(by_document).count().where(F.col("count") > 2 * stream_pieces)
+    return sizes.withColumn("stream", by_document if flooded.isEmpty() else by_row)

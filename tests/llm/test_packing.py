@@ -1,6 +1,7 @@
 """Best-fit packing against a plain list of bins, and by round trip. The documents are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -60,5 +61,21 @@ def test_hardly_any_room_is_wasted(spark):
     assert placed.select("sequence_id").distinct().count() < 1.002 * lengths.sum() / 2048
 
 
+def test_rows_that_share_an_id_are_spread_over_the_packers(spark):
+    rows = [(7, 0, 10)] * 1000 + [(n, 0, 10) for n in range(100, 2100)]
+    pieces = literal_table(spark, rows, "doc_id long, piece int, length long")
+    placed = place_pieces(pieces, capacity=64, stream_pieces=100).collect()
+    assert in_order(row[:3] for row in placed) == in_order(rows)
+    assert len({(row.sequence_id, row.offset) for row in placed}) == len(rows)
+    assert max(Counter(row.sequence_id >> 32 for row in placed).values()) <= 200
+
+
+def test_distinct_documents_get_the_same_places_under_any_partitioning(spark):
+    rows = [(n, 0, n % 64 + 1) for n in range(1000)]
+    pieces = literal_table(spark, rows, "doc_id long, piece int, length long")
+    whole, split = (place_pieces(pieces.repartition(n), 64, stream_pieces=100) for n in (1, 5))
+    assert in_order(whole.collect()) == in_order(split.collect())
+
+
 def test_no_documents_give_no_pieces(spark):
     assert place_pieces(word_token_pieces(documents(spark, []))).collect() == []
