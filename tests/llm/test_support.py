@@ -18,6 +18,7 @@ from policymart.llm.support.components import LINKS, connected_components
 from policymart.llm.support.exchange import Exchange
 from policymart.llm.support.groups import with_totals
 from policymart.llm.support.words import Words, rolling_hashes
+from policymart.llm.support.workspace import lean_settings
 from policymart.sources.scratch import Scratch
 from policymart.sources.tables import literal_table
 from tests import plans
@@ -55,6 +56,17 @@ def test_recut_batches_keep_all_rows_and_whole_groups():
     assert len(parts) > 1 and sum(parts, []) == texts
 
 
+def test_settings_return_when_the_last_of_overlapping_operators_ends(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    first, second = lean_settings(spark), lean_settings(spark)
+    with plans.settings(spark, {name: "33m"}):
+        first.__enter__()
+        with second:
+            first.__exit__(None, None, None)
+            during = spark.conf.get(name)
+        assert (during, spark.conf.get(name)) == ("5m", "33m")
+
+
 def test_running_sums(spark):
     arrays = [[], [4], list(range(37))]
     rows = literal_table(spark, zip(arrays), "values array<int>")
