@@ -75,12 +75,14 @@ class Scanner:
     """What to look for.
 
     The default allow-list holds plain numbers, identifiers and paths made of words, UUIDs,
-    integrity hashes, placeholders and counting sequences.
+    integrity hashes, placeholders and counting sequences. With ``whole_matches``, a pattern's span
+    is all that it matched, such as ``token=abcdef``, and not only the secret at its end.
     """
 
     patterns: Sequence[Pattern] = PATTERNS
     classes: Sequence[CharacterClass] = CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
     def spans(self, text: Column) -> Column:
         """An array of ``start``, ``end`` and ``kind``, by start and then by kind as listed.
@@ -89,7 +91,10 @@ class Scanner:
         entropy span is left out if a pattern or an earlier class gives the very same one.
         """
         kinds = F.lit([finder.kind for finder in (*self.patterns, *self.classes)])
-        found = [_pattern_spans(text, pattern, n) for n, pattern in enumerate(self.patterns)]
+        found = [
+            _pattern_spans(text, pattern, n, self.whole_matches)
+            for n, pattern in enumerate(self.patterns)
+        ]
 
         def named(ordered: Column) -> Column:
             def is_new(span: Column, at: Column) -> Column:
@@ -184,34 +189,34 @@ def _run_of(alphabet: str, length: int) -> str:
 
 
 def _matches(text: Column, regex: str, group: int = 0) -> Column:
-    """The ``value`` of a group and the ``end`` of the match, for all non-overlapping matches."""
+    """Per non-overlapping match: a group's ``value``, the ``whole`` match and its ``end``."""
 
     def located(values: Column) -> Column:
         wholes = F.regexp_extract_all(text, F.lit(regex), 0) if group else values
         gaps = F.slice(F.split(text, regex), 1, F.size(values))
         strides = F.zip_with(gaps, wholes, lambda gap, whole: F.length(gap) + F.length(whole))
         ends = F.when(F.size(values) > 0, running(strides, add)).otherwise(F.array())
-        return F.zip_with(
-            values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end"))
-        )
+        zipped = F.arrays_zip(values, wholes, ends)
+        return zipped.cast("array<struct<value:string,whole:string,end:int>>")
 
     return bind(F.regexp_extract_all(text, F.lit(regex), group), located)
 
 
-def _as_spans(matches: Column, rank: int) -> Column:
+def _as_spans(matches: Column, rank: int, whole: bool = False) -> Column:
     return F.transform(
         matches,
         lambda match: F.struct(
-            (match.end - F.length(match.value)).alias("start"),
+            (match.end - F.length(match.whole if whole else match.value)).alias("start"),
             F.lit(rank).alias("rank"),
             match.end.alias("end"),
         ),
     )
 
 
-def _pattern_spans(text: Column, pattern: Pattern, rank: int) -> Column:
+def _pattern_spans(text: Column, pattern: Pattern, rank: int, whole: bool) -> Column:
     matches = _matches(text, pattern.regex, pattern.group)
-    return _as_spans(F.filter(matches, lambda it: F.length(it.value) >= pattern.min_length), rank)
+    long_enough = F.filter(matches, lambda it: F.length(it.value) >= pattern.min_length)
+    return _as_spans(long_enough, rank, whole)
 
 
 def _class_spans(text: Column, chars: CharacterClass, allowed: Sequence[str], rank: int) -> Column:

@@ -47,12 +47,22 @@ def test_secret_digests(spark, large_dir):
     found = queries.secret_findings(spark, large_dir).collect()
     assert len(found) == len(texts) and any(row.spans for row in found)
     for row in found:
-        spans = [f"{kind}:{start}:{end}" for start, end, kind in known_shapes(texts[row.doc_id])]
+        shapes = known_shapes(texts[row.doc_id], whole_matches=True)
+        spans = [f"{kind}:{start}:{end}" for start, end, kind in shapes]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert set(spans) <= set(row.spans.split(","))
 
 
+def test_a_listed_assignment_begins_at_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = f"😀 Token = '{'a' * 24}' secret=short AKIA{'Z' * 16}"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35,access:50:70"
+    expected = (1, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert queries.secret_findings(spark, str(tmp_path)).collect() == [expected]
+
+
 def test_stored_token_checksums(spark, small_dir, texts):
     ids = [[*row, 1] for row in library_ids(queries.WORD_TOKENIZER, texts.values())]
     expected = zip(texts, accumulate(map(len, ids), initial=0), map(len, ids), map(checksum, ids))

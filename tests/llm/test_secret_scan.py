@@ -22,9 +22,9 @@ SHAPES = [
 ]
 
 
-def known_shapes(text):
+def known_shapes(text, whole_matches=False):
     found = sorted(
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(0 if whole_matches else group), rank, match.end(group), kind)
         for rank, (kind, pattern, group, length) in enumerate(SHAPES)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= length
