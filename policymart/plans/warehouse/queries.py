@@ -130,7 +130,7 @@ def resume_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     source, scratch = ParquetFolder(spark, data_dir), Scratch(spark)
     feed_folder, location = scratch.path("feeds"), scratch.path("warehouse")
     set_up_load(source, feed_folder, location)
-    fact.store_fact(Warehouse.at(spark, location), fact.fact_rows(*read_histories(source)))
+    fact.rebuild_fact(Warehouse.at(spark, location), read_histories(source))
 
     def stop_before_policies(step: str) -> None:
         if step == reload_step(POLICY_FEED):
@@ -147,7 +147,7 @@ def warehouse_with_fact(source: ParquetFolder, *stored: Dimension) -> Warehouse:
     warehouse = Warehouse.in_scratch(source.spark)
     run_together(
         source.spark,
-        lambda: fact.store_fact(warehouse, fact.fact_rows(*read_histories(source))),
+        lambda: fact.rebuild_fact(warehouse, read_histories(source)),
         lambda: dimensions.create_dimensions(warehouse, source, stored),
     )
     return warehouse
