@@ -7,6 +7,12 @@ TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 # What a row of these tables takes in a shuffle, roughly.
 _SHUFFLED_ROW_BYTES = 128
 
+# The same in a Parquet file.
+_STORED_ROW_BYTES = 10
+
+# What Spark gives as the size of a table that it has no statistics for.
+_UNKNOWN_BYTES = 2**63 - 1
+
 # Fewer rows than these are not worth a task of their own.
 MIN_TASK_ROWS = 50_000
 
@@ -33,6 +39,12 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
 
 
+def scanned_rows(rows: DataFrame) -> int | None:
+    """Roughly how many rows those files hold, or None if their size is unknown."""
+    size = scanned_bytes(rows)
+    return size // _STORED_ROW_BYTES if size < _UNKNOWN_BYTES else None
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of the rows themselves."""
     return _plan(rows).stats().sizeInBytes()

@@ -13,7 +13,7 @@ from policymart.functions.bands import age_band_id, income_band_id
 from policymart.functions.money import total, total_in_soles
 from policymart.functions.months import checked_month
 from policymart.functions.parsing import parse_age
-from policymart.operators.aggregates import union_all
+from policymart.operators.aggregates import dealt_by, union_all
 from policymart.operators.joins import JoinSide, Placement, join_splitting_hot_keys, rows_with_keys
 from policymart.operators.sizing import bytes_per_task, scanned_bytes, tasks_for
 from policymart.schemas import (
@@ -48,7 +48,7 @@ def customer_snapshot(customers: DataFrame) -> DataFrame:
 
 def policy_totals(policies: DataFrame) -> DataFrame:
     """Policy lines summed to the grain of the fact, in their own currency."""
-    return _sum_terms(_trim_terms(policies), SNAPSHOT_KEY)
+    return _sum_terms(dealt_by(_trim_terms(policies), [*SNAPSHOT_KEY, *POLICY_TERMS]), SNAPSHOT_KEY)
 
 
 def fact_rows(

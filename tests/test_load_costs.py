@@ -75,3 +75,12 @@ def test_a_small_fact_has_one_sorted_file_per_folder(warehouse, portfolio, tmp_p
     for file in files:
         customers = pq.ParquetFile(file).read()[CUSTOMER].to_pylist()
         assert customers == sorted(customers)
+
+
+def test_policy_lines_are_summed_only_once_dealt_out_to_enough_tasks(spark, small_tasks):
+    lines = history(spark, POLICY_FEED, {}).drop(CUSTOMER)
+    customers = spark.range(2000).select(F.hex(F.hash("id")).substr(-8, 8).alias(CUSTOMER))
+    totals = fact.policy_totals(materialize(customers.crossJoin(lines).coalesce(1)))
+    assert "Aggregate" not in plan_of(totals).partition("Exchange")[2]
+    sizes = bag(totals.select(F.spark_partition_id().alias("task"))).values()
+    assert sum(sizes) == 2000 and max(sizes) <= 2 * 64
