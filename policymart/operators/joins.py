@@ -21,7 +21,8 @@ MAX_HOT_KEYS = 50_000
 _FEW_TASKS = 3
 
 _SAMPLED_ROWS_PER_SLICE = 50
-_KEY_SLOTS = 2**22
+_KEY_SLOTS = 2**20
+_BITS_PER_KEY = 3
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -104,12 +105,18 @@ def rows_with_keys(side: JoinSide, wanted: DataFrame) -> DataFrame:
 def prefilter_by_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose key is one of ``wanted``, and perhaps others, without shuffling any.
 
-    Only the keys' hash slots are broadcast, and there is a fixed number of those. The share of
-    other rows that get through is the share of slots in use.
+    Each key sets a few bits in one of a fixed number of 64-bit slots, and only those are broadcast.
+    All rows of a key share its fate. With ten million wanted keys, about one other key in sixteen
+    gets through; that share rises with their number.
     """
-    slot = F.pmod(F.hash(*wanted.columns), F.lit(_KEY_SLOTS))
-    used = wanted.select(slot.alias("_slot")).distinct()
-    return rows.join(F.broadcast(used), slot == F.col("_slot"), "left_semi")
+    digest = F.xxhash64(*wanted.columns)
+    slot = F.pmod(digest, F.lit(_KEY_SLOTS))
+    places = (F.shiftrightunsigned(digest, 58 - 6 * n) % 64 for n in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
+    own = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+    used = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(own).alias("_bits"))
+    is_marked = (slot == F.col("_slot")) & (own.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(used), is_marked, "left_semi")
 
 
 def _join_all(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from policymart.config import USD_RATE
 from policymart.functions.bands import generation
 from policymart.functions.money import total_in_soles
 from policymart.operators.aggregates import last_per_key
-from policymart.operators.joins import rows_with_keys
+from policymart.operators.joins import prefilter_by_keys, rows_with_keys
 from policymart.plans.rfm.metrics import is_person, person_rows
 from policymart.plans.rfm.scoring import METRICS
 from policymart.plans.warehouse.dimensions import AGE_BAND, CHANNEL, DISTRICT, INCOME_BAND, STATUS
@@ -52,8 +52,7 @@ def latest_rows(fact: DataFrame) -> DataFrame:
     A window would bring all rows of the largest customer into one task. In this join, the rows of
     a large customer-month are spread over many tasks by their policy terms.
     """
-    last_months = person_rows(fact).groupBy(CUSTOMER).agg(F.max(MONTH).alias(MONTH))
-    return rows_with_keys(fact_side(fact), materialize(last_months)).select(*FACT_COLUMNS)
+    return rows_with_keys(fact_side(fact), materialize(_last_months(fact))).select(*FACT_COLUMNS)
 
 
 def profiles(star: Star) -> DataFrame:
@@ -94,9 +93,18 @@ def measures(star: Star, usd_rate: Decimal = USD_RATE) -> DataFrame:
 
 
 def customer_mart(star: Star, scored: DataFrame, usd_rate: Decimal = USD_RATE) -> DataFrame:
-    """One row per scored person and distinct latest profile."""
+    """One row per scored person and distinct latest profile.
+
+    A narrow pass over the fact finds the latest months first, so that few rows of other months
+    are shuffled with all their attributes. ``measures`` then makes the exact choice.
+    """
+    recent = Star(prefilter_by_keys(star.fact, _last_months(star.fact)), star.members)
     segmentation = scored.select(CUSTOMER, *METRICS, "rfm_segment")
-    return segmentation.join(measures(star, usd_rate), CUSTOMER)
+    return segmentation.join(measures(recent, usd_rate), CUSTOMER)
+
+
+def _last_months(fact: DataFrame) -> DataFrame:
+    return person_rows(fact).groupBy(CUSTOMER).agg(F.max(MONTH).alias(MONTH))
 
 
 def _per_latest_profile(

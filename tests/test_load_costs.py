@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from policymart.config import CUT_MONTH
 from policymart.operators import sizing
+from policymart.plans.rfm import mart, scoring
 from policymart.plans.warehouse import fact, refresh
+from policymart.plans.warehouse.star import Star
 from policymart.schemas import CUSTOMER, FACT_COLUMNS, FACT_TABLE, FEEDS, MONTH, POLICY_FEED
 from policymart.sources.database import BUCKET, Database, Layout
 from policymart.sources.scratch import materialize
@@ -84,3 +86,12 @@ def test_policy_lines_are_summed_only_once_dealt_out_to_enough_tasks(spark, smal
     assert "Aggregate" not in plan_of(totals).partition("Exchange")[2]
     sizes = bag(totals.select(F.spark_partition_id().alias("task"))).values()
     assert sum(sizes) == 2000 and max(sizes) <= 2 * 64
+
+
+def test_the_mart_groups_no_rows_of_earlier_months(portfolio, awkward, monkeypatch):
+    star = Star.with_masters(fact.fact_rows(*read_histories(portfolio)), awkward).materialized()
+    grouped, measures = [], mart.measures
+    monkeypatch.setattr(mart, "measures", lambda it, rate: grouped.append(it) or measures(it, rate))
+    customers, expected = mart.customer_mart(star, scoring.segments(star.fact)), measures(star)
+    assert bag(customers, *expected.columns) == bag(expected) and customers.count() == 100
+    assert set(bag(grouped[0].fact, MONTH)) == {("201011",)}

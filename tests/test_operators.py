@@ -154,3 +154,9 @@ def test_k_means_fills_as_many_clusters_as_the_points_allow(spark, values, expec
     assignment, means = k_means(points, ["x"], 3, start=F.lit("all together"))
     assert sorted(mean for (mean,) in means.values()) == expected_means
     assert {row[0]: row[1:] for row in points.groupBy(assignment).avg("x").collect()} == means
+
+
+def test_a_prefilter_stays_selective_with_ten_keys_to_a_slot(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_KEY_SLOTS", 100)
+    kept = joins.prefilter_by_keys(spark.range(11_000), spark.range(1000))
+    assert kept.where("id < 1000").count() == 1000 and kept.where("id >= 1000").count() < 1000
