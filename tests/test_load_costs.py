@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from policymart.config import CUT_MONTH
 from policymart.operators import sizing
+from policymart.plans.reports.queries import publish_dashboard_tables
 from policymart.plans.rfm import mart, scoring
 from policymart.plans.warehouse import fact, refresh
 from policymart.plans.warehouse.star import Star
@@ -95,3 +96,8 @@ def test_the_mart_groups_no_rows_of_earlier_months(portfolio, awkward, monkeypat
     customers, expected = mart.customer_mart(star, scoring.segments(star.fact)), measures(star)
     assert bag(customers, *expected.columns) == bag(expected) and customers.count() == 100
     assert set(bag(grouped[0].fact, MONTH)) == {("201011",)}
+
+
+def test_the_fact_of_the_dashboard_shuffles_each_history_once(spark, awkward_dir, fact_shuffles):
+    publish_dashboard_tables(spark, awkward_dir)
+    assert fact_shuffles == [len(FEEDS)]
