@@ -12,6 +12,7 @@ from policymart.operators import sizing
 from policymart.plans.reports.queries import publish_dashboard_tables
 from policymart.plans.rfm import mart, scoring
 from policymart.plans.warehouse import fact, refresh
+from policymart.plans.warehouse.queries import resume_warehouse_refresh
 from policymart.plans.warehouse.star import Star
 from policymart.schemas import CUSTOMER, FACT_COLUMNS, FACT_TABLE, FEEDS, MONTH, POLICY_FEED
 from policymart.sources.database import BUCKET, Database, Layout
@@ -101,3 +102,8 @@ def test_the_mart_groups_no_rows_of_earlier_months(portfolio, awkward, monkeypat
 def test_the_fact_of_the_dashboard_shuffles_each_history_once(spark, awkward_dir, fact_shuffles):
     publish_dashboard_tables(spark, awkward_dir)
     assert fact_shuffles == [len(FEEDS)]
+
+
+def test_a_resumed_load_shuffles_each_history_once(spark, awkward_dir, fact_shuffles):
+    resume_warehouse_refresh(spark, awkward_dir)
+    assert fact_shuffles == [len(FEEDS)] * 2
