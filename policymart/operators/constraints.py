@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policymart.operators.joins import broadcast_if_small
+from policymart.operators.aggregates import dealt_by
+from policymart.operators.joins import broadcast_if_small, prefilter_by_keys
 from policymart.sources.tables import literal_table
 
 
@@ -32,14 +33,20 @@ class ColumnRule:
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each null or repeated key, with its ``row_count`` and the ``distinct_rows`` among them."""
-    has_null = F.array_contains(F.array(*map(F.isnull, key)), True)
+    """Each null or repeated key, with its ``row_count`` and the ``distinct_rows`` among them.
+
+    The keys are counted alone first, so that whole rows are shuffled for few but those at fault.
+    """
+    is_faulty = (F.col("row_count") > 1) | F.array_contains(F.array(*map(F.isnull, key)), True)
+    if len(rows.columns) > len(key):
+        counts = dealt_by(rows.select(*key), key).groupBy(*key).agg(F.count("*").alias("row_count"))
+        rows = prefilter_by_keys(rows, counts.where(is_faulty).select(*key))
     return (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*key)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where((F.col("row_count") > 1) | has_null)
+        .where(is_faulty)
     )
 
 

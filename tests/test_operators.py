@@ -160,3 +160,11 @@ def test_a_prefilter_stays_selective_with_ten_keys_to_a_slot(spark, monkeypatch)
     monkeypatch.setattr(joins, "_KEY_SLOTS", 100)
     kept = joins.prefilter_by_keys(spark.range(11_000), spark.range(1000))
     assert kept.where("id < 1000").count() == 1000 and kept.where("id >= 1000").count() < 1000
+
+
+def test_whole_rows_are_compared_only_after_their_keys_were_counted(spark):
+    values = [("a", 1), ("a", 1), ("a", 2), ("b", 1), (None, 1)]
+    rows = materialize(literal_table(spark, values, "code string, amount int"))
+    violations = constraints.key_violations(rows, ["code"])
+    assert "LeftSemi" in plan_of(violations)
+    assert bag(violations) == {("a", 3, 2): 1, (None, 1, 1): 1}
