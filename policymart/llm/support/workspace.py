@@ -1,11 +1,11 @@
 """Where an operator keeps the results of its steps."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Lock
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+from policymart.session import overriding
 from policymart.sources.scratch import Scratch
 
 _LEAN_SETTINGS = {
@@ -16,30 +16,13 @@ _LEAN_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "5m",
 }
 
-# Per session, the settings that each open block found. The session's own lie at the bottom.
-_replaced: dict[SparkSession, list[dict[str, str]]] = {}
-_replacing = Lock()
 
-
-@contextmanager
-def lean_settings(spark: SparkSession) -> Iterator[None]:
+def lean_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """Run the jobs of a ``with`` block, which store their results, on less disk and memory.
 
     Blocks may overlap, as in threads. The session gets its own settings back when the last ends.
     """
-    with _replacing:
-        before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
-        _replaced.setdefault(spark, []).append(before)
-        for name, value in _LEAN_SETTINGS.items():
-            spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        with _replacing:
-            for name, value in _replaced[spark].pop().items():
-                spark.conf.set(name, value)
-            if not _replaced[spark]:
-                del _replaced[spark]
+    return overriding(spark, _LEAN_SETTINGS)
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SPLIT_SIZE_SETTING = "spark.sql.files.maxPartitionBytes"
 
 # What a row of these tables takes in a shuffle, roughly.
 _SHUFFLED_ROW_BYTES = 128
@@ -19,8 +20,7 @@ MIN_TASK_ROWS = 50_000
 
 def bytes_per_task(spark: SparkSession) -> int:
     """The size of a shuffle partition that the session aims for."""
-    parse_size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    return parse_size(spark.conf.get(TASK_SIZE_SETTING))
+    return _size_setting(spark, TASK_SIZE_SETTING)
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -33,6 +33,12 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return row_count // max(rows_per_task(spark), MIN_TASK_ROWS) + 1
 
 
+def bytes_per_sorted_split(spark: SparkSession) -> int:
+    """How much of a Parquet file a task should read if it has to hold all of those rows."""
+    filling = max(rows_per_task(spark), MIN_TASK_ROWS) * _STORED_ROW_BYTES
+    return min(filling, _size_setting(spark, SPLIT_SIZE_SETTING))
+
+
 def scanned_bytes(rows: DataFrame) -> int:
     """The size of the files behind the rows. A table of unknown size counts as huge."""
     scans = _plan(rows).collectLeaves()
@@ -50,5 +56,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return _plan(rows).stats().sizeInBytes()
 
 
+def _size_setting(spark: SparkSession, name: str) -> int:
+    parse_size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return parse_size(spark.conf.get(name))
+
+
 def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()

@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting, the values that each open block found. The session's own is the first.
+_replaced: dict[tuple[SparkSession, str], list[str]] = {}
+_replacing = Lock()
+
 
 def build_session(
     app_name: str = "policymart",
@@ -28,3 +34,23 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings that have no bearing on results, for the length of a ``with`` block.
+
+    Blocks may overlap, as in threads. The session gets its own settings back when the last ends.
+    """
+    with _replacing:
+        for name, value in settings.items():
+            _replaced.setdefault((spark, name), []).append(spark.conf.get(name))
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _replacing:
+            for name in settings:
+                spark.conf.set(name, _replaced[spark, name].pop())
+                if not _replaced[spark, name]:
+                    del _replaced[spark, name]

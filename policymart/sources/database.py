@@ -17,6 +17,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policymart.operators.sizing import SPLIT_SIZE_SETTING, bytes_per_sorted_split
+from policymart.session import overriding
 from policymart.sources.filesystem import hadoop_path
 from policymart.sources.scratch import Scratch, on_release
 
@@ -348,7 +350,12 @@ class Database:
 
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
         columns = self.spark.table(self._qualified(table)).columns
-        rows.select(*columns).write.insertInto(self._qualified(table), overwrite)
+        settings = {}
+        if self._describe(table).get("partition_columns"):
+            # Each task sorts its rows by folder, and a usual split takes gigabytes once unpacked.
+            settings[SPLIT_SIZE_SETTING] = str(bytes_per_sorted_split(self.spark))
+        with overriding(rows.sparkSession, settings):
+            rows.select(*columns).write.insertInto(self._qualified(table), overwrite)
 
     def _alter(self, table: str, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._qualified(table)} {change}")

@@ -107,3 +107,14 @@ def test_the_fact_of_the_dashboard_shuffles_each_history_once(spark, awkward_dir
 def test_a_resumed_load_shuffles_each_history_once(spark, awkward_dir, fact_shuffles):
     resume_warehouse_refresh(spark, awkward_dir)
     assert fact_shuffles == [len(FEEDS)] * 2
+
+
+def test_history_is_sorted_into_months_in_small_splits(spark, warehouse, tmp_path, small_tasks):
+    lines = history(spark, POLICY_FEED, *({CUSTOMER: str(n)} for n in range(640)))
+    pq.write_table(lines.toArrow(), tmp_path / "lines.parquet", row_group_size=64)
+    tables = {POLICY_FEED.history: spark.read.parquet(str(tmp_path / "lines.parquet"))}
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    reload.import_histories(Tables(spark, tables), warehouse, [POLICY_FEED])
+    sizes = [pq.read_metadata(file).num_rows for file in files_in(tmp_path / "warehouse")]
+    assert sum(sizes) == 640 and max(sizes) <= 2 * 64
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
