@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from policymart.config import CUT_MONTH
 from policymart.operators import sizing
+from policymart.plans.history import reload
 from policymart.plans.reports.queries import publish_dashboard_tables
 from policymart.plans.rfm import mart, scoring
 from policymart.plans.warehouse import fact, refresh
@@ -118,3 +119,14 @@ def test_history_is_sorted_into_months_in_small_splits(spark, warehouse, tmp_pat
     sizes = [pq.read_metadata(file).num_rows for file in files_in(tmp_path / "warehouse")]
     assert sum(sizes) == 640 and max(sizes) <= 2 * 64
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+
+
+def test_control_totals_tell_customers_apart_only_once_dealt_out(portfolio, small_tasks):
+    totals = reload.control_totals(portfolio, [POLICY_FEED.history])
+    assert "Aggregate" not in plan_of(totals).rpartition("Exchange")[2]
+    assert set(bag(totals, MONTH, "row_count", "customers", "amount")) == {
+        (None, 1, 1, 100),
+        ("", 100, 100, 10_000),
+        ("201010", 100, 100, 10_000),
+        ("201011", 702, 100, 70_200),
+    }
