@@ -1,7 +1,7 @@
 """Joins that stay balanced: size-checked broadcasts and the splitting of hot keys."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -96,10 +96,15 @@ def join_splitting_hot_keys(
 
 
 def rows_with_keys(side: JoinSide, wanted: DataFrame) -> DataFrame:
-    """The rows whose key is one of ``wanted``, which lists each key once, with no hot task."""
+    """The rows whose key is one of ``wanted``, which lists each key once, with no hot task.
+
+    If the keys are too many to broadcast, most other rows are still dropped before the shuffle.
+    """
     if is_small(wanted):
         return side.rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
-    return join_splitting_hot_keys([side, JoinSide(wanted, is_unique=True)], wanted.columns)
+    counted_on = side.rows if side.counted_on is None else side.counted_on
+    likely = replace(side, rows=prefilter_by_keys(side.rows, wanted), counted_on=counted_on)
+    return join_splitting_hot_keys([likely, JoinSide(wanted, is_unique=True)], wanted.columns)
 
 
 def prefilter_by_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -109,6 +114,9 @@ def prefilter_by_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     All rows of a key share its fate. With ten million wanted keys, about one other key in sixteen
     gets through; that share rises with their number.
     """
+    if rows.select(*wanted.columns).dtypes != wanted.dtypes:
+        # Equal values of different types have different hashes.
+        return rows
     digest = F.xxhash64(*wanted.columns)
     slot = F.pmod(digest, F.lit(_KEY_SLOTS))
     places = (F.shiftrightunsigned(digest, 58 - 6 * n) % 64 for n in range(_BITS_PER_KEY))

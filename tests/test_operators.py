@@ -168,3 +168,14 @@ def test_whole_rows_are_compared_only_after_their_keys_were_counted(spark):
     violations = constraints.key_violations(rows, ["code"])
     assert "LeftSemi" in plan_of(violations)
     assert bag(violations) == {("a", 3, 2): 1, (None, 1, 1): 1}
+
+
+def test_unwanted_rows_are_dropped_before_a_shuffle_join_with_many_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "_KEY_SLOTS", 2)
+    side, wanted = JoinSide(spark.range(1000)), spark.range(50)
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        found = joins.rows_with_keys(side, wanted)
+        assert "LeftSemi" in plan_of(found).partition("Exchange hashpartitioning")[2]
+        narrower = wanted.select(F.col("id").cast("int"))
+        assert bag(found) == bag(joins.rows_with_keys(side, narrower)) == bag(wanted)
