@@ -161,12 +161,18 @@ def statements(
 
 
 def product_totals(fact: DataFrame) -> DataFrame:
-    """Control totals of the fact per month, product and currency."""
-    return fact.groupBy(MONTH, "product_code", "currency").agg(
-        F.count("*").alias("fact_rows"),
-        F.count_distinct(CUSTOMER).alias("customers"),
-        *(total(amount).alias(amount) for amount in FACT_AMOUNTS),
+    """Control totals of a stored fact per month, product and currency.
+
+    Customers are counted in a pass of their own, so that no amounts are shuffled along with them.
+    """
+    keys = (MONTH, "product_code", "currency")
+    sums = fact.groupBy(*keys).agg(
+        F.count("*").alias("fact_rows"), *(total(amount).alias(amount) for amount in FACT_AMOUNTS)
     )
+    holders = dealt_by(fact.select(*keys, CUSTOMER), SNAPSHOT_KEY)
+    customers = holders.groupBy(*keys).agg(F.count_distinct(CUSTOMER).alias("customers"))
+    figures = (F.max(name).alias(name) for name in ("fact_rows", "customers", *FACT_AMOUNTS))
+    return union_all([sums, customers]).groupBy(*keys).agg(*figures)
 
 
 def _trim_terms(policies: DataFrame) -> DataFrame:

@@ -130,3 +130,12 @@ def test_control_totals_tell_customers_apart_only_once_dealt_out(portfolio, smal
         ("201010", 100, 100, 10_000),
         ("201011", 702, 100, 70_200),
     }
+
+
+def test_product_totals_shuffle_no_amounts_with_the_customers(spark):
+    rows = [{}, {CUSTOMER: "2"}, {CUSTOMER: "3", "currency": None, "premium": None}]
+    stored = materialize(fact.fact_rows(*(history(spark, feed, *rows) for feed in FEEDS)))
+    totals = fact.product_totals(stored)
+    assert not re.search(r"ReadSchema: .*customer_id.*total_premium", plan_of(totals))
+    figures = bag(totals, "currency", "fact_rows", "customers", "total_premium")
+    assert figures == {("PEN", 2, 2, 200): 1, (None, 1, 1, 0): 1}
