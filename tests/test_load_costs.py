@@ -30,7 +30,8 @@ def fact_shuffles(spark, monkeypatch):
 
     def counting(writer, *arguments):
         if set(FACT_COLUMNS) <= set(writer._df.columns) and "Join" in (plan := plan_of(writer._df)):
-            counts.append(len(re.findall(r"\bExchange ", plan)))
+            # A pruning subquery prints the shuffle of a join side again, under another plan id.
+            counts.append(len(set(re.findall(r"\bExchange (.*)\[plan_id", plan))))
         insert(writer, *arguments)
 
     monkeypatch.setattr(DataFrameWriter, "insertInto", counting)
