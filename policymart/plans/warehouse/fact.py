@@ -74,6 +74,11 @@ def fact_rows(
     return joined.select(*dict.fromkeys([*FACT_COLUMNS, *layout.folders]))
 
 
+def would_be_fact(histories: Sequence[DataFrame]) -> DataFrame:
+    """The rows that ``rebuild_fact`` would store, likewise with one shuffle per history."""
+    return fact_rows(*histories, _new_layout(*histories)).select(*FACT_COLUMNS)
+
+
 def fact_side(fact: DataFrame) -> JoinSide:
     """Fact rows as the side of a join in which a group account is spread by its policy terms."""
     return JoinSide(fact, spread=F.xxhash64(MONTH, *POLICY_TERMS))

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policymart.concurrency import for_each
 from policymart.functions.months import Period
 from policymart.operators.aggregates import union_all
 from policymart.operators.constraints import ConstraintError
@@ -12,10 +13,11 @@ from policymart.plans.history.cleansing import loadable_rows
 from policymart.plans.history.screening import rejected_rows
 from policymart.plans.quality.checks import is_sound, with_faults
 from policymart.plans.warehouse.dimensions import Dimension, derive_members
-from policymart.plans.warehouse.fact import fact_rows
+from policymart.plans.warehouse.fact import would_be_fact
 from policymart.plans.warehouse.star import Star
 from policymart.schemas import FEEDS, Feed
 from policymart.sources.feed_files import join_fields
+from policymart.sources.scratch import Scratch
 from policymart.sources.tables import TableSource
 from policymart.sources.warehouse import Warehouse
 
@@ -65,10 +67,15 @@ def require_sound_delivery(
             return warehouse.read(dimension.table)
         return derive_members(dimension, masters, calendar)
 
-    histories = (loadable_rows(deliveries[feed], feed, warehouse, cut_month) for feed in FEEDS)
-    faulty = with_faults(Star(fact_rows(*histories), members)).where(~is_sound())
-    if count := _keep_if_any(warehouse, REFUSED_ROWS_TABLE, faulty):
-        raise DeliveryRefused(f"{count} faulty rows in {REFUSED_ROWS_TABLE}", 0, count)
+    def cleansed(feed: Feed) -> DataFrame:
+        # The join counts and samples its sides first, and would screen every line anew each time.
+        return scratch.materialize(loadable_rows(deliveries[feed], feed, warehouse, cut_month))
+
+    with Scratch(warehouse.spark) as scratch:
+        histories = for_each(warehouse.spark, FEEDS, cleansed)
+        faulty = with_faults(Star(would_be_fact(histories), members)).where(~is_sound())
+        if count := _keep_if_any(warehouse, REFUSED_ROWS_TABLE, faulty):
+            raise DeliveryRefused(f"{count} faulty rows in {REFUSED_ROWS_TABLE}", 0, count)
 
 
 def _keep_if_any(warehouse: Warehouse, table: str, rows: DataFrame) -> int:

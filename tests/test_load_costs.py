@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from policymart.config import CUT_MONTH
+from policymart.config import CALENDAR, CUT_MONTH
 from policymart.operators import sizing
-from policymart.plans.history import reload
+from policymart.plans.history import corrections, reload
+from policymart.plans.reports import dashboard, sales, trends
 from policymart.plans.reports.queries import publish_dashboard_tables
-from policymart.plans.rfm import mart, scoring
-from policymart.plans.warehouse import fact, refresh
+from policymart.plans.rfm import mart, metrics, restatement, scoring
+from policymart.plans.warehouse import fact, gate, refresh
 from policymart.plans.warehouse.queries import resume_warehouse_refresh
 from policymart.plans.warehouse.star import Star
 from policymart.schemas import CUSTOMER, FACT_COLUMNS, FACT_TABLE, FEEDS, MONTH, POLICY_FEED
@@ -20,7 +21,7 @@ from policymart.sources.database import BUCKET, Database, Layout
 from policymart.sources.scratch import materialize
 from policymart.sources.tables import Tables, read_histories
 from tests.plans import NO_AUTOMATIC_BROADCAST, plan_of, settings
-from tests.rows import bag, files_in, history, land_file
+from tests.rows import bag, delivery, files_in, history, land_file
 
 
 @pytest.fixture
@@ -140,3 +141,18 @@ def test_product_totals_shuffle_no_amounts_with_the_customers(spark):
     assert not re.search(r"ReadSchema: .*customer_id.*total_premium", plan_of(totals))
     figures = bag(totals, "currency", "fact_rows", "customers", "total_premium")
     assert figures == {("PEN", 2, 2, 200): 1, (None, 1, 1, 0): 1}
+
+
+def test_the_gate_screens_before_the_join_and_shuffles_each_feed_once(
+    spark, warehouse, awkward, fact_shuffles, monkeypatch
+):
+    plans, check = [], gate.with_faults
+    monkeypatch.setattr(gate, "with_faults", lambda it: plans.append(plan_of(it.fact)) or check(it))
+    rows = [{}, {CUSTOMER: "2", "product_code": "none"}]
+    deliveries = {feed: materialize(delivery(spark, feed, *rows)) for feed in FEEDS}
+    reload.ensure_history(warehouse, FEEDS[0])
+    with pytest.raises(gate.DeliveryRefused):
+        gate.require_sound_delivery(warehouse, deliveries, CUT_MONTH, awkward, CALENDAR)
+    refused = bag(warehouse.read(gate.REFUSED_ROWS_TABLE), CUSTOMER, "orphan_columns")
+    assert refused == {("2", "product_code"): 1}
+    assert fact_shuffles == [len(FEEDS)] and "bad_month" not in plans[0]
