@@ -65,6 +65,8 @@ class Placement:
     def deal(self, rows: DataFrame, slice_number: Column) -> DataFrame:
         """Send the rows to their tasks, and add the number of each as ``_task``."""
         task = F.pmod(self.task_of(slice_number), F.lit(self.tasks)).cast("int")
+        # A join key that can be null is computed a second time, for a filter before the shuffle.
+        task = F.coalesce(task, F.lit(0))
         return rows.withColumn("_task", task).repartitionById(self.tasks, "_task")
 
 

@@ -47,13 +47,14 @@ def merge_late_rows(
 ) -> None:
     """Give each customer and month before the cut that has delivered rows exactly those rows."""
     quarantine(warehouse, rows, feed)
+    # Conditions run in the order given, so only the late rows are screened a second time.
+    late = rows.where(F.col(MONTH) < cut_month)
     if feed == CUSTOMER_FEED:
-        cleansed = clean_customers(rows, _pinned_district(warehouse, cut_month))
+        cleansed = clean_customers(late, _pinned_district(warehouse, cut_month))
     else:
-        cleansed = cleanser(feed, warehouse)(rows)
+        cleansed = cleanser(feed, warehouse)(late)
     with Scratch(warehouse.spark) as scratch:
-        late = scratch.materialize(cleansed.where(F.col(MONTH) < cut_month))
-        _replace_keys(warehouse, feed, late)
+        _replace_keys(warehouse, feed, scratch.materialize(cleansed))
 
 
 def history_with_origin(warehouse: Warehouse) -> DataFrame:

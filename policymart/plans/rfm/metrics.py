@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from policymart.codes import PERSON_SEXES
 from policymart.config import AS_OF, CLOSED_MONTHS, CUT_MONTH, USD_RATE
 from policymart.functions.bands import band
-from policymart.functions.money import divide_to_cents, in_soles
+from policymart.functions.money import divide_to_cents, in_soles, total
 from policymart.functions.months import Period, checked_month
 from policymart.functions.parsing import parse_date
 from policymart.operators.aggregates import union_all
@@ -50,6 +50,34 @@ def base_metrics(
     return totals.select(CUSTOMER, *_metrics(F.lit(as_of)), *extras)
 
 
+def customer_figures(
+    fact: DataFrame, as_of: date = AS_OF, usd_rate: Decimal = USD_RATE
+) -> DataFrame:
+    """Every customer's ``fact_rows`` and ``fact_premium`` in soles, beside their ``base_metrics``.
+
+    The metrics are null for a customer who never was a person. Rows are added up first, so that a
+    date is parsed and a currency converted once per customer rather than once per row.
+    """
+    groups = fact.groupBy(CUSTOMER, "sex", "signup_date", "currency").agg(
+        F.count("*").alias("fact_rows"),
+        F.count("total_premium").alias("filled_rows"),
+        F.sum("total_premium").alias("total_premium"),
+    )
+    premium = in_soles("total_premium", usd_rate)
+    parts = {
+        "last_signup": parse_date("signup_date"),
+        "frequency": F.col("fact_rows"),
+        "premium": premium,
+        "priced_rows": F.when(premium.isNotNull(), F.col("filled_rows")),
+    }
+    totals = groups.groupBy(CUSTOMER).agg(
+        F.sum("fact_rows").alias("fact_rows"),
+        total(premium).alias("fact_premium"),
+        *(_COMBINE[name](F.when(is_person(), part)).alias(name) for name, part in parts.items()),
+    )
+    return totals.select(CUSTOMER, "fact_rows", "fact_premium", *_metrics(F.lit(as_of)))
+
+
 def monthly_metrics(
     fact: DataFrame, period: Period = CLOSED_MONTHS, usd_rate: Decimal = USD_RATE
 ) -> DataFrame:

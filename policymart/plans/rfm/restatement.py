@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from policymart.concurrency import for_each
 from policymart.config import AS_OF, CUT_MONTH, USD_RATE
-from policymart.functions.money import total_in_soles
+from policymart.operators.aggregates import union_all
+from policymart.operators.sizing import splits_for_grouping
 from policymart.plans.history.corrections import merge_late_rows
-from policymart.plans.rfm.scoring import segments
+from policymart.plans.rfm.metrics import customer_figures
+from policymart.plans.rfm.scoring import score
 from policymart.plans.warehouse.refresh import catch_up_fact
 from policymart.schemas import CUSTOMER, FACT_TABLE, Feed
 from policymart.sources.scratch import Scratch
@@ -38,10 +40,13 @@ def restate(
 
     def figures(scratch: Scratch, when: str) -> DataFrame:
         fact = warehouse.snapshot(FACT_TABLE)
-        scored = segments(fact, as_of, usd_rate, scratch=scratch).select(CUSTOMER, "rfm_segment")
-        totals = fact.groupBy(CUSTOMER).agg(F.count("*"), total_in_soles("total_premium", usd_rate))
+        with splits_for_grouping(warehouse.spark):
+            customers = scratch.materialize(customer_figures(fact, as_of, usd_rate))
+        is_scored = F.isnotnull("frequency")
+        everyone = union_all([score(customers.where(is_scored)), customers.where(~is_scored)])
+        listed = everyone.select(CUSTOMER, "fact_rows", "fact_premium", "rfm_segment")
         names = (f"{when}_{figure}" for figure in ("rows", "premium", "segment"))
-        return totals.join(scored, CUSTOMER, "left").toDF(CUSTOMER, *names)
+        return listed.toDF(CUSTOMER, *names)
 
     def merge(feed: Feed) -> None:
         merge_late_rows(warehouse, deliveries[feed], feed, cut_month)

@@ -198,8 +198,9 @@ def _by_folder(histories: Sequence[DataFrame], layout: Layout) -> Placement:
     *firsts, all_pieces = accumulate(pieces, initial=0)
 
     def of_month(numbers: list[int]) -> Column:
-        by_month = F.map_from_arrays(F.lit(list(sizes)), F.lit(numbers))
-        return F.coalesce(F.try_element_at(by_month, F.col(MONTH)), F.lit(buckets))
+        # All lookups share this one search for the row's month, which gives 0 for an unknown one.
+        position = F.array_position(F.lit(list(sizes)), F.col(MONTH)).cast("int")
+        return F.get(F.lit([buckets, *numbers]), position)
 
     def piece(slice_number: Column) -> Column:
         # Hashes that lie a multiple of the bucket count apart belong to the same bucket.

@@ -156,3 +156,46 @@ def test_the_gate_screens_before_the_join_and_shuffles_each_feed_once(
     refused = bag(warehouse.read(gate.REFUSED_ROWS_TABLE), CUSTOMER, "orphan_columns")
     assert refused == {("2", "product_code"): 1}
     assert fact_shuffles == [len(FEEDS)] and "bad_month" not in plans[0]
+
+
+def test_a_restatement_cleanses_only_late_rows_and_reads_each_fact_once(
+    spark, warehouse, portfolio, monkeypatch
+):
+    reload.import_histories(portfolio, warehouse)
+    fact.rebuild_fact(warehouse, read_histories(portfolio))
+    cleansed, scans, clean = [], [], corrections.cleanser(POLICY_FEED, warehouse)
+
+    def counting(write):
+        def counted(writer, *arguments):
+            scans.extend(re.findall(r"/warehouse/fact\]", plan_of(writer._df)))
+            write(writer, *arguments)
+
+        return counted
+
+    for name in ("parquet", "insertInto"):
+        monkeypatch.setattr(DataFrameWriter, name, counting(getattr(DataFrameWriter, name)))
+    monkeypatch.setattr(
+        corrections, "cleanser", lambda *_: lambda it: cleansed.append(it) or clean(it)
+    )
+    lines = delivery(spark, POLICY_FEED, {}, {CUSTOMER: "7", MONTH: "201010", "premium": "150"})
+    restatement.restate(warehouse, {POLICY_FEED: lines})
+    changed = warehouse.read(restatement.RESTATED_TABLE).where("premium_change != 0")
+    assert bag(changed, CUSTOMER, "old_rows", "new_rows", "premium_change") == {("7", 3, 3, 50): 1}
+    assert (len(scans), bag(cleansed[0], MONTH)) == (2, {("201010",): 1})
+
+
+def test_customer_figures_count_all_rows_but_measure_only_those_of_persons(spark):
+    rows = [
+        {},
+        {MONTH: "201001", "currency": "USD", "signup_date": "2/3/2010"},
+        {MONTH: "201002", "currency": "EUR", "signup_date": "never"},
+        {MONTH: "201003", "premium": None},
+        {MONTH: "201004", "sex": None, "signup_date": "1/12/2010"},
+        {CUSTOMER: "2", "sex": "X"},
+        {CUSTOMER: "3", "premium": None},
+    ]
+    stored = materialize(fact.fact_rows(*(history(spark, feed, *rows) for feed in FEEDS)))
+    figures, expected = metrics.customer_figures(stored), metrics.base_metrics(stored)
+    assert bag(figures.dropna(subset="frequency"), *expected.columns) == bag(expected)
+    totals = bag(figures, CUSTOMER, "fact_rows", "fact_premium")
+    assert totals == {("1", 5, 579): 1, ("2", 1, 100): 1, ("3", 1, 0): 1}
