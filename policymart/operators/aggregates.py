@@ -1,9 +1,9 @@
 """Aggregations that keep tasks small, whether one key is hot or nearly all are distinct."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policymart.operators.sizing import scanned_rows, tasks_for
@@ -27,6 +27,20 @@ def dealt_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def members_beside_sums(
+    rows: DataFrame, keys: Sequence[str], member: str, amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Per key, a row for each distinct member, and one with a null member that holds the sums.
+
+    Counting ``member`` and adding the amounts up then gives distinct members and totals from one
+    pass. A distinct count next to a sum would instead shuffle a partial sum with every member.
+    """
+    named = (amount.alias(name) for name, amount in amounts.items())
+    twice = rows.select(*keys, member, *named).withColumn("_adds", F.explode(F.lit([True, False])))
+    sums = (F.sum(F.when(F.col("_adds"), F.col(name))).alias(name) for name in amounts)
+    return twice.groupBy(*keys, F.when(~F.col("_adds"), F.col(member)).alias(member)).agg(*sums)
+
+
 def most_frequent(rows: DataFrame, column: str, count: int) -> DataFrame:
     """The ``count`` values with the greatest ``row_count``; the lower value wins a tie."""
     frequencies = rows.groupBy(column).agg(F.count("*").alias("row_count"))

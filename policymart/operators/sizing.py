@@ -1,7 +1,11 @@
 """How large an input is, and how much one task should get. Nothing here runs a job."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from policymart.session import overriding
+
 TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 SPLIT_SIZE_SETTING = "spark.sql.files.maxPartitionBytes"
 
@@ -11,6 +15,9 @@ _SHUFFLED_ROW_BYTES = 128
 # The same in a Parquet file.
 _STORED_ROW_BYTES = 10
 
+# How much of a stored fact gives one group, when its rows are grouped by customer.
+_STORED_GROUP_BYTES = 50
+
 # What Spark gives as the size of a table that it has no statistics for.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -39,6 +46,13 @@ def bytes_per_sorted_split(spark: SparkSession) -> int:
     return min(filling, _size_setting(spark, SPLIT_SIZE_SETTING))
 
 
+def splits_for_grouping(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, read splits whose groups by customer fit a task without spilling."""
+    filling = max(rows_per_task(spark), MIN_TASK_ROWS) * _STORED_GROUP_BYTES
+    size = min(filling, _size_setting(spark, SPLIT_SIZE_SETTING))
+    return overriding(spark, {SPLIT_SIZE_SETTING: str(size)})
+
+
 def scanned_bytes(rows: DataFrame) -> int:
     """The size of the files behind the rows. A table of unknown size counts as huge."""
     scans = _plan(rows).collectLeaves()

@@ -11,6 +11,7 @@ from policymart.config import AS_OF, CLOSED_MONTHS, USD_RATE
 from policymart.functions.money import total
 from policymart.functions.months import Period
 from policymart.operators.aggregates import union_all
+from policymart.operators.sizing import splits_for_grouping
 from policymart.plans.reports import customers, sales, trends
 from policymart.plans.rfm.mart import customer_mart
 from policymart.plans.rfm.scoring import segments
@@ -34,7 +35,7 @@ def publish_dashboard(
     """
     spark = warehouse.spark
     star, dashboard = Star.stored(warehouse), Database.at(spark, location)
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, splits_for_grouping(spark):
         scored = segments(star.fact, as_of, usd_rate, scratch=scratch)
         mart = scratch.materialize(customer_mart(star, scored, usd_rate))
         reports = {

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policymart.config import USD_RATE
-from policymart.functions.money import ratio, total_in_soles
+from policymart.functions.money import in_soles, ratio, total, total_in_soles
+from policymart.operators.aggregates import members_beside_sums
 from policymart.operators.subtotals import cube, rollup
 from policymart.plans.warehouse.dimensions import AGENCY, CHANNEL, DISTRICT, PRODUCT
 from policymart.plans.warehouse.star import Star
@@ -56,13 +57,12 @@ def top_agencies(star: Star, count: int = 10, usd_rate: Decimal = USD_RATE) -> D
     """The agencies with most premium in each channel, and their share of that channel."""
     channel = Window.partitionBy("channel_code")
     by_premium = channel.orderBy(F.desc("premium"), "agency_code")
+    keys = ["channel_code", "agency_code"]
+    premium = {"premium": in_soles("total_premium", usd_rate)}
     leaders = (
-        star.fact.dropna(subset=["channel_code", "agency_code"])
-        .groupBy("channel_code", "agency_code")
-        .agg(
-            total_in_soles("total_premium", usd_rate).alias("premium"),
-            F.count_distinct(CUSTOMER).alias("customers"),
-        )
+        members_beside_sums(star.fact.dropna(subset=keys), keys, CUSTOMER, premium)
+        .groupBy(*keys)
+        .agg(total("premium").alias("premium"), F.count(CUSTOMER).alias("customers"))
         .withColumn("channel_share", ratio("premium", F.sum("premium").over(channel)))
         .withColumn("agency_rank", F.row_number().over(by_premium))
         .where(F.col("agency_rank") <= count)
@@ -80,10 +80,11 @@ def top_agencies(star: Star, count: int = 10, usd_rate: Decimal = USD_RATE) -> D
 
 def geo_premium(star: Star, usd_rate: Decimal = USD_RATE) -> DataFrame:
     """Premium and distinct customers per district, province and department, and in the country."""
-    located = star.decode(star.fact, DISTRICT).fillna("", list(_AREAS))
-    premium = {"premium": total_in_soles("total_premium", usd_rate)}
+    premium = {"premium": in_soles("total_premium", usd_rate)}
+    by_code = members_beside_sums(star.fact, [DISTRICT.key], CUSTOMER, premium)
+    located = star.decode(by_code, DISTRICT).fillna("", list(_AREAS))
     names = (F.when(F.col("level") == level, name) for level, name in _AREA_LEVELS.items())
-    return rollup(located, _AREAS, CUSTOMER, premium).select(
+    return rollup(located, _AREAS, CUSTOMER, {"premium": total("premium")}).select(
         F.coalesce(*names).alias("area_level"),
         *_AREAS,
         "premium",

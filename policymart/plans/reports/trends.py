@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policymart.config import CLOSED_MONTHS, USD_RATE
-from policymart.functions.money import in_soles, ratio, total_in_soles
+from policymart.functions.money import in_soles, ratio, total, total_in_soles
 from policymart.functions.months import Period
-from policymart.operators.aggregates import union_all
+from policymart.operators.aggregates import members_beside_sums, union_all
 from policymart.operators.series import linear_trends, monthly_series, smooth_with_trend
 from policymart.plans.warehouse.dimensions import month_calendar
 from policymart.schemas import CUSTOMER, MONTH
@@ -23,13 +23,11 @@ def monthly_growth(
     fact: DataFrame, period: Period = CLOSED_MONTHS, usd_rate: Decimal = USD_RATE
 ) -> DataFrame:
     """Premium and customers in every month of the period, with the change on the month before."""
+    premium = {"premium": in_soles("total_premium", usd_rate)}
     months = (
-        fact.where(period.contains())
+        members_beside_sums(fact.where(period.contains()), [MONTH], CUSTOMER, premium)
         .groupBy(MONTH)
-        .agg(
-            total_in_soles("total_premium", usd_rate).alias("premium"),
-            F.count_distinct(CUSTOMER).alias("customers"),
-        )
+        .agg(total("premium").alias("premium"), F.count(CUSTOMER).alias("customers"))
     )
     previous = F.lag("premium").over(Window.orderBy(MONTH))
     all_changes = F.sum("premium_change").over(Window.partitionBy())

@@ -6,6 +6,7 @@ from decimal import Decimal
 from policymart.concurrency import for_each
 from policymart.config import CALENDAR
 from policymart.functions.months import Period
+from policymart.operators.sizing import splits_for_grouping
 from policymart.plans.rfm.mart import customer_mart
 from policymart.plans.rfm.scoring import STANDARD_CARD, ScoreCard, segments
 from policymart.plans.rfm.summaries import overall_summary, segment_summary
@@ -33,7 +34,7 @@ def segment_customers(
     """
     spark = warehouse.spark
     star, marts = Star.stored(warehouse), Database.at(spark, location)
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, splits_for_grouping(spark):
         scored = segments(star.fact, as_of, usd_rate, card, scratch)
         tables = {
             MART_TABLE: customer_mart(star, scored, usd_rate),

@@ -95,10 +95,11 @@ def measures(star: Star, usd_rate: Decimal = USD_RATE) -> DataFrame:
 def customer_mart(star: Star, scored: DataFrame, usd_rate: Decimal = USD_RATE) -> DataFrame:
     """One row per scored person and distinct latest profile.
 
-    A narrow pass over the fact finds the latest months first, so that few rows of other months
-    are shuffled with all their attributes. ``measures`` then makes the exact choice.
+    ``scored`` are the ``segments`` of the star's fact. They know the latest months, so few rows of
+    other months are shuffled with all their attributes. ``measures`` then makes the exact choice.
     """
-    recent = Star(prefilter_by_keys(star.fact, _last_months(star.fact)), star.members)
+    latest = scored.select(CUSTOMER, F.col("last_month").alias(MONTH))
+    recent = Star(prefilter_by_keys(star.fact, latest), star.members)
     segmentation = scored.select(CUSTOMER, *METRICS, "rfm_segment")
     return segmentation.join(measures(recent, usd_rate), CUSTOMER)
 

@@ -199,3 +199,29 @@ def test_customer_figures_count_all_rows_but_measure_only_those_of_persons(spark
     assert bag(figures.dropna(subset="frequency"), *expected.columns) == bag(expected)
     totals = bag(figures, CUSTOMER, "fact_rows", "fact_premium")
     assert totals == {("1", 5, 579): 1, ("2", 1, 100): 1, ("3", 1, 0): 1}
+
+
+def test_the_dashboard_groups_the_fact_in_small_splits(spark, awkward_dir, monkeypatch):
+    def stop_with_split_size(*_, **__):
+        raise LookupError(spark.conf.get(sizing.SPLIT_SIZE_SETTING))
+
+    monkeypatch.setattr(dashboard, "segments", stop_with_split_size)
+    with settings(spark, {sizing.SPLIT_SIZE_SETTING: str(2**30)}):
+        with pytest.raises(LookupError) as stop:
+            publish_dashboard_tables(spark, awkward_dir)
+        assert spark.conf.get(sizing.SPLIT_SIZE_SETTING) == str(2**30)
+    assert int(stop.value.args[0]) < sizing.bytes_per_task(spark)
+
+
+def test_reports_shuffle_no_amounts_with_the_customers(spark, awkward, monkeypatch):
+    rows = [{}, {"start_date": ""}, {CUSTOMER: "2", "premium": None}]
+    facts = materialize(fact.fact_rows(*(history(spark, feed, *rows) for feed in FEEDS)))
+    star, cells, group = Star.with_masters(facts, awkward), [], sales.members_beside_sums
+    for module in (sales, trends):
+        monkeypatch.setattr(
+            module, "members_beside_sums", lambda *it: cells.append(group(*it)) or cells[-1]
+        )
+    for report in (sales.top_agencies(star), sales.geo_premium(star), trends.monthly_growth(facts)):
+        assert set(bag(report.where("customers > 0"), "premium", "customers")) == {(800, 2)}
+    apart = {(None, 800): 1, ("1", None): 1, ("2", None): 1}
+    assert [bag(it, CUSTOMER, "premium") for it in cells] == [apart] * 3
