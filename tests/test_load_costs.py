@@ -225,3 +225,15 @@ def test_reports_shuffle_no_amounts_with_the_customers(spark, awkward, monkeypat
         assert set(bag(report.where("customers > 0"), "premium", "customers")) == {(800, 2)}
     apart = {(None, 800): 1, ("1", None): 1, ("2", None): 1}
     assert [bag(it, CUSTOMER, "premium") for it in cells] == [apart] * 3
+
+
+def test_control_totals_shuffle_no_amounts_with_the_customers(portfolio):
+    totals = reload.control_totals(portfolio)
+    assert not re.search(r"ReadSchema: .*customer_id.*(premium|income)", plan_of(totals))
+
+
+def test_no_task_joins_two_full_pieces_of_the_fact(spark, small_tasks):
+    rows = [{CUSTOMER: str(n), MONTH: f"2010{it:02}"} for n in range(12) for it in range(1, 41)]
+    histories = [materialize(history(spark, feed, *rows)) for feed in FEEDS]
+    joined = fact.fact_rows(*histories, Layout([MONTH], [CUSTOMER]))
+    assert set(bag(joined.select(F.spark_partition_id().alias("task"))).values()) == {12}
